@@ -10,9 +10,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from shelfscope.operators import clean as C
+from shelfscope.operators import quarantine as Q
+from shelfscope.operators.dimensions import resolve_keys, upsert_dimension
+from shelfscope.operators.upsert import upsert_metric_snapshots as _upsert_metrics
+from shelfscope.operators.upsert import upsert_products as _upsert_products
 from shelfscope.plans import analytics as A
+from shelfscope.plans import load as L
 from shelfscope.plans import validation as V
-from shelfscope.sources.catalog import read_catalog, read_catalog_lenient
+from shelfscope.session import scratch_dir
+from shelfscope.sources.catalog import read_catalog, read_catalog_lenient, read_raw_listings
 
 
 def _catalog(spark: SparkSession, data_dir: str):
@@ -182,3 +192,116 @@ def validation_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     catalog, readable = read_catalog_lenient(spark, data_dir)
     return V.validation_report(catalog, readable)
+
+
+# ---------------------------------------------------------------- cleaning
+
+
+def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_raw_listings(spark, data_dir)
+
+
+def normalize_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    return C.normalize_text_fields(_raw(spark, data_dir))
+
+
+def normalize_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    return C.normalize_prices(_raw(spark, data_dir))
+
+
+def normalize_review_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return C.normalize_review_counts(_raw(spark, data_dir))
+
+
+def normalize_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return C.normalize_ratings(_raw(spark, data_dir))
+
+
+def derive_brands(spark: SparkSession, data_dir: str) -> DataFrame:
+    return C.derive_brands(_raw(spark, data_dir))
+
+
+def clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return C.clean_listings(_raw(spark, data_dir))
+
+
+def filter_required_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    return C.filter_required_fields(_raw(spark, data_dir))
+
+
+def flag_featured(spark: SparkSession, data_dir: str) -> DataFrame:
+    return C.flag_featured(C.clean_listings(_raw(spark, data_dir)))
+
+
+def quarantine_invalid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    clean = C.clean_listings(_raw(spark, data_dir))
+    return Q.quarantine_invalid_rows(clean, _catalog(spark, data_dir).products)
+
+
+# ---------------------------------------------------------------- loading
+
+
+def _load_ts(spark: SparkSession, data_dir: str, load_ts) -> Column:
+    if load_ts is not None:
+        return F.lit(load_ts).cast("timestamp")
+    return L.default_load_ts(_raw(spark, data_dir))
+
+
+def _write_back(spark: SparkSession, df: DataFrame, purpose: str, out_dir: str | None) -> DataFrame:
+    path = f"{out_dir or scratch_dir(spark, purpose)}/{purpose}.parquet"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
+def _dimensions(spark: SparkSession, data_dir: str, load_ts=None):
+    catalog = _catalog(spark, data_dir)
+    clean = C.clean_listings(_raw(spark, data_dir))
+    ts = _load_ts(spark, data_dir, load_ts)
+    cats = upsert_dimension(
+        catalog.categories, clean, "category", "category_id", "category_name", Q.CATEGORY_NAME_MAX, ts, L.LISTING_ORDER
+    )
+    comps = upsert_dimension(
+        catalog.companies, clean, "company", "company_id", "company_name", Q.COMPANY_NAME_MAX, ts, L.LISTING_ORDER
+    )
+    return catalog, clean, ts, cats, comps
+
+
+def upsert_categories(spark: SparkSession, data_dir: str, load_ts=None, out_dir: str | None = None) -> DataFrame:
+    _, _, _, cats, _ = _dimensions(spark, data_dir, load_ts)
+    return _write_back(spark, cats, "categories", out_dir)
+
+
+def upsert_companies(spark: SparkSession, data_dir: str, load_ts=None, out_dir: str | None = None) -> DataFrame:
+    _, _, _, _, comps = _dimensions(spark, data_dir, load_ts)
+    return _write_back(spark, comps, "companies", out_dir)
+
+
+def resolve_dimension_keys(spark: SparkSession, data_dir: str, load_ts=None) -> DataFrame:
+    _, clean, _, cats, comps = _dimensions(spark, data_dir, load_ts)
+    keys = ["batch_id", "category_ord", "page_no", "card_idx"]
+    return resolve_keys(clean, cats, comps).select(
+        *keys, "product_id", "category_id", "category_name", "company_id", "company_name"
+    )
+
+
+def upsert_products(spark: SparkSession, data_dir: str, load_ts=None, out_dir: str | None = None) -> DataFrame:
+    catalog, clean, ts, cats, comps = _dimensions(spark, data_dir, load_ts)
+    products = _upsert_products(catalog.products, clean, cats, comps, ts, L.LISTING_ORDER).drop("_change")
+    return _write_back(spark, products, "products", out_dir)
+
+
+def upsert_metric_snapshots(spark: SparkSession, data_dir: str, load_ts=None, out_dir: str | None = None) -> DataFrame:
+    catalog, clean, ts, cats, comps = _dimensions(spark, data_dir, load_ts)
+    folder = out_dir or scratch_dir(spark, "metrics")
+    products = _write_back(
+        spark, _upsert_products(catalog.products, clean, cats, comps, ts, L.LISTING_ORDER).drop("_change"), "products", folder
+    )
+    metrics = _upsert_metrics(catalog.product_metrics, clean, products, ts, L.METRIC_ORDER).drop("_change")
+    return _write_back(spark, metrics.select(*[f.name for f in L.schemas.PRODUCT_METRICS]), "product_metrics", folder)
+
+
+def load_listing_batch(spark: SparkSession, data_dir: str, load_ts=None, out_dir: str | None = None) -> DataFrame:
+    raw = _raw(spark, data_dir)
+    ts = _load_ts(spark, data_dir, load_ts)
+    result = L.load_batch(spark, _catalog(spark, data_dir), raw, out_dir or scratch_dir(spark, "load"), ts)
+    return result.counts

@@ -49,15 +49,25 @@ def checkpoint_root(spark: SparkSession) -> str:
     must be storage every executor can reach.  It is read from the session;
     callers (tests, local runs) set it when it is unset.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = sc.getConf().get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
     if not root:
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; point it at shared storage before running catalog jobs"
         )
-    spark.sparkContext.setCheckpointDir(root)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
+    """Use the session's checkpoint folder, or ``fallback`` when none is set."""
+    sc = spark.sparkContext
+    if not (sc.getConf().get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()):
+        sc.setCheckpointDir(fallback)
+    return checkpoint_root(spark)
+
+
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder below the checkpoint root for one run's output."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
