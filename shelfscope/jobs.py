@@ -8,9 +8,7 @@ by ``spark.checkpoint.dir`` unless an output folder is given.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscope.operators import clean as C
@@ -19,10 +17,18 @@ from shelfscope.operators.dimensions import resolve_keys, upsert_dimension
 from shelfscope.operators.upsert import upsert_metric_snapshots as _upsert_metrics
 from shelfscope.operators.upsert import upsert_products as _upsert_products
 from shelfscope.plans import analytics as A
+from shelfscope.plans import ingest as I
 from shelfscope.plans import load as L
 from shelfscope.plans import validation as V
 from shelfscope.session import scratch_dir
-from shelfscope.sources.catalog import read_catalog, read_catalog_lenient, read_raw_listings
+from shelfscope.sources import pages as P
+from shelfscope.sources.catalog import (
+    read_catalog,
+    read_catalog_lenient,
+    read_crawl_targets,
+    read_listing_pages,
+    read_raw_listings,
+)
 
 
 def _catalog(spark: SparkSession, data_dir: str):
@@ -305,3 +311,43 @@ def load_listing_batch(spark: SparkSession, data_dir: str, load_ts=None, out_dir
     ts = _load_ts(spark, data_dir, load_ts)
     result = L.load_batch(spark, _catalog(spark, data_dir), raw, out_dir or scratch_dir(spark, "load"), ts)
     return result.counts
+
+
+# ---------------------------------------------------------------- pages
+
+
+def _pages(spark: SparkSession, data_dir: str):
+    return read_listing_pages(spark, data_dir), read_crawl_targets(spark, data_dir)
+
+
+def scan_listing_pages(spark: SparkSession, data_dir: str, num_pages: int | None = None) -> DataFrame:
+    return P.scan_listing_pages(*_pages(spark, data_dir), num_pages)
+
+
+def extract_listings(spark: SparkSession, data_dir: str, num_pages: int | None = None) -> DataFrame:
+    return I.extract_listings(*_pages(spark, data_dir), num_pages)
+
+
+def fill_listing_fallbacks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return I.fill_listing_fallbacks(I.extract_listings(*_pages(spark, data_dir)))
+
+
+def resolve_listing_urls(spark: SparkSession, data_dir: str, origin: str | None = None) -> DataFrame:
+    return I.resolve_listing_urls(I.extract_listings(*_pages(spark, data_dir)), origin)
+
+
+def ingest_listing_pages(
+    spark: SparkSession,
+    data_dir: str,
+    snapshot_date=None,
+    load_ts=None,
+    num_pages: int | None = None,
+    out_dir: str | None = None,
+) -> DataFrame:
+    pages, targets = _pages(spark, data_dir)
+    day = F.lit(snapshot_date).cast("date") if snapshot_date is not None else None
+    ts = F.lit(load_ts).cast("timestamp") if load_ts is not None else None
+    catalog, _ = I.ingest_listing_pages(
+        spark, _catalog(spark, data_dir), pages, targets, out_dir or scratch_dir(spark, "ingest"), day, ts, num_pages
+    )
+    return catalog.products
