@@ -617,9 +617,9 @@ def category_performance(catalog: Catalog) -> DataFrame:
     prods = catalog.products.where(F.col("category_id").isNotNull()).select("category_id", "product_id", "price")
     agg = _with_snapshots(prods, catalog, "inner").groupBy("category_id").agg(
         F.count(F.lit(1)).alias("product_count"),
-        F.avg("avg_rating").cast(DOUBLE).alias("avg_category_rating"),
+        F.avg(F.col("avg_rating").cast(DOUBLE)).alias("avg_category_rating"),
         F.sum("reviews_count").cast("bigint").alias("total_reviews"),
-        F.avg("price").cast(DOUBLE).alias("avg_price"),
+        F.avg(F.col("price").cast(DOUBLE)).alias("avg_price"),
     )
     return (
         _name_categories(agg, catalog)
@@ -635,8 +635,8 @@ def _company_snapshot_stats(catalog: Catalog, min_products: int) -> DataFrame:
         .groupBy("company_id")
         .agg(
             F.count(F.lit(1)).alias("product_count"),
-            F.avg("price").cast(DOUBLE).alias("avg_price"),
-            F.avg("avg_rating").cast(DOUBLE).alias("avg_rating"),
+            F.avg(F.col("price").cast(DOUBLE)).alias("avg_price"),
+            F.avg(F.col("avg_rating").cast(DOUBLE)).alias("avg_rating"),
             F.sum("reviews_count").cast("bigint").alias("total_reviews"),
         )
         .where(F.col("product_count") >= min_products)
@@ -656,3 +656,150 @@ def company_analysis(catalog: Catalog, min_products: int = 3) -> DataFrame:
 def company_performance(catalog: Catalog, min_products: int = 5) -> DataFrame:
     """Companies with at least five product snapshots, without review totals."""
     return company_analysis(catalog, min_products).drop("total_reviews")
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the stored tables (registered as views by name) that
+# state what the jobs above return.  Keys compare as lower(strip_accents(..)).
+
+SNAPSHOT_JOIN = "lower(strip_accents(p.product_id)) = lower(strip_accents(m.product_id))"
+
+CATALOG_PROFILE_SQL = """
+SELECT (SELECT count(*) FROM products) AS total_products,
+       (SELECT count(DISTINCT company_id) FROM products) AS total_companies,
+       (SELECT count(DISTINCT category_id) FROM products) AS total_categories,
+       (SELECT count(*) FILTER (WHERE price > 0) FROM products) AS products_with_price,
+       (SELECT count(avg_rating) FROM product_metrics) AS products_with_rating,
+       (SELECT coalesce(avg(reviews_count), 0.0) FROM product_metrics) AS avg_reviews_per_product
+"""
+
+CATEGORY_DISTRIBUTION_SQL = """
+WITH counts AS (
+  SELECT c.category_id, c.category_name, count(p.id) AS product_count
+  FROM categories c LEFT JOIN products p ON p.category_id = c.category_id
+  GROUP BY c.category_id, c.category_name)
+SELECT category_id, category_name, product_count,
+       round(100.0 * product_count / nullif((SELECT count(*) FROM products), 0), 2) AS percentage
+FROM counts ORDER BY product_count DESC, category_name, category_id LIMIT 10
+"""
+
+CATEGORY_MEDIAN_PRICE_SQL = """
+SELECT c.category_id, c.category_name,
+       round(CAST(median(CAST(p.price AS DOUBLE)) AS DECIMAL(18, 6)), 2)::DOUBLE AS median_price
+FROM categories c JOIN products p ON p.category_id = c.category_id
+WHERE p.price > 0
+GROUP BY c.category_id, c.category_name
+"""
+
+CATEGORY_PRICE_RATING_SQL = f"""
+WITH rows AS (
+  SELECT c.category_id, c.category_name, p.price, m.avg_rating, m.reviews_count
+  FROM categories c JOIN products p ON p.category_id = c.category_id
+  LEFT JOIN product_metrics m ON {SNAPSHOT_JOIN}
+  WHERE p.price > 0),
+med AS ({CATEGORY_MEDIAN_PRICE_SQL})
+SELECT r.category_id, r.category_name, count(*) AS product_count,
+       round(CAST(avg(r.price) AS DECIMAL(18, 6)), 2)::DOUBLE AS avg_price,
+       round(stddev_pop(r.price), 2) AS std_price,
+       min(r.price) AS min_price, max(r.price) AS max_price,
+       round(CAST(avg(r.avg_rating) AS DECIMAL(18, 6)), 2)::DOUBLE AS avg_rating,
+       round(avg(r.reviews_count), 0) AS avg_reviews,
+       any_value(med.median_price) AS median_price
+FROM rows r LEFT JOIN med ON med.category_id = r.category_id
+GROUP BY r.category_id, r.category_name
+HAVING count(*) >= 5
+ORDER BY product_count DESC, category_name
+"""
+
+PRICE_RATING_POINTS_SQL = f"""
+SELECT c.category_id, c.category_name, p.product_id, m.snapshot_date, p.price, m.avg_rating, m.reviews_count
+FROM categories c JOIN products p ON p.category_id = c.category_id
+JOIN product_metrics m ON {SNAPSHOT_JOIN}
+WHERE p.price > 0 AND m.avg_rating IS NOT NULL
+"""
+
+OVERALL_CORRELATION_SQL = f"""
+SELECT count(*) AS n_points,
+       round(covar_pop(price::DOUBLE, avg_rating::DOUBLE)
+             / nullif(stddev_pop(price::DOUBLE) * stddev_pop(avg_rating::DOUBLE), 0), 3) AS overall_correlation
+FROM ({PRICE_RATING_POINTS_SQL})
+"""
+
+CATEGORY_CORRELATION_SQL = f"""
+SELECT * FROM (
+  SELECT category_id, category_name, count(*) AS n_points,
+         covar_pop(price::DOUBLE, avg_rating::DOUBLE)
+           / nullif(stddev_pop(price::DOUBLE) * stddev_pop(avg_rating::DOUBLE), 0) AS correlation
+  FROM ({PRICE_RATING_POINTS_SQL}) GROUP BY category_id, category_name)
+WHERE n_points > 2 AND correlation IS NOT NULL AND NOT isnan(correlation)
+ORDER BY correlation DESC, category_name
+"""
+
+PRICE_SEGMENT_STATS_SQL = f"""
+WITH seg AS (
+  SELECT *, CASE WHEN price <= 20 THEN 1 WHEN price <= 50 THEN 2 WHEN price <= 100 THEN 3
+                 WHEN price <= 200 THEN 4 ELSE 5 END AS segment_ord
+  FROM ({PRICE_RATING_POINTS_SQL})),
+names(segment, segment_ord) AS (VALUES ('$0-20', 1), ('$20-50', 2), ('$50-100', 3), ('$100-200', 4), ('$200+', 5))
+SELECT n.segment, n.segment_ord, count(s.price) AS row_count,
+       round(CAST(avg(s.avg_rating) AS DECIMAL(18, 6)), 2)::DOUBLE AS avg_rating,
+       round(CAST(avg(s.price) AS DECIMAL(18, 6)), 2)::DOUBLE AS avg_price,
+       round(CAST(avg(s.reviews_count) AS DECIMAL(18, 6)), 2)::DOUBLE AS avg_reviews
+FROM names n LEFT JOIN seg s ON s.segment_ord = n.segment_ord
+GROUP BY n.segment, n.segment_ord ORDER BY n.segment_ord
+"""
+
+PRICE_RATING_TREND_SQL = f"""
+SELECT count(*) AS n_points,
+       regr_slope(avg_rating::DOUBLE, price::DOUBLE) AS slope,
+       regr_intercept(avg_rating::DOUBLE, price::DOUBLE) AS intercept
+FROM ({PRICE_RATING_POINTS_SQL})
+"""
+
+COMPANY_INSIGHTS_SQL = f"""
+SELECT co.company_id, co.company_name, count(*) AS product_count,
+       round(CAST(avg(m.avg_rating) AS DECIMAL(18, 6)), 2)::DOUBLE AS avg_rating,
+       CAST(sum(m.reviews_count) AS BIGINT) AS total_reviews,
+       round(avg(m.reviews_count), 0) AS avg_reviews_per_product,
+       round(CAST(avg(p.price) AS DECIMAL(18, 6)), 2)::DOUBLE AS avg_price,
+       min(p.price) AS min_price, max(p.price) AS max_price,
+       count(*) FILTER (WHERE m.avg_rating >= 4.5) AS highly_rated_products,
+       count(*) FILTER (WHERE m.is_featured) AS featured_products,
+       round(100.0 * count(*) FILTER (WHERE m.avg_rating >= 4.5) / count(*), 1) AS highly_rated_percentage
+FROM companies co JOIN products p ON p.company_id = co.company_id
+LEFT JOIN product_metrics m ON {SNAPSHOT_JOIN}
+WHERE p.price IS NOT NULL
+GROUP BY co.company_id, co.company_name
+ORDER BY product_count DESC, company_name LIMIT 20
+"""
+
+PRODUCTS_ABOVE_RATING_SQL = f"""
+SELECT p.product_id, p.name, co.company_name, c.category_name, m.avg_rating, m.reviews_count, m.snapshot_date
+FROM products p JOIN companies co ON co.company_id = p.company_id
+JOIN categories c ON c.category_id = p.category_id
+JOIN product_metrics m ON {SNAPSHOT_JOIN}
+WHERE m.avg_rating >= 4.5
+ORDER BY m.avg_rating DESC, m.reviews_count DESC NULLS LAST, p.product_id, m.snapshot_date DESC LIMIT 20
+"""
+
+CATEGORY_PERFORMANCE_SQL = f"""
+SELECT c.category_id, c.category_name, count(*) AS product_count,
+       avg(m.avg_rating)::DOUBLE AS avg_category_rating,
+       CAST(sum(m.reviews_count) AS BIGINT) AS total_reviews,
+       avg(p.price)::DOUBLE AS avg_price
+FROM categories c JOIN products p ON p.category_id = c.category_id
+JOIN product_metrics m ON {SNAPSHOT_JOIN}
+GROUP BY c.category_id, c.category_name
+ORDER BY product_count DESC, category_name
+"""
+
+COMPANY_ANALYSIS_SQL = f"""
+SELECT co.company_id, co.company_name, count(*) AS product_count,
+       avg(p.price)::DOUBLE AS avg_price, avg(m.avg_rating)::DOUBLE AS avg_rating,
+       CAST(sum(m.reviews_count) AS BIGINT) AS total_reviews
+FROM companies co JOIN products p ON p.company_id = co.company_id
+JOIN product_metrics m ON {SNAPSHOT_JOIN}
+GROUP BY co.company_id, co.company_name
+HAVING count(*) >= 3
+ORDER BY avg_rating DESC NULLS LAST, company_name
+"""

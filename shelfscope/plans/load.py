@@ -79,6 +79,7 @@ def load_batch(
     folder: str,
     load_ts: Column | None = None,
     info: dict | None = None,
+    metric_order: list[str] | None = None,
 ) -> LoadResult:
     """Load raw listings (one or many crawl runs) into a new catalog folder.
 
@@ -91,74 +92,97 @@ def load_batch(
     ts = F.lit(ts_value).cast("timestamp")
 
     clean = stage_clean(spark, raw, folder)
-    flagged = flag_rows(clean, stored.products).persist()
 
+    # The dimensions are small and feed key resolution, the writes and the
+    # counts, so they are cached once computed.
     categories = upsert_dimension(
         stored.categories, clean, "category", "category_id", "category_name", CATEGORY_NAME_MAX, ts, LISTING_ORDER
-    )
+    ).persist()
     companies = upsert_dimension(
         stored.companies, clean, "company", "company_id", "company_name", COMPANY_NAME_MAX, ts, LISTING_ORDER
-    )
-    products = upsert_products(stored.products, clean, categories, companies, ts, LISTING_ORDER)
-    products.write.mode("errorifexists").parquet(f"{folder}/staging/products.parquet")
-    products = spark.read.parquet(f"{folder}/staging/products.parquet")
-    metrics = upsert_metric_snapshots(stored.product_metrics, clean, products, ts, METRIC_ORDER)
-    metrics.write.mode("errorifexists").parquet(f"{folder}/staging/product_metrics.parquet")
-    metrics = spark.read.parquet(f"{folder}/staging/product_metrics.parquet")
-
-    rejects = quarantine_invalid_rows(clean, stored.products).unionByName(
-        filter_required_fields(raw).select(
-            *[c for c in ["batch_id", "run_date", "category_ord", "page_no", "card_idx"]],
-            "product_id",
-            F.lit("listings").alias("target"),
-            "reason",
-        )
-    )
-    rejects.write.mode("errorifexists").parquet(f"{folder}/rejects.parquet")
+    ).persist()
+    products = upsert_products(stored.products, clean, categories, companies, ts, LISTING_ORDER).persist()
+    product_cols = products.select(*schemas.PRODUCTS.fieldNames())
+    metrics = upsert_metric_snapshots(
+        stored.product_metrics, clean, product_cols, ts, metric_order or METRIC_ORDER
+    ).persist()
 
     out = Catalog(
         categories=categories.select(*schemas.CATEGORIES.fieldNames()),
         companies=companies.select(*schemas.COMPANIES.fieldNames()),
-        products=products.select(*schemas.PRODUCTS.fieldNames()),
+        products=product_cols,
         product_metrics=metrics.select(*schemas.PRODUCT_METRICS.fieldNames()),
     )
     write_catalog(out, folder)
 
-    refused = flagged.agg(
-        F.count_if("category_refused").alias("categories"),
-        F.count_if("company_refused").alias("companies"),
-        F.count_if("product_refused").alias("products"),
-        F.count_if("metric_refused").alias("product_metrics"),
-    ).first()
-    flagged.unpersist()
-    rows = []
-    changes = {"products": products, "product_metrics": metrics}
-    before = stored.tables()
-    written = read_catalog(spark, folder)
-    for name, table in written.tables().items():
-        n_before = before[name].count()
-        n_after = table.count()
-        if name in changes:
-            ch = changes[name].agg(
-                F.count_if(F.col("_change") == "inserted").alias("i"), F.count_if(F.col("_change") == "updated").alias("u")
-            ).first()
-            inserted, updated = int(ch["i"]), int(ch["u"])
-        else:
-            inserted, updated = n_after - n_before, 0
-        rows.append((name, n_before, inserted, updated, int(refused[name]), n_after))
-        log.info("load %s: before=%d inserted=%d updated=%d rejected=%d after=%d", name, n_before, inserted, updated, refused[name], n_after)
-    counts = spark.createDataFrame(
-        rows, "table string, rows_before bigint, inserted bigint, updated bigint, rejected bigint, rows_after bigint"
+    rejects = quarantine_invalid_rows(clean, stored.products).unionByName(
+        filter_required_fields(raw).select(
+            "batch_id", "run_date", "category_ord", "page_no", "card_idx", "product_id",
+            F.lit("listings").alias("target"), "reason",
+        )
     )
+    rejects.write.mode("errorifexists").parquet(f"{folder}/rejects.parquet")
+
+    written = read_catalog(spark, folder)
+    counts = _load_counts(spark, stored, written, clean, products, metrics)
     counts.coalesce(1).write.mode("errorifexists").parquet(f"{folder}/load_counts.parquet")
+    for cached in (categories, companies, products, metrics):
+        cached.unpersist()
     _mark_committed(spark, folder, {**(info or {}), "load_ts": ts_value})
+    counts = spark.read.parquet(f"{folder}/load_counts.parquet")
+    for row in counts.collect():
+        log.info("load %s: %s", row["table"], row.asDict())
     return LoadResult(
         folder=folder,
         catalog=written,
-        counts=spark.read.parquet(f"{folder}/load_counts.parquet"),
+        counts=counts,
         rejects=spark.read.parquet(f"{folder}/rejects.parquet"),
     )
 
 
+def _load_counts(
+    spark: SparkSession, stored: Catalog, written: Catalog, clean: DataFrame, products: DataFrame, metrics: DataFrame
+) -> DataFrame:
+    """rows_before, inserted, updated, rejected and rows_after per table."""
+    flagged = flag_rows(clean, stored.products)
+    refused = flagged.agg(
+        F.count_if("category_refused").alias("categories"),
+        F.count_if("company_refused").alias("companies"),
+        F.count_if("product_refused").alias("products"),
+        F.count_if("metric_refused").alias("product_metrics"),
+    )
+    changed = {
+        "products": products.agg(
+            F.count_if(F.col("_change") == "updated").alias("u"), F.count_if(F.col("_change") == "inserted").alias("i")
+        ),
+        "product_metrics": metrics.agg(
+            F.count_if(F.col("_change") == "updated").alias("u"), F.count_if(F.col("_change") == "inserted").alias("i")
+        ),
+    }
+    frames = []
+    before, after = stored.tables(), written.tables()
+    for name in before:
+        n_before = before[name].agg(F.count(F.lit(1))).scalar()
+        n_after = after[name].agg(F.count(F.lit(1))).scalar()
+        if name in changed:
+            updated = changed[name].select("u").scalar()
+        else:
+            updated = F.lit(0).cast("bigint")
+        frames.append(
+            spark.range(1).select(
+                F.lit(name).alias("table"),
+                n_before.alias("rows_before"),
+                (n_after - n_before).alias("inserted"),
+                updated.cast("bigint").alias("updated"),
+                refused.select(name).scalar().cast("bigint").alias("rejected"),
+                n_after.alias("rows_after"),
+            )
+        )
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
 def read_load_counts(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, "load_counts"))

@@ -33,6 +33,7 @@ def build_session(
         # Pages are ~25 KB each; small Arrow batches keep the parser's memory flat.
         "spark.sql.execution.arrow.maxRecordsPerBatch": "256",
         "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)

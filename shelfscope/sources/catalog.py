@@ -105,8 +105,11 @@ def write_catalog(catalog: Catalog, folder: str) -> str:
     catalog.categories.write.mode("errorifexists").parquet(table_path(folder, "categories"))
     catalog.companies.write.mode("errorifexists").parquet(table_path(folder, "companies"))
     catalog.products.write.mode("errorifexists").parquet(table_path(folder, "products"))
+    # Rebalance on the partition column: one writer per date instead of one
+    # file per (task, date), while adaptive execution still splits a large date.
     (
-        catalog.product_metrics.write.mode("errorifexists")
+        catalog.product_metrics.hint("rebalance", "snapshot_date")
+        .write.mode("errorifexists")
         .partitionBy("snapshot_date")
         .parquet(table_path(folder, "product_metrics"))
     )
