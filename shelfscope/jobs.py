@@ -8,6 +8,8 @@ by ``spark.checkpoint.dir`` unless an output folder is given.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,8 @@ from shelfscope.operators.upsert import upsert_products as _upsert_products
 from shelfscope.plans import analytics as A
 from shelfscope.plans import ingest as I
 from shelfscope.plans import load as L
+from shelfscope.plans import replay as R
+from shelfscope.plans import report as RP
 from shelfscope.plans import validation as V
 from shelfscope.session import scratch_dir
 from shelfscope.sources import pages as P
@@ -351,3 +355,46 @@ def ingest_listing_pages(
         spark, _catalog(spark, data_dir), pages, targets, out_dir or scratch_dir(spark, "ingest"), day, ts, num_pages
     )
     return catalog.products
+
+
+# ---------------------------------------------------------------- run-by-run loads
+
+
+def replay_listing_batches(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Load every crawl run alone, in run order; the final metric snapshots."""
+    final = R.replay_runs(spark, _catalog(spark, data_dir), _raw(spark, data_dir), state_dir or scratch_dir(spark, "replay"))
+    return final.product_metrics
+
+
+def resume_listing_loads(spark: SparkSession, data_dir: str, state_dir: str) -> DataFrame:
+    """Continue a run-by-run load from its commit log in ``state_dir``."""
+    final = R.replay_runs(spark, _catalog(spark, data_dir), _raw(spark, data_dir), state_dir)
+    return final.product_metrics
+
+
+# ---------------------------------------------------------------- whole runs
+
+
+def _out(spark: SparkSession, out_dir: str | None, purpose: str) -> str:
+    return out_dir or scratch_dir(spark, purpose)
+
+
+def catalog_report_figures(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The report's figures; also written as a dated text report."""
+    folder = _out(spark, out_dir, "report")
+    figures = RP.catalog_report_figures(_catalog(spark, data_dir))
+    path = f"{folder}/catalog_report_figures.parquet"
+    figures.write.mode("errorifexists").parquet(path)
+    written = spark.read.parquet(path)
+    day = datetime.date.today()
+    RP.write_text_report(RP.figure_lines(written, "Catalog analytics report", day), f"{folder}/catalog_report_{day}.txt")
+    return written
+
+
+def analyze_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    return RP.analyze_catalog(spark, _catalog(spark, data_dir), _out(spark, out_dir, "analytics"))
+
+
+def validate_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    catalog, readable = read_catalog_lenient(spark, data_dir)
+    return RP.validate_catalog(spark, catalog, readable, _out(spark, out_dir, "validation"))

@@ -256,9 +256,9 @@ def approx_category_price_quartiles(catalog: Catalog, relative_error: float = 0.
     return approx_category_quantiles(catalog, {"q1": 0.25, "q2": 0.5, "q3": 0.75}, relative_error)
 
 
-def category_price_summary(catalog: Catalog) -> DataFrame:
+def category_price_summary(catalog: Catalog, cpr: DataFrame | None = None) -> DataFrame:
     """Unweighted summary over the categories of the price/rating analysis."""
-    cpr = category_price_rating(catalog)
+    cpr = category_price_rating(catalog) if cpr is None else cpr
     return cpr.agg(
         F.avg("avg_price").alias("mean_avg_price"),
         F.median("median_price").alias("median_median_price"),
@@ -269,9 +269,9 @@ def category_price_summary(catalog: Catalog) -> DataFrame:
     )
 
 
-def category_rating_summary(catalog: Catalog) -> DataFrame:
+def category_rating_summary(catalog: Catalog, cpr: DataFrame | None = None) -> DataFrame:
     """Unweighted mean of category average ratings with best and worst."""
-    cpr = category_price_rating(catalog).where(F.col("avg_rating").isNotNull())
+    cpr = (category_price_rating(catalog) if cpr is None else cpr).where(F.col("avg_rating").isNotNull())
     return (
         cpr.agg(
             F.count(F.lit(1)).alias("_n"),
@@ -501,10 +501,10 @@ def company_rating_bands(catalog: Catalog, limit: int = 10) -> DataFrame:
     )
 
 
-def company_leaders(catalog: Catalog) -> DataFrame:
+def company_leaders(catalog: Catalog, insights: DataFrame | None = None) -> DataFrame:
     """Most prolific, highest rated and most reviewed company of the top
     twenty; ties go to the company listed first."""
-    top = company_insights(catalog)
+    top = company_insights(catalog) if insights is None else insights
     name, count = F.col("company_name"), F.col("product_count")
 
     def leader(metric: str) -> Column:
@@ -521,13 +521,20 @@ def company_leaders(catalog: Catalog) -> DataFrame:
     )
 
 
-def market_concentration(catalog: Catalog, top: int = 10) -> DataFrame:
+def market_concentration(
+    catalog: Catalog, top: int = 10, insights: DataFrame | None = None, profile: DataFrame | None = None
+) -> DataFrame:
     """Share of all products held by the largest companies."""
-    total = catalog.products.agg(F.count(F.lit(1))).scalar()
+    if profile is None:
+        total = catalog.products.agg(F.count(F.lit(1))).scalar()
+    else:
+        total = profile.select("total_products").scalar()
+    ranked = company_insights(catalog) if insights is None else insights.orderBy(
+        F.desc("product_count"), F.asc("company_name"), F.asc("company_id")
+    )
     pct = F.try_divide(100.0 * F.col("top10_products"), F.col("total_products"))
     return (
-        company_insights(catalog)
-        .limit(top)
+        ranked.limit(top)
         .agg(F.coalesce(F.sum("product_count"), F.lit(0)).cast("bigint").alias("top10_products"))
         .select("top10_products", total.alias("total_products"))
         .select("*", pct.alias("concentration_pct"))
@@ -541,11 +548,23 @@ def market_concentration(catalog: Catalog, top: int = 10) -> DataFrame:
     )
 
 
-def key_findings(catalog: Catalog) -> DataFrame:
+def key_findings(
+    catalog: Catalog,
+    overall: DataFrame | None = None,
+    distribution: DataFrame | None = None,
+    market: DataFrame | None = None,
+    profile: DataFrame | None = None,
+) -> DataFrame:
     """Up to four report findings: price signal, category concentration,
     market concentration and review engagement."""
+    overall = overall_correlation(catalog) if overall is None else overall
+    distribution = category_distribution(catalog) if distribution is None else distribution.orderBy(
+        F.desc("product_count"), F.asc("category_name"), F.asc("category_id")
+    )
+    market = market_concentration(catalog) if market is None else market
+    profile = catalog_profile(catalog) if profile is None else profile
     r = F.col("overall_correlation")
-    price_signal = overall_correlation(catalog).select(
+    price_signal = overall.select(
         F.lit("price_signal").alias("finding"),
         F.when(r > MODERATE_CORRELATION, "positive").when(r < -MODERATE_CORRELATION, "negative").otherwise(
             "independent"
@@ -554,8 +573,7 @@ def key_findings(catalog: Catalog) -> DataFrame:
         r.cast(DOUBLE).alias("value"),
     )
     category = (
-        category_distribution(catalog)
-        .limit(1)
+        distribution.limit(1)
         .where(F.col("percentage") > CONCENTRATED_CATEGORY_PCT)
         .select(
             F.lit("category_concentration").alias("finding"),
@@ -564,7 +582,7 @@ def key_findings(catalog: Catalog) -> DataFrame:
             F.col("percentage").cast(DOUBLE).alias("value"),
         )
     )
-    market = market_concentration(catalog).select(
+    market = market.select(
         F.lit("market_concentration").alias("finding"),
         "verdict",
         F.lit(None).cast("string").alias("subject"),
@@ -572,8 +590,7 @@ def key_findings(catalog: Catalog) -> DataFrame:
     )
     reviews = F.col("avg_reviews_per_product")
     engagement = (
-        catalog_profile(catalog)
-        .select(
+        profile.select(
             F.lit("engagement").alias("finding"),
             F.when(reviews > HIGH_ENGAGEMENT_REVIEWS, "high").when(reviews < LOW_ENGAGEMENT_REVIEWS, "low").alias(
                 "verdict"
