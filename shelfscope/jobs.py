@@ -19,15 +19,19 @@ from shelfscope.operators.dimensions import resolve_keys, upsert_dimension
 from shelfscope.operators.upsert import upsert_metric_snapshots as _upsert_metrics
 from shelfscope.operators.upsert import upsert_products as _upsert_products
 from shelfscope.plans import analytics as A
+from shelfscope.plans import changes as CH
 from shelfscope.plans import ingest as I
 from shelfscope.plans import load as L
 from shelfscope.plans import replay as R
 from shelfscope.plans import report as RP
 from shelfscope.plans import validation as V
 from shelfscope.session import scratch_dir
+from shelfscope.streaming import listings as SL
+from shelfscope.streaming import pages as SP
 from shelfscope.sources import pages as P
 from shelfscope.sources.catalog import (
     read_catalog,
+    read_catalog_changes,
     read_catalog_lenient,
     read_crawl_targets,
     read_listing_pages,
@@ -398,3 +402,31 @@ def analyze_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def validate_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     catalog, readable = read_catalog_lenient(spark, data_dir)
     return RP.validate_catalog(spark, catalog, readable, _out(spark, out_dir, "validation"))
+
+
+def apply_catalog_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply the logged key changes with cascades; the products table after."""
+    changes = read_catalog_changes(spark, data_dir)
+    final = CH.apply_catalog_changes(spark, _catalog(spark, data_dir), changes, _out(spark, out_dir, "changes"))
+    return final.products
+
+
+# ---------------------------------------------------------------- streams
+
+
+def stream_listing_ingest(spark: SparkSession, data_dir: str, landing_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Upsert raw listing files arriving in ``landing_dir`` until none are left;
+    the metric snapshots after the last micro-batch."""
+    stored = _catalog(spark, data_dir)
+    state = state_dir or scratch_dir(spark, "listing-stream")
+    stream = SL.read_listing_stream(spark, f"{landing_dir}/*")
+    SL.start_listing_ingest(spark, stream, stored, state).awaitTermination()
+    return SL.latest_catalog(spark, state, stored).product_metrics
+
+
+def stream_listing_pages(spark: SparkSession, data_dir: str, landing_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Turn page fetches arriving in ``landing_dir`` into card listings."""
+    state = state_dir or scratch_dir(spark, "page-stream")
+    stream = SP.read_page_stream(spark, f"{landing_dir}/*")
+    SP.start_page_stream(spark, stream, read_crawl_targets(spark, data_dir), state).awaitTermination()
+    return SP.current_cards(spark, state)
