@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.functions.parse import derive_brand, parse_price, parse_rating, parse_review_count
-from shelfscope.functions.text import normalize_text
+from shelfscope.functions.text import is_blank, normalize_text
+from shelfscope.operators.parallel import spread_for_cpu
 
 log = logging.getLogger(__name__)
 
@@ -44,6 +45,7 @@ def _arrival(df: DataFrame) -> list[str]:
 
 def normalize_text_fields(raw: DataFrame) -> DataFrame:
     """Arrival columns plus the six text fields, normalised."""
+    raw = spread_for_cpu(raw)
     return raw.select(*_arrival(raw), *[normalize_text(_field(raw, f)).alias(f) for f in TEXT_FIELDS])
 
 
@@ -84,27 +86,33 @@ def _typed(raw: DataFrame) -> DataFrame:
     )
 
 
-def _missing_reason() -> Column:
+def _missing_reason(raw: DataFrame) -> Column:
+    """The first required field that normalises to '', else NULL."""
     return (
-        F.when(F.col("product_id") == "", "missing_product_id")
-        .when(F.col("name") == "", "missing_name")
-        .when(F.col("url") == "", "missing_url")
+        F.when(is_blank(_field(raw, "product_id")), "missing_product_id")
+        .when(is_blank(_field(raw, "name")), "missing_name")
+        .when(is_blank(_field(raw, "url")), "missing_url")
     )
 
 
 def clean_listings(raw: DataFrame) -> DataFrame:
-    """Typed, normalised listings that have a product id, name and URL."""
-    typed = _typed(raw)
-    kept = typed.where(_missing_reason().isNull())
+    """Typed, normalised listings that have a product id, name and URL.
+
+    The required-field test is a cheap character-table check on the raw
+    text, done before the rows are spread over the cluster for the parsing.
+    """
+    kept = spread_for_cpu(raw.where(_missing_reason(raw).isNull()))
+    typed = _typed(kept)
     order = _arrival(raw) + ["product_id", "name", "category", "company", "description", "price", "url"]
-    return kept.select(*order, "reviews_count", "avg_rating")
+    return typed.select(*order, "reviews_count", "avg_rating")
 
 
 def filter_required_fields(raw: DataFrame) -> DataFrame:
     """Raw listings that cleaning drops, with the first missing field."""
-    norm = raw.select(*_arrival(raw), *[normalize_text(_field(raw, f)).alias(f) for f in REQUIRED_FIELDS])
-    return norm.select(*_arrival(raw), "product_id", _missing_reason().alias("reason")).where(
-        F.col("reason").isNotNull()
+    return (
+        raw.select(*_arrival(raw), _field(raw, "product_id").alias("_pid"), _missing_reason(raw).alias("reason"))
+        .where(F.col("reason").isNotNull())
+        .select(*_arrival(raw), normalize_text("_pid").alias("product_id"), "reason")
     )
 
 

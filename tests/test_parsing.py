@@ -61,3 +61,17 @@ def test_normalize_text_laws(spark):
     assert twice == once
     for s in once:
         assert s == s.strip(" ") and "  " not in s
+
+
+def test_translate_normalisation_equals_unicode_regex(spark, sf001):
+    """The character-table normalisation agrees with the Unicode regex on real rows."""
+    from pyspark.sql import functions as F
+
+    from shelfscope.sources.catalog import read_raw_listings
+
+    raw = read_raw_listings(spark, sf001)
+    for field in ["product_id", "name", "category", "company", "description", "url"]:
+        by_regex = F.btrim(F.regexp_replace(F.coalesce(F.col(field), F.lit("")), X.WHITESPACE_RUN, " "), F.lit(" "))
+        differing = raw.where(X.normalize_text(field) != by_regex).count()
+        blank_mismatch = raw.where(X.is_blank(field) != (by_regex == "")).count()
+        assert differing == 0 and blank_mismatch == 0, field
