@@ -94,6 +94,11 @@ def with_unknown_flag(clean: DataFrame, known: DataFrame) -> DataFrame:
 def flag_rows(clean: DataFrame, stored_products: DataFrame) -> DataFrame:
     """Clean listings with one boolean per target table: refused or not."""
     flagged = with_unknown_flag(clean, known_product_keys(stored_products, clean))
+    return refusal_flags(flagged)
+
+
+def refusal_flags(flagged: DataFrame) -> DataFrame:
+    """Add one refused-or-not boolean per target table."""
     return flagged.select(
         "*",
         F.coalesce(category_refused(), F.lit(False)).alias("category_refused"),
@@ -105,7 +110,12 @@ def flag_rows(clean: DataFrame, stored_products: DataFrame) -> DataFrame:
 
 def quarantine_invalid_rows(clean: DataFrame, stored_products: DataFrame) -> DataFrame:
     """One row per cleaned listing and broken rule, with target and reason."""
-    flagged = with_unknown_flag(clean, known_product_keys(stored_products, clean))
+    return rejects_of(with_unknown_flag(clean, known_product_keys(stored_products, clean)))
+
+
+def rejects_of(flagged: DataFrame) -> DataFrame:
+    """Reject rows (target, reason) of listings carrying ``unknown_product``."""
+    clean = flagged
     rules: list[tuple[str, str, Column]] = [
         ("categories", "category_name_too_long", category_refused()),
         ("companies", "company_name_too_long", company_refused()),

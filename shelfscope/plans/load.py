@@ -26,8 +26,10 @@ from shelfscope.operators.dimensions import upsert_dimension
 from shelfscope.operators.quarantine import (
     CATEGORY_NAME_MAX,
     COMPANY_NAME_MAX,
-    flag_rows,
-    quarantine_invalid_rows,
+    known_product_keys,
+    refusal_flags,
+    rejects_of,
+    with_unknown_flag,
 )
 from shelfscope.operators.upsert import upsert_metric_snapshots, upsert_products
 from shelfscope.sources.catalog import Catalog, read_catalog, table_path, write_catalog
@@ -115,7 +117,8 @@ def load_batch(
     )
     write_catalog(out, folder)
 
-    rejects = quarantine_invalid_rows(clean, stored.products).unionByName(
+    checked = with_unknown_flag(clean, known_product_keys(stored.products, clean)).persist()
+    rejects = rejects_of(checked).unionByName(
         filter_required_fields(raw).select(
             "batch_id", "run_date", "category_ord", "page_no", "card_idx", "product_id",
             F.lit("listings").alias("target"), "reason",
@@ -124,9 +127,9 @@ def load_batch(
     rejects.write.mode("errorifexists").parquet(f"{folder}/rejects.parquet")
 
     written = read_catalog(spark, folder)
-    counts = _load_counts(spark, stored, written, clean, products, metrics)
+    counts = _load_counts(spark, stored, written, refusal_flags(checked), products, metrics)
     counts.coalesce(1).write.mode("errorifexists").parquet(f"{folder}/load_counts.parquet")
-    for cached in (categories, companies, products, metrics):
+    for cached in (categories, companies, products, metrics, checked):
         cached.unpersist()
     _mark_committed(spark, folder, {**(info or {}), "load_ts": ts_value})
     counts = spark.read.parquet(f"{folder}/load_counts.parquet")
@@ -141,47 +144,41 @@ def load_batch(
 
 
 def _load_counts(
-    spark: SparkSession, stored: Catalog, written: Catalog, clean: DataFrame, products: DataFrame, metrics: DataFrame
+    spark: SparkSession, stored: Catalog, written: Catalog, flagged: DataFrame, products: DataFrame, metrics: DataFrame
 ) -> DataFrame:
-    """rows_before, inserted, updated, rejected and rows_after per table."""
-    flagged = flag_rows(clean, stored.products)
+    """rows_before, inserted, updated, rejected and rows_after per table.
+
+    Four small aggregates (one row each, or one row per table) are brought to
+    the driver; nothing row-level is.
+    """
+    names = list(stored.tables())
+
+    def table_sizes(catalog: Catalog) -> dict[str, int]:
+        parts = [df.select(F.lit(n).alias("t")) for n, df in catalog.tables().items()]
+        union = parts[0]
+        for p in parts[1:]:
+            union = union.unionByName(p)
+        return {r["t"]: int(r["n"]) for r in union.groupBy("t").agg(F.count(F.lit(1)).alias("n")).collect()}
+
+    before, after = table_sizes(stored), table_sizes(written)
     refused = flagged.agg(
-        F.count_if("category_refused").alias("categories"),
-        F.count_if("company_refused").alias("companies"),
-        F.count_if("product_refused").alias("products"),
-        F.count_if("metric_refused").alias("product_metrics"),
+        *[F.count_if(f"{flag}_refused").alias(n) for n, flag in zip(names, ["category", "company", "product", "metric"])]
+    ).first()
+    changed = (
+        products.select(F.lit("products").alias("t"), "_change")
+        .unionByName(metrics.select(F.lit("product_metrics").alias("t"), "_change"))
+        .groupBy("t")
+        .agg(F.count_if(F.col("_change") == "updated").alias("u"))
+        .collect()
+    )
+    updated = {r["t"]: int(r["u"]) for r in changed}
+    rows = [
+        (n, before.get(n, 0), after.get(n, 0) - before.get(n, 0), updated.get(n, 0), int(refused[n]), after.get(n, 0))
+        for n in names
+    ]
+    return spark.createDataFrame(
+        rows, "table string, rows_before bigint, inserted bigint, updated bigint, rejected bigint, rows_after bigint"
     )
-    changed = {
-        "products": products.agg(
-            F.count_if(F.col("_change") == "updated").alias("u"), F.count_if(F.col("_change") == "inserted").alias("i")
-        ),
-        "product_metrics": metrics.agg(
-            F.count_if(F.col("_change") == "updated").alias("u"), F.count_if(F.col("_change") == "inserted").alias("i")
-        ),
-    }
-    frames = []
-    before, after = stored.tables(), written.tables()
-    for name in before:
-        n_before = before[name].agg(F.count(F.lit(1))).scalar()
-        n_after = after[name].agg(F.count(F.lit(1))).scalar()
-        if name in changed:
-            updated = changed[name].select("u").scalar()
-        else:
-            updated = F.lit(0).cast("bigint")
-        frames.append(
-            spark.range(1).select(
-                F.lit(name).alias("table"),
-                n_before.alias("rows_before"),
-                (n_after - n_before).alias("inserted"),
-                updated.cast("bigint").alias("updated"),
-                refused.select(name).scalar().cast("bigint").alias("rejected"),
-                n_after.alias("rows_after"),
-            )
-        )
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
 
 
 def read_load_counts(spark: SparkSession, folder: str) -> DataFrame:
