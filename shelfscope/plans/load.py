@@ -31,7 +31,7 @@ from shelfscope.operators.quarantine import (
     rejects_of,
     with_unknown_flag,
 )
-from shelfscope.operators.upsert import upsert_metric_snapshots, upsert_products
+from shelfscope.operators.upsert import metric_winners, product_winners, upsert_metric_snapshots, upsert_products
 from shelfscope.sources.catalog import Catalog, read_catalog, table_path, write_catalog
 
 log = logging.getLogger(__name__)
@@ -103,10 +103,15 @@ def load_batch(
     companies = upsert_dimension(
         stored.companies, clean, "company", "company_id", "company_name", COMPANY_NAME_MAX, ts, LISTING_ORDER
     ).persist()
-    products = upsert_products(stored.products, clean, categories, companies, ts, LISTING_ORDER).persist()
+    # One winner per key feeds several branches of each upsert plan; cache it.
+    p_winners = product_winners(clean, categories, companies, LISTING_ORDER).persist()
+    products = upsert_products(
+        stored.products, clean, categories, companies, ts, LISTING_ORDER, winners=p_winners
+    ).persist()
     product_cols = products.select(*schemas.PRODUCTS.fieldNames())
+    m_winners = metric_winners(clean, product_cols, metric_order or METRIC_ORDER).persist()
     metrics = upsert_metric_snapshots(
-        stored.product_metrics, clean, product_cols, ts, metric_order or METRIC_ORDER
+        stored.product_metrics, clean, product_cols, ts, metric_order or METRIC_ORDER, winners=m_winners
     ).persist()
 
     out = Catalog(
@@ -129,7 +134,7 @@ def load_batch(
     written = read_catalog(spark, folder)
     counts = _load_counts(spark, stored, written, refusal_flags(checked), products, metrics)
     counts.coalesce(1).write.mode("errorifexists").parquet(f"{folder}/load_counts.parquet")
-    for cached in (categories, companies, products, metrics, checked):
+    for cached in (categories, companies, products, metrics, checked, p_winners, m_winners):
         cached.unpersist()
     _mark_committed(spark, folder, {**(info or {}), "load_ts": ts_value})
     counts = spark.read.parquet(f"{folder}/load_counts.parquet")
