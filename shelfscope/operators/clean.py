@@ -136,3 +136,98 @@ def flag_featured(clean: DataFrame) -> DataFrame:
         "reviews_count",
         featured(F.col("avg_rating"), F.col("reviews_count")).alias("is_featured"),
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over raw_listings that state what the cleaning jobs return.
+
+_WS = r"[\t-\r\x{1c}-\x{1f}\x{85}\p{Z}]+"
+
+
+def _norm_sql(col: str) -> str:
+    return f"trim(regexp_replace(coalesce({col}, ''), '{_WS}', ' ', 'g'), ' ')"
+
+
+def _token_sql(expr: str, as_type: str = "DECIMAL(38,18)") -> str:
+    return f"try_cast(nullif(regexp_extract({expr}, '[0-9.]+'), '') AS {as_type})"
+
+
+NORMALIZE_PRICES_SQL = f"""
+WITH t AS (SELECT *, translate(price, '$,€£', '') AS s FROM raw_listings),
+v AS (SELECT *,
+        CASE WHEN len(string_split(s, '-')) = 2 THEN {_token_sql("string_split(s, '-')[1]")} END AS lo,
+        CASE WHEN len(string_split(s, '-')) = 2 THEN {_token_sql("string_split(s, '-')[2]")} END AS hi,
+        {_token_sql("s")} AS single
+      FROM t)
+SELECT batch_id, category_ord, page_no, card_idx, price AS price_text,
+       CASE WHEN price IS NULL OR price = '' THEN NULL ELSE
+         CAST(round(coalesce(CASE WHEN lo IS NOT NULL AND hi IS NOT NULL THEN (lo + hi) * 0.5 END,
+                             CASE WHEN single > 0 AND single < 1000000 THEN single END), 2) AS DECIMAL(18,2)) END AS price
+FROM v
+"""
+
+_NO_COMMAS = "replace(reviews_count, ',', '')"
+_REVIEWS_EXPR = (
+    "CASE WHEN reviews_count IS NULL OR reviews_count = '' THEN 0 ELSE coalesce("
+    f"CASE WHEN contains(lower({_NO_COMMAS}), 'k') THEN try_cast(trunc({_token_sql(_NO_COMMAS, 'DOUBLE')} * 1000.0) AS BIGINT) "
+    f"WHEN contains(lower({_NO_COMMAS}), 'm') THEN try_cast(trunc({_token_sql(_NO_COMMAS, 'DOUBLE')} * 1000000.0) AS BIGINT) "
+    f"ELSE try_cast(nullif(regexp_extract({_NO_COMMAS}, '[0-9]+'), '') AS BIGINT) END, 0) END"
+)
+
+NORMALIZE_REVIEW_COUNTS_SQL = f"""
+SELECT batch_id, category_ord, page_no, card_idx, reviews_count AS reviews_text, {_REVIEWS_EXPR} AS reviews_count
+FROM raw_listings
+"""
+
+_RATING_EXPR = (
+    f"CASE WHEN avg_rating IS NULL OR avg_rating = '' THEN NULL "
+    f"WHEN {_token_sql('avg_rating')} BETWEEN 0 AND 5 THEN CAST(round({_token_sql('avg_rating')}, 2) AS DECIMAL(3,2)) END"
+)
+
+NORMALIZE_RATINGS_SQL = f"""
+SELECT batch_id, category_ord, page_no, card_idx, avg_rating AS rating_text, {_RATING_EXPR} AS avg_rating
+FROM raw_listings
+"""
+
+NORMALIZE_TEXT_SQL = f"""
+SELECT batch_id, run_date, category_ord, page_no, card_idx,
+       {_norm_sql("product_id")} AS product_id, {_norm_sql("name")} AS name, {_norm_sql("category")} AS category,
+       {_norm_sql("company")} AS company, {_norm_sql("description")} AS description, {_norm_sql("url")} AS url
+FROM raw_listings
+"""
+
+_BRAND_WORDS = (
+    "regexp_extract(" + _norm_sql("split_part(split_part(coalesce(name, ''), '-', 1), ',', 1)") + ", '^[^ ]+( [^ ]+){0,2}')"
+)
+
+DERIVE_BRANDS_SQL = f"""
+SELECT batch_id, category_ord, page_no, card_idx, name,
+       CASE WHEN {_BRAND_WORDS} = '' THEN 'Unknown' ELSE {_BRAND_WORDS} END AS company
+FROM raw_listings
+"""
+
+FILTER_REQUIRED_FIELDS_SQL = f"""
+SELECT batch_id, run_date, category_ord, page_no, card_idx, {_norm_sql("product_id")} AS product_id,
+       CASE WHEN {_norm_sql("product_id")} = '' THEN 'missing_product_id'
+            WHEN {_norm_sql("name")} = '' THEN 'missing_name' ELSE 'missing_url' END AS reason
+FROM raw_listings
+WHERE {_norm_sql("product_id")} = '' OR {_norm_sql("name")} = '' OR {_norm_sql("url")} = ''
+"""
+
+CLEAN_LISTINGS_SQL = f"""
+WITH prices AS ({NORMALIZE_PRICES_SQL})
+SELECT r.batch_id, r.run_date, r.category_ord, r.page_no, r.card_idx,
+       {_norm_sql("r.product_id")} AS product_id, {_norm_sql("r.name")} AS name, {_norm_sql("r.category")} AS category,
+       {_norm_sql("r.company")} AS company, {_norm_sql("r.description")} AS description, p.price,
+       {_norm_sql("r.url")} AS url,
+       {_REVIEWS_EXPR.replace("reviews_count", "r.reviews_count")} AS reviews_count,
+       {_RATING_EXPR.replace("avg_rating", "r.avg_rating")} AS avg_rating
+FROM raw_listings r POSITIONAL JOIN prices p
+WHERE {_norm_sql("r.product_id")} <> '' AND {_norm_sql("r.name")} <> '' AND {_norm_sql("r.url")} <> ''
+"""
+
+FLAG_FEATURED_SQL = f"""
+SELECT batch_id, category_ord, page_no, card_idx, product_id, avg_rating, reviews_count,
+       coalesce(avg_rating >= 4.5 AND reviews_count >= 100, false) AS is_featured
+FROM ({CLEAN_LISTINGS_SQL})
+"""

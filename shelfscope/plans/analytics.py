@@ -820,3 +820,82 @@ GROUP BY co.company_id, co.company_name
 HAVING count(*) >= 3
 ORDER BY avg_rating DESC NULLS LAST, company_name
 """
+
+CATALOG_COVERAGE_SQL = f"""
+SELECT round(100.0 * products_with_price / nullif(total_products, 0), 1) AS priced_pct,
+       round(100.0 * products_with_rating / nullif(total_products, 0), 1) AS rated_pct
+FROM ({CATALOG_PROFILE_SQL})
+"""
+
+CATEGORY_TOP_SHARE_SQL = f"""
+WITH top AS ({CATEGORY_DISTRIBUTION_SQL})
+SELECT category_id, category_name, product_count,
+       round(100.0 * product_count / nullif((SELECT sum(product_count) FROM top), 0), 1) AS share
+FROM top
+"""
+
+CATEGORY_CORRELATION_CHART_SQL = f"""
+SELECT category_id, category_name, correlation,
+       CASE WHEN correlation > 0 THEN 'positive' ELSE 'negative' END AS sign
+FROM ({CATEGORY_CORRELATION_SQL}) ORDER BY correlation DESC, category_name LIMIT 10
+"""
+
+ASSIGN_PRICE_SEGMENTS_SQL = f"""
+SELECT *,
+       CASE WHEN price <= 20 THEN '$0-20' WHEN price <= 50 THEN '$20-50' WHEN price <= 100 THEN '$50-100'
+            WHEN price <= 200 THEN '$100-200' ELSE '$200+' END AS segment,
+       CASE WHEN price <= 20 THEN 1 WHEN price <= 50 THEN 2 WHEN price <= 100 THEN 3
+            WHEN price <= 200 THEN 4 ELSE 5 END AS segment_ord
+FROM ({PRICE_RATING_POINTS_SQL})
+"""
+
+CORRELATION_LABEL_SQL = f"""
+SELECT overall_correlation,
+       CASE WHEN overall_correlation IS NULL THEN NULL
+            WHEN overall_correlation > 0.3 THEN 'Strong positive correlation'
+            WHEN overall_correlation > 0.1 THEN 'Moderate positive correlation'
+            WHEN overall_correlation > -0.1 THEN 'Weak/no correlation'
+            WHEN overall_correlation > -0.3 THEN 'Moderate negative correlation'
+            ELSE 'Strong negative correlation' END AS label,
+       CASE WHEN overall_correlation IS NULL THEN NULL WHEN overall_correlation > 0 THEN 'higher' ELSE 'lower' END
+         AS direction
+FROM ({OVERALL_CORRELATION_SQL})
+"""
+
+COMPANY_RATING_BANDS_SQL = f"""
+SELECT company_id, company_name, product_count, avg_rating, total_reviews,
+       CASE WHEN avg_rating >= 4.0 THEN 'high' WHEN avg_rating >= 3.5 THEN 'medium' ELSE 'low' END AS band
+FROM ({COMPANY_INSIGHTS_SQL}) ORDER BY product_count DESC, company_name LIMIT 10
+"""
+
+MARKET_CONCENTRATION_SQL = f"""
+WITH top AS (SELECT product_count FROM ({COMPANY_INSIGHTS_SQL}) ORDER BY product_count DESC, company_name LIMIT 10),
+t AS (SELECT CAST(coalesce(sum(product_count), 0) AS BIGINT) AS top10_products,
+             (SELECT count(*) FROM products) AS total_products FROM top)
+SELECT top10_products, total_products, 100.0 * top10_products / nullif(total_products, 0) AS concentration_pct,
+       CASE WHEN total_products = 0 THEN NULL
+            WHEN 100.0 * top10_products / total_products > 50 THEN 'highly concentrated'
+            ELSE 'healthy competition' END AS verdict
+FROM t
+"""
+
+COMPANY_PERFORMANCE_SQL = f"""
+SELECT company_id, company_name, product_count, avg_price, avg_rating
+FROM ({COMPANY_ANALYSIS_SQL.replace("count(*) >= 3", "count(*) >= 5")})
+ORDER BY avg_rating DESC NULLS LAST, company_name
+"""
+
+CATEGORY_PRICE_SUMMARY_SQL = f"""
+SELECT avg(avg_price) AS mean_avg_price, median(median_price) AS median_median_price,
+       arg_min(category_name, (-avg_price, category_name)) AS highest_category, max(avg_price) AS highest_avg_price,
+       arg_min(category_name, (avg_price, category_name)) AS lowest_category, min(avg_price) AS lowest_avg_price
+FROM ({CATEGORY_PRICE_RATING_SQL})
+"""
+
+CATEGORY_RATING_SUMMARY_SQL = f"""
+SELECT avg(avg_rating) AS mean_avg_rating,
+       arg_min(category_name, (-avg_rating, category_name)) AS highest_category, max(avg_rating) AS highest_avg_rating,
+       arg_min(category_name, (avg_rating, category_name)) AS lowest_category, min(avg_rating) AS lowest_avg_rating
+FROM ({CATEGORY_PRICE_RATING_SQL}) WHERE avg_rating IS NOT NULL
+HAVING count(*) > 0
+"""

@@ -30,6 +30,17 @@ CASES = {
     "orphaned_metrics": V.ORPHANED_METRICS_SQL,
     "category_price_stats": V.CATEGORY_PRICE_STATS_SQL,
     "top_rated_companies": V.TOP_RATED_COMPANIES_SQL,
+    "catalog_coverage": A.CATALOG_COVERAGE_SQL,
+    "category_top_share": A.CATEGORY_TOP_SHARE_SQL,
+    "category_correlation_chart": A.CATEGORY_CORRELATION_CHART_SQL,
+    "assign_price_segments": A.ASSIGN_PRICE_SEGMENTS_SQL,
+    "correlation_label": A.CORRELATION_LABEL_SQL,
+    "company_rating_bands": A.COMPANY_RATING_BANDS_SQL,
+    "market_concentration": A.MARKET_CONCENTRATION_SQL,
+    "company_performance": A.COMPANY_PERFORMANCE_SQL,
+    "category_price_summary": A.CATEGORY_PRICE_SUMMARY_SQL,
+    "category_rating_summary": A.CATEGORY_RATING_SUMMARY_SQL,
+    "top_rated_products": V.TOP_RATED_PRODUCTS_SQL,
 }
 
 # Statistics that go through floating point on both sides.
