@@ -32,3 +32,13 @@ def test_cleaning_matches_reference_sql(spark, name, folder):
     want = duck(path, CASES[name])
     problem = same_rows(got, want)
     assert problem is None, f"{name}: {problem}"
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_page_scan_matches_reference_sql(spark, folder):
+    from shelfscope.sources.pages import SCAN_LISTING_PAGES_SQL
+
+    path = os.path.join(os.environ.get("TEST_DATA_DIR", ""), folder)
+    got = [tuple(r) for r in jobs.scan_listing_pages(spark, path).collect()]
+    want = duck(path, SCAN_LISTING_PAGES_SQL, tables=["listing_pages", "crawl_targets"])
+    assert same_rows(got, want) is None
