@@ -430,3 +430,7 @@ def stream_listing_pages(spark: SparkSession, data_dir: str, landing_dir: str, s
     stream = SP.read_page_stream(spark, f"{landing_dir}/*")
     SP.start_page_stream(spark, stream, read_crawl_targets(spark, data_dir), state).awaitTermination()
     return SP.current_cards(spark, state)
+
+
+def price_rating_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.price_rating_fit(_catalog(spark, data_dir))

@@ -426,6 +426,21 @@ def price_rating_trend(catalog: Catalog, points: DataFrame | None = None) -> Dat
     )
 
 
+def price_rating_fit(catalog: Catalog, points: DataFrame | None = None) -> DataFrame:
+    """Each point with the trend line's fitted rating (the chart's line)."""
+    pts = price_rating_points(catalog) if points is None else points
+    trend = price_rating_trend(catalog, pts)
+    slope, intercept = trend.select("slope").scalar(), trend.select("intercept").scalar()
+    return pts.select(
+        "category_id",
+        "product_id",
+        "snapshot_date",
+        "price",
+        "avg_rating",
+        (intercept + slope * F.col("price").cast(DOUBLE)).alias("fitted_rating"),
+    )
+
+
 def correlation_label_of(r: Column) -> tuple[Column, Column]:
     """Word label and direction of a rounded correlation (NULL stays NULL)."""
     label = (

@@ -154,3 +154,16 @@ def test_key_changes_match_sequential_replay(spark, log):
     )
     out = apply_changes(catalog, key_mapping(changes, catalog))
     assert sorted(r.product_id for r in out.products.collect()) == _sequential_changes(keys, log)
+
+
+def test_fresh_load_has_no_duplicates_or_orphans(spark, scratch):
+    from shelfscope.plans.validation import duplicate_product_ids, orphaned_metrics
+
+    rows = raw(
+        spark,
+        [("P1", "A", "T", "C", "1", "1", "1"), ("p1", "A2", "T", "C", "2", "2", "2"), ("P2", "B", "T", "C", "3", "3", "3")],
+    )
+    out = run(spark, scratch, empty_catalog(spark), rows).catalog
+    assert duplicate_product_ids(out).first()[0] == 0
+    assert orphaned_metrics(out).first()[0] == 0
+    assert out.products.count() == 2

@@ -41,3 +41,20 @@ def test_assign_ids_unique_and_above_base(spark):
     df = spark.range(5000).select(F.concat(F.lit("k"), F.col("id").cast("string")).alias("key"))
     ids = [r.id for r in assign_ids(df, ["key"], "id", 100).select("id").collect()]
     assert len(ids) == 5000 and len(set(ids)) == 5000 and min(ids) == 101 and max(ids) == 5100
+
+
+def test_results_do_not_depend_on_partitioning(spark, sf001):
+    from shelfscope import jobs
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for n in ("3", "17"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            results.append(
+                sorted(tuple(r) for name in ("category_price_rating", "company_insights", "category_median_price")
+                       for r in getattr(jobs, name)(spark, sf001).collect())
+            )
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] == results[1]
