@@ -34,7 +34,6 @@ PRICE_SEGMENTS = [
 ]
 
 # Report thresholds.
-FEATURED_MIN_RATING = 4.5
 HIGH_RATING = 4.5
 STRONG_CORRELATION = 0.3
 MODERATE_CORRELATION = 0.1
@@ -49,10 +48,6 @@ def rounded(col: Column, places: int) -> Column:
     return F.round(col, places).cast(DOUBLE)
 
 
-def _products(catalog: Catalog, *cols: str) -> DataFrame:
-    return catalog.products.select(*cols)
-
-
 def _snapshots(catalog: Catalog) -> DataFrame:
     m = catalog.product_metrics
     return m.select(
@@ -64,18 +59,18 @@ def _snapshots(catalog: Catalog) -> DataFrame:
     )
 
 
-def _with_snapshots(products: DataFrame, catalog: Catalog, how: str) -> DataFrame:
+def with_snapshots(products: DataFrame, catalog: Catalog, how: str) -> DataFrame:
     """Join products to their metric snapshots (one row per snapshot)."""
     snaps = _snapshots(catalog)
     return products.join(snaps, same_key(products.product_id, snaps.m_product_id), how)
 
 
-def _name_categories(agg: DataFrame, catalog: Catalog) -> DataFrame:
+def name_categories(agg: DataFrame, catalog: Catalog) -> DataFrame:
     cats = catalog.categories.select("category_id", "category_name")
     return agg.join(cats, "category_id", "inner")
 
 
-def _name_companies(agg: DataFrame, catalog: Catalog) -> DataFrame:
+def name_companies(agg: DataFrame, catalog: Catalog) -> DataFrame:
     comps = catalog.companies.select("company_id", "company_name")
     return agg.join(comps, "company_id", "inner")
 
@@ -157,14 +152,14 @@ def category_median_price(catalog: Catalog) -> DataFrame:
     priced = _positive_priced(catalog, "category_id", "price")
     med = exact_median(priced, ["category_id"], "price", "median_price", as_double=False)
     med = med.select("category_id", rounded(F.col("median_price"), 2).alias("median_price"))
-    return _name_categories(med, catalog).select("category_id", "category_name", "median_price")
+    return name_categories(med, catalog).select("category_id", "category_name", "median_price")
 
 
 def category_price_rating(catalog: Catalog, min_rows: int = 5) -> DataFrame:
     """Per category with at least ``min_rows`` priced rows (every snapshot a
     row): price level and population spread, rating, reviews and the median."""
     priced = _positive_priced(catalog, "category_id", "product_id", "price")
-    rows = _with_snapshots(priced, catalog, "left")
+    rows = with_snapshots(priced, catalog, "left")
     agg = (
         rows.groupBy("category_id")
         .agg(
@@ -181,7 +176,7 @@ def category_price_rating(catalog: Catalog, min_rows: int = 5) -> DataFrame:
     med = exact_median(
         _positive_priced(catalog, "category_id", "price"), ["category_id"], "price", "median_price", as_double=False
     ).select("category_id", rounded(F.col("median_price"), 2).alias("median_price"))
-    out = _name_categories(agg.join(med, "category_id", "left"), catalog)
+    out = name_categories(agg.join(med, "category_id", "left"), catalog)
     return out.select(
         "category_id",
         "category_name",
@@ -241,7 +236,7 @@ def approx_category_quantiles(
         F.percentile_approx("price", F.array(*[F.lit(float(probs[k])) for k in keys]), accuracy).alias("_q"),
     )
     cols = [F.col("_q")[i].alias(k) for i, k in enumerate(keys)]
-    return _name_categories(agg.select("category_id", "n", *cols), catalog).select(
+    return name_categories(agg.select("category_id", "n", *cols), catalog).select(
         "category_id", "category_name", "n", *keys
     )
 
@@ -292,7 +287,7 @@ def category_rating_summary(catalog: Catalog, cpr: DataFrame | None = None) -> D
 def price_rating_points(catalog: Catalog) -> DataFrame:
     """Every priced, rated product snapshot with its category."""
     priced = _positive_priced(catalog, "category_id", "product_id", "price")
-    rows = _with_snapshots(priced, catalog, "inner").where(F.col("avg_rating").isNotNull())
+    rows = with_snapshots(priced, catalog, "inner").where(F.col("avg_rating").isNotNull())
     cats = catalog.categories.select("category_id", "category_name")
     return rows.join(cats, "category_id").select(
         "category_id", "category_name", "product_id", "snapshot_date", "price", "avg_rating", "reviews_count"
@@ -470,7 +465,7 @@ def company_insights(catalog: Catalog, limit: int = 20) -> DataFrame:
     priced = catalog.products.where(F.col("price").isNotNull() & F.col("company_id").isNotNull()).select(
         "company_id", "product_id", "price"
     )
-    rows = _with_snapshots(priced, catalog, "left")
+    rows = with_snapshots(priced, catalog, "left")
     agg = rows.groupBy("company_id").agg(
         F.count(F.lit(1)).alias("product_count"),
         rounded(F.avg("avg_rating"), 2).alias("avg_rating"),
@@ -483,7 +478,7 @@ def company_insights(catalog: Catalog, limit: int = 20) -> DataFrame:
         F.count_if(F.col("is_featured")).alias("featured_products"),
     )
     return (
-        _name_companies(agg, catalog)
+        name_companies(agg, catalog)
         .select(
             "company_id",
             "company_name",
@@ -621,17 +616,17 @@ def key_findings(
 # ---------------------------------------------------------------- documented queries
 
 
-def _four_table_rows(catalog: Catalog) -> DataFrame:
+def four_table_rows(catalog: Catalog) -> DataFrame:
     prods = catalog.products.select("product_id", "name", "category_id", "company_id", "price")
     comps = catalog.companies.select("company_id", "company_name")
     cats = catalog.categories.select("category_id", "category_name")
-    return _with_snapshots(prods.join(comps, "company_id").join(cats, "category_id"), catalog, "inner")
+    return with_snapshots(prods.join(comps, "company_id").join(cats, "category_id"), catalog, "inner")
 
 
 def products_above_rating(catalog: Catalog, min_rating: float = 4.5, limit: int = 20) -> DataFrame:
     """Top product snapshots at or above ``min_rating`` with company and category."""
     return (
-        _four_table_rows(catalog)
+        four_table_rows(catalog)
         .where(F.col("avg_rating") >= F.lit(min_rating))
         .orderBy(
             F.desc("avg_rating"),
@@ -647,14 +642,14 @@ def products_above_rating(catalog: Catalog, min_rating: float = 4.5, limit: int
 def category_performance(catalog: Catalog) -> DataFrame:
     """Per category over all product snapshots, no price filter."""
     prods = catalog.products.where(F.col("category_id").isNotNull()).select("category_id", "product_id", "price")
-    agg = _with_snapshots(prods, catalog, "inner").groupBy("category_id").agg(
+    agg = with_snapshots(prods, catalog, "inner").groupBy("category_id").agg(
         F.count(F.lit(1)).alias("product_count"),
         F.avg(F.col("avg_rating").cast(DOUBLE)).alias("avg_category_rating"),
         F.sum("reviews_count").cast("bigint").alias("total_reviews"),
         F.avg(F.col("price").cast(DOUBLE)).alias("avg_price"),
     )
     return (
-        _name_categories(agg, catalog)
+        name_categories(agg, catalog)
         .select("category_id", "category_name", "product_count", "avg_category_rating", "total_reviews", "avg_price")
         .orderBy(F.desc("product_count"), F.asc("category_name"), F.asc("category_id"))
     )
@@ -663,7 +658,7 @@ def category_performance(catalog: Catalog) -> DataFrame:
 def _company_snapshot_stats(catalog: Catalog, min_products: int) -> DataFrame:
     prods = catalog.products.where(F.col("company_id").isNotNull()).select("company_id", "product_id", "price")
     agg = (
-        _with_snapshots(prods, catalog, "inner")
+        with_snapshots(prods, catalog, "inner")
         .groupBy("company_id")
         .agg(
             F.count(F.lit(1)).alias("product_count"),
@@ -673,7 +668,7 @@ def _company_snapshot_stats(catalog: Catalog, min_products: int) -> DataFrame:
         )
         .where(F.col("product_count") >= min_products)
     )
-    return _name_companies(agg, catalog)
+    return name_companies(agg, catalog)
 
 
 def company_analysis(catalog: Catalog, min_products: int = 3) -> DataFrame:

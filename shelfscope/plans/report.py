@@ -21,9 +21,6 @@ from shelfscope.sources.catalog import Catalog
 
 log = logging.getLogger(__name__)
 
-FIGURE_SCHEMA = "figure string, value double, label string"
-
-
 def _figure(df: DataFrame, figure: str, value: Column | None = None, label: Column | None = None) -> DataFrame:
     """One figure row from a source of at most one row (NULLs when empty)."""
     v = F.first(value.cast("double"), ignorenulls=True) if value is not None else F.lit(None).cast("double")
