@@ -65,6 +65,19 @@ def with_snapshots(products: DataFrame, catalog: Catalog, how: str) -> DataFrame
     return products.join(snaps, same_key(products.product_id, snaps.m_product_id), how)
 
 
+def product_snapshots(catalog: Catalog) -> DataFrame:
+    """Every products row joined to its snapshots (a row with NULL snapshot
+    columns when it has none); ``matched`` tells the two apart.
+
+    The category, price/rating and company analyses all read this one join.
+    A whole analytics run writes it once, so the products-to-snapshots
+    shuffle happens once per run instead of once per analysis.
+    """
+    prods = catalog.products.select("product_id", "category_id", "company_id", "price")
+    rows = with_snapshots(prods, catalog, "left")
+    return rows.select("*", F.col("m_product_id").isNotNull().alias("matched")).drop("m_product_id")
+
+
 def name_categories(agg: DataFrame, catalog: Catalog) -> DataFrame:
     cats = catalog.categories.select("category_id", "category_name")
     return agg.join(cats, "category_id", "inner")
@@ -155,11 +168,15 @@ def category_median_price(catalog: Catalog) -> DataFrame:
     return name_categories(med, catalog).select("category_id", "category_name", "median_price")
 
 
-def category_price_rating(catalog: Catalog, min_rows: int = 5) -> DataFrame:
+def category_price_rating(catalog: Catalog, min_rows: int = 5, snapshots: DataFrame | None = None) -> DataFrame:
     """Per category with at least ``min_rows`` priced rows (every snapshot a
-    row): price level and population spread, rating, reviews and the median."""
-    priced = _positive_priced(catalog, "category_id", "product_id", "price")
-    rows = with_snapshots(priced, catalog, "left")
+    row): price level and population spread, rating, reviews and the median.
+    ``snapshots`` is an already computed :func:`product_snapshots`."""
+    if snapshots is None:
+        priced = _positive_priced(catalog, "category_id", "product_id", "price")
+        rows = with_snapshots(priced, catalog, "left")
+    else:
+        rows = snapshots.where((F.col("price") > 0) & F.col("category_id").isNotNull())
     agg = (
         rows.groupBy("category_id")
         .agg(
@@ -284,10 +301,15 @@ def category_rating_summary(catalog: Catalog, cpr: DataFrame | None = None) -> D
 # ---------------------------------------------------------------- price / rating
 
 
-def price_rating_points(catalog: Catalog) -> DataFrame:
+def price_rating_points(catalog: Catalog, snapshots: DataFrame | None = None) -> DataFrame:
     """Every priced, rated product snapshot with its category."""
-    priced = _positive_priced(catalog, "category_id", "product_id", "price")
-    rows = with_snapshots(priced, catalog, "inner").where(F.col("avg_rating").isNotNull())
+    if snapshots is None:
+        priced = _positive_priced(catalog, "category_id", "product_id", "price")
+        rows = with_snapshots(priced, catalog, "inner").where(F.col("avg_rating").isNotNull())
+    else:
+        rows = snapshots.where(
+            (F.col("price") > 0) & F.col("category_id").isNotNull() & F.col("matched") & F.col("avg_rating").isNotNull()
+        )
     cats = catalog.categories.select("category_id", "category_name")
     return rows.join(cats, "category_id").select(
         "category_id", "category_name", "product_id", "snapshot_date", "price", "avg_rating", "reviews_count"
@@ -460,12 +482,15 @@ def correlation_label(catalog: Catalog) -> DataFrame:
 # ---------------------------------------------------------------- companies
 
 
-def company_insights(catalog: Catalog, limit: int = 20) -> DataFrame:
+def company_insights(catalog: Catalog, limit: int = 20, snapshots: DataFrame | None = None) -> DataFrame:
     """Top companies by priced product snapshots (zero prices kept)."""
-    priced = catalog.products.where(F.col("price").isNotNull() & F.col("company_id").isNotNull()).select(
-        "company_id", "product_id", "price"
-    )
-    rows = with_snapshots(priced, catalog, "left")
+    if snapshots is None:
+        priced = catalog.products.where(F.col("price").isNotNull() & F.col("company_id").isNotNull()).select(
+            "company_id", "product_id", "price"
+        )
+        rows = with_snapshots(priced, catalog, "left")
+    else:
+        rows = snapshots.where(F.col("price").isNotNull() & F.col("company_id").isNotNull())
     agg = rows.groupBy("company_id").agg(
         F.count(F.lit(1)).alias("product_count"),
         rounded(F.avg("avg_rating"), 2).alias("avg_rating"),

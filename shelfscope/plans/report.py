@@ -96,18 +96,19 @@ def analyze_catalog(spark: SparkSession, catalog: Catalog, out_dir: str, day: dt
         df.write.mode("errorifexists").parquet(path)
         return spark.read.parquet(path)
 
+    snapshots = save("product_snapshots", A.product_snapshots(catalog))
     profile = save("catalog_profile", A.catalog_profile(catalog))
     coverage = save("catalog_coverage", A.catalog_coverage(catalog))
     distribution = save("category_distribution", A.category_distribution(catalog))
     save("category_top_share", A.category_top_share(catalog))
-    cpr = save("category_price_rating", A.category_price_rating(catalog))
-    points = save("price_rating_points", A.price_rating_points(catalog))
+    cpr = save("category_price_rating", A.category_price_rating(catalog, snapshots=snapshots))
+    points = save("price_rating_points", A.price_rating_points(catalog, snapshots))
     overall = save("overall_correlation", A.overall_correlation(catalog, points))
     save("category_correlation", A.category_correlation(catalog, points=points))
     save("price_segment_stats", A.price_segment_stats(catalog, points))
     save("price_rating_trend", A.price_rating_trend(catalog, points))
     save("correlation_summary", A.correlation_summary(catalog, points))
-    insights = save("company_insights", A.company_insights(catalog))
+    insights = save("company_insights", A.company_insights(catalog, snapshots=snapshots))
     price_summary = save("category_price_summary", A.category_price_summary(catalog, cpr))
     rating_summary = save("category_rating_summary", A.category_rating_summary(catalog, cpr))
     leaders = save("company_leaders", A.company_leaders(catalog, insights))

@@ -66,3 +66,15 @@ def test_job_matches_reference_sql_on_odd_rows(spark, name):
     got = [tuple(r) for r in getattr(jobs, name)(spark, odd).collect()]
     want = duck(odd, CASES[name])
     assert same_rows(got, want, rel=1e-9, abs_=1e-9) is None
+
+
+@pytest.mark.parametrize("name", ["category_price_rating", "price_rating_points", "company_insights"])
+def test_shared_snapshot_join_gives_the_same_rows(spark, sf001, name):
+    from shelfscope.sources.catalog import read_catalog
+
+    catalog = read_catalog(spark, sf001)
+    snaps = A.product_snapshots(catalog)
+    fn = getattr(A, name)
+    alone = [tuple(r) for r in fn(catalog).collect()]
+    shared = [tuple(r) for r in (fn(catalog, snapshots=snaps) if name != "price_rating_points" else fn(catalog, snaps)).collect()]
+    assert sorted(alone, key=str) == sorted(shared, key=str)
