@@ -32,7 +32,8 @@ from shelfscope.operators.quarantine import (
     with_unknown_flag,
 )
 from shelfscope.operators.upsert import metric_winners, product_winners, upsert_metric_snapshots, upsert_products
-from shelfscope.sources.catalog import Catalog, read_catalog, table_path, write_catalog
+from shelfscope.functions.keys import fold
+from shelfscope.sources.catalog import Catalog, read_catalog, table_path, write_table
 
 log = logging.getLogger(__name__)
 
@@ -95,34 +96,42 @@ def load_batch(
 
     clean = stage_clean(spark, raw, folder)
 
-    # The dimensions are small and feed key resolution, the writes and the
-    # counts, so they are cached once computed.
-    categories = upsert_dimension(
-        stored.categories, clean, "category", "category_id", "category_name", CATEGORY_NAME_MAX, ts, LISTING_ORDER
-    ).persist()
-    companies = upsert_dimension(
-        stored.companies, clean, "company", "company_id", "company_name", COMPANY_NAME_MAX, ts, LISTING_ORDER
-    ).persist()
-    # One winner per key feeds several branches of each upsert plan; cache it.
-    p_winners = product_winners(clean, categories, companies, LISTING_ORDER).persist()
-    products = upsert_products(
-        stored.products, clean, categories, companies, ts, LISTING_ORDER, winners=p_winners
-    ).persist()
-    product_cols = products.select(*schemas.PRODUCTS.fieldNames())
-    m_winners = metric_winners(clean, product_cols, metric_order or METRIC_ORDER).persist()
-    metrics = upsert_metric_snapshots(
-        stored.product_metrics, clean, product_cols, ts, metric_order or METRIC_ORDER, winners=m_winners
-    ).persist()
-
-    out = Catalog(
-        categories=categories.select(*schemas.CATEGORIES.fieldNames()),
-        companies=companies.select(*schemas.COMPANIES.fieldNames()),
-        products=product_cols,
-        product_metrics=metrics.select(*schemas.PRODUCT_METRICS.fieldNames()),
+    # Each table is written to its final place in dependency order and read
+    # back, so every step plans against files: dimensions, then the product
+    # winners and products, then the snapshot winners and snapshots.
+    categories = write_table(
+        upsert_dimension(
+            stored.categories, clean, "category", "category_id", "category_name", CATEGORY_NAME_MAX, ts, LISTING_ORDER
+        ).select(*schemas.CATEGORIES.fieldNames()),
+        folder,
+        "categories",
+    )
+    companies = write_table(
+        upsert_dimension(
+            stored.companies, clean, "company", "company_id", "company_name", COMPANY_NAME_MAX, ts, LISTING_ORDER
+        ).select(*schemas.COMPANIES.fieldNames()),
+        folder,
+        "companies",
+    )
+    p_winners = _stage(spark, product_winners(clean, categories, companies, LISTING_ORDER), folder, "product_winners")
+    products = write_table(
+        upsert_products(stored.products, clean, categories, companies, ts, LISTING_ORDER, winners=p_winners).select(
+            *schemas.PRODUCTS.fieldNames()
+        ),
+        folder,
+        "products",
+    )
+    order = metric_order or METRIC_ORDER
+    m_winners = _stage(spark, metric_winners(clean, products, order), folder, "metric_winners")
+    write_table(
+        upsert_metric_snapshots(stored.product_metrics, clean, products, ts, order, winners=m_winners).select(
+            *schemas.PRODUCT_METRICS.fieldNames()
+        ),
+        folder,
+        "product_metrics",
     )
-    write_catalog(out, folder)
 
-    checked = with_unknown_flag(clean, known_product_keys(stored.products, clean)).persist()
+    checked = with_unknown_flag(clean, known_product_keys(stored.products, clean))
     rejects = rejects_of(checked).unionByName(
         filter_required_fields(raw).select(
             "batch_id", "run_date", "category_ord", "page_no", "card_idx", "product_id",
@@ -132,10 +141,8 @@ def load_batch(
     rejects.write.mode("errorifexists").parquet(f"{folder}/rejects.parquet")
 
     written = read_catalog(spark, folder)
-    counts = _load_counts(spark, stored, written, refusal_flags(checked), products, metrics)
+    counts = _load_counts(spark, stored, written, refusal_flags(checked), p_winners, m_winners)
     counts.coalesce(1).write.mode("errorifexists").parquet(f"{folder}/load_counts.parquet")
-    for cached in (categories, companies, products, metrics, checked, p_winners, m_winners):
-        cached.unpersist()
     _mark_committed(spark, folder, {**(info or {}), "load_ts": ts_value})
     counts = spark.read.parquet(f"{folder}/load_counts.parquet")
     for row in counts.collect():
@@ -148,13 +155,26 @@ def load_batch(
     )
 
 
+def _stage(spark: SparkSession, df: DataFrame, folder: str, name: str) -> DataFrame:
+    """Write an intermediate of the load under ``staging`` and read it back."""
+    path = f"{folder}/staging/{name}.parquet"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
 def _load_counts(
-    spark: SparkSession, stored: Catalog, written: Catalog, flagged: DataFrame, products: DataFrame, metrics: DataFrame
+    spark: SparkSession,
+    stored: Catalog,
+    written: Catalog,
+    flagged: DataFrame,
+    product_winners: DataFrame,
+    metric_winners: DataFrame,
 ) -> DataFrame:
     """rows_before, inserted, updated, rejected and rows_after per table.
 
-    Four small aggregates (one row each, or one row per table) are brought to
-    the driver; nothing row-level is.
+    Updated rows are the stored rows whose key has a winner in the batch.
+    A handful of one-row aggregates are brought to the driver; nothing
+    row-level is.
     """
     names = list(stored.tables())
 
@@ -169,14 +189,16 @@ def _load_counts(
     refused = flagged.agg(
         *[F.count_if(f"{flag}_refused").alias(n) for n, flag in zip(names, ["category", "company", "product", "metric"])]
     ).first()
-    changed = (
-        products.select(F.lit("products").alias("t"), "_change")
-        .unionByName(metrics.select(F.lit("product_metrics").alias("t"), "_change"))
-        .groupBy("t")
-        .agg(F.count_if(F.col("_change") == "updated").alias("u"))
-        .collect()
+    p_keys = product_winners.select("_key")
+    m_keys = metric_winners.select("_key", "snapshot_date")
+    touched_products = stored.products.select(fold("product_id").alias("_key")).join(p_keys, "_key", "left_semi")
+    touched_metrics = stored.product_metrics.select(fold("product_id").alias("_key"), "snapshot_date").join(
+        m_keys, ["_key", "snapshot_date"], "left_semi"
     )
-    updated = {r["t"]: int(r["u"]) for r in changed}
+    updated = {
+        "products": touched_products.count(),
+        "product_metrics": touched_metrics.count(),
+    }
     rows = [
         (n, before.get(n, 0), after.get(n, 0) - before.get(n, 0), updated.get(n, 0), int(refused[n]), after.get(n, 0))
         for n in names

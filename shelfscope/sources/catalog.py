@@ -94,6 +94,23 @@ def read_catalog_changes(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "catalog_changes", schemas.CATALOG_CHANGES)
 
 
+def write_table(df: DataFrame, folder: str, name: str) -> DataFrame:
+    """Write one catalog table into ``folder`` and read it back.
+
+    Metric snapshots are partitioned by ``snapshot_date`` (so date filters
+    prune files) after a rebalance on that column: one writer per date
+    instead of one file per task and date, while adaptive execution still
+    splits a large date.  Reading the table back cuts the lineage, so later
+    steps plan against a file, not against the whole load.
+    """
+    path = table_path(folder, name)
+    if name == "product_metrics":
+        df.hint("rebalance", "snapshot_date").write.mode("errorifexists").partitionBy("snapshot_date").parquet(path)
+    else:
+        df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(schemas.CATALOG_TABLES[name]).parquet(path)
+
+
 def write_catalog(catalog: Catalog, folder: str) -> str:
     """Write the four tables into a new folder and return it.
 
