@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark.sql import SparkSession
 
+log = logging.getLogger(__name__)
+
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
@@ -55,9 +58,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     sc = spark.sparkContext
     root = sc.getConf().get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set; point it at shared storage before running catalog jobs"
-        )
+        # The warehouse folder is where the session keeps managed tables, so it
+        # is shared storage wherever tables are shared.
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not warehouse:
+            raise RuntimeError(f"{CHECKPOINT_CONF} is not set; point it at shared storage before running catalog jobs")
+        root = f"{warehouse.rstrip('/')}/_shelfscope_work"
+        log.warning("%s is not set; using %s", CHECKPOINT_CONF, root)
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root.rstrip("/")
