@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 from shelfscope.operators import clean as C
 from shelfscope.operators import quarantine as Q
 from shelfscope.operators.dimensions import resolve_keys, upsert_dimension
-from shelfscope.operators.upsert import upsert_metric_snapshots as _upsert_metrics
-from shelfscope.operators.upsert import upsert_products as _upsert_products
 from shelfscope.plans import analytics as A
 from shelfscope.plans import changes as CH
 from shelfscope.plans import ingest as I
@@ -299,26 +297,24 @@ def resolve_dimension_keys(spark: SparkSession, data_dir: str, load_ts=None) ->
 
 
 def upsert_products(spark: SparkSession, data_dir: str, load_ts=None, out_dir: str | None = None) -> DataFrame:
-    catalog, clean, ts, cats, comps = _dimensions(spark, data_dir, load_ts)
-    products = _upsert_products(catalog.products, clean, cats, comps, ts, L.LISTING_ORDER).drop("_change")
-    return _write_back(spark, products, "products", out_dir)
+    """The products table after a whole load of the raw listings."""
+    return _load(spark, data_dir, load_ts, out_dir).catalog.products
 
 
 def upsert_metric_snapshots(spark: SparkSession, data_dir: str, load_ts=None, out_dir: str | None = None) -> DataFrame:
-    catalog, clean, ts, cats, comps = _dimensions(spark, data_dir, load_ts)
-    folder = out_dir or scratch_dir(spark, "metrics")
-    products = _write_back(
-        spark, _upsert_products(catalog.products, clean, cats, comps, ts, L.LISTING_ORDER).drop("_change"), "products", folder
-    )
-    metrics = _upsert_metrics(catalog.product_metrics, clean, products, ts, L.METRIC_ORDER).drop("_change")
-    return _write_back(spark, metrics.select(*[f.name for f in L.schemas.PRODUCT_METRICS]), "product_metrics", folder)
+    """The product_metrics table after a whole load of the raw listings."""
+    return _load(spark, data_dir, load_ts, out_dir).catalog.product_metrics
 
 
-def load_listing_batch(spark: SparkSession, data_dir: str, load_ts=None, out_dir: str | None = None) -> DataFrame:
+def _load(spark: SparkSession, data_dir: str, load_ts, out_dir: str | None) -> L.LoadResult:
     raw = _raw(spark, data_dir)
     ts = _load_ts(spark, data_dir, load_ts)
-    result = L.load_batch(spark, _catalog(spark, data_dir), raw, out_dir or scratch_dir(spark, "load"), ts)
-    return result.counts
+    return L.load_batch(spark, _catalog(spark, data_dir), raw, out_dir or scratch_dir(spark, "load"), ts)
+
+
+def load_listing_batch(spark: SparkSession, data_dir: str, load_ts=None, out_dir: str | None = None) -> DataFrame:
+    """Per-table counts of a whole load of the raw listings."""
+    return _load(spark, data_dir, load_ts, out_dir).counts
 
 
 # ---------------------------------------------------------------- pages

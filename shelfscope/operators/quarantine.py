@@ -114,8 +114,10 @@ def quarantine_invalid_rows(clean: DataFrame, stored_products: DataFrame) -> Dat
 
 
 def rejects_of(flagged: DataFrame) -> DataFrame:
-    """Reject rows (target, reason) of listings carrying ``unknown_product``."""
-    clean = flagged
+    """One row per listing and broken rule, with target table and reason.
+
+    ``flagged`` is cleaned listings carrying the ``unknown_product`` flag.
+    """
     rules: list[tuple[str, str, Column]] = [
         ("categories", "category_name_too_long", category_refused()),
         ("companies", "company_name_too_long", company_refused()),
@@ -132,7 +134,7 @@ def rejects_of(flagged: DataFrame) -> DataFrame:
         ),
         lambda x: x.isNotNull(),
     )
-    keys = [c for c in ROW_KEY if c in clean.columns]
+    keys = [c for c in ROW_KEY if c in flagged.columns]
     return flagged.select(*keys, "product_id", F.explode(broken).alias("_b")).select(
         *keys, "product_id", "_b.target", "_b.reason"
     )

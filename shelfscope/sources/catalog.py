@@ -23,8 +23,11 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str, schema: T.StructType) -> DataFrame:
-    """Read one Parquet table with a declared schema."""
-    return spark.read.schema(schema).parquet(table_path(folder, name))
+    """Read one Parquet table with a declared schema, in its column order.
+
+    (A date-partitioned table would otherwise list its partition column last.)
+    """
+    return spark.read.schema(schema).parquet(table_path(folder, name)).select(*schema.fieldNames())
 
 
 def read_table_or_empty(
@@ -108,7 +111,8 @@ def write_table(df: DataFrame, folder: str, name: str) -> DataFrame:
         df.hint("rebalance", "snapshot_date").write.mode("errorifexists").partitionBy("snapshot_date").parquet(path)
     else:
         df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.schema(schemas.CATALOG_TABLES[name]).parquet(path)
+    schema = schemas.CATALOG_TABLES[name]
+    return df.sparkSession.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
 def write_catalog(catalog: Catalog, folder: str) -> str:
