@@ -103,12 +103,17 @@ def write_table(df: DataFrame, folder: str, name: str) -> DataFrame:
     Metric snapshots are partitioned by ``snapshot_date`` (so date filters
     prune files) after a rebalance on that column: one writer per date
     instead of one file per task and date, while adaptive execution still
-    splits a large date.  Reading the table back cuts the lineage, so later
+    splits a large date.  Products and snapshots are sorted by key inside
+    each file, so Parquet min/max statistics prune key lookups.  Reading the table back cuts the lineage, so later
     steps plan against a file, not against the whole load.
     """
     path = table_path(folder, name)
     if name == "product_metrics":
-        df.hint("rebalance", "snapshot_date").write.mode("errorifexists").partitionBy("snapshot_date").parquet(path)
+        laid_out = df.hint("rebalance", "snapshot_date").sortWithinPartitions("snapshot_date", "product_id")
+        laid_out.write.mode("errorifexists").partitionBy("snapshot_date").parquet(path)
+    elif name == "products":
+        # Files sorted by key keep tight min/max statistics, so key lookups skip files.
+        df.sortWithinPartitions("product_id").write.mode("errorifexists").parquet(path)
     else:
         df.write.mode("errorifexists").parquet(path)
     schema = schemas.CATALOG_TABLES[name]
