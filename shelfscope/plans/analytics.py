@@ -934,3 +934,58 @@ SELECT avg(avg_rating) AS mean_avg_rating,
 FROM ({CATEGORY_PRICE_RATING_SQL}) WHERE avg_rating IS NOT NULL
 HAVING count(*) > 0
 """
+
+CATEGORY_PRICE_BOXPLOT_SQL = f"""
+WITH top AS (SELECT category_id, category_name FROM ({CATEGORY_PRICE_RATING_SQL})
+             ORDER BY product_count DESC, category_name LIMIT 8),
+p AS (SELECT p.category_id, CAST(p.price AS DOUBLE) AS price FROM products p JOIN top USING (category_id) WHERE p.price > 0),
+q AS (SELECT category_id, count(*) AS n, quantile_cont(price, 0.25) AS q1, quantile_cont(price, 0.5) AS median,
+             quantile_cont(price, 0.75) AS q3
+      FROM p GROUP BY category_id)
+SELECT t.category_id, t.category_name, q.n, q.q1, q.median, q.q3,
+       min(p.price) FILTER (WHERE p.price >= q.q1 - 1.5 * (q.q3 - q.q1)) AS lower_whisker,
+       max(p.price) FILTER (WHERE p.price <= q.q3 + 1.5 * (q.q3 - q.q1)) AS upper_whisker,
+       count(*) FILTER (WHERE p.price < q.q1 - 1.5 * (q.q3 - q.q1) OR p.price > q.q3 + 1.5 * (q.q3 - q.q1)) AS outliers
+FROM top t JOIN q USING (category_id) JOIN p USING (category_id)
+GROUP BY t.category_id, t.category_name, q.n, q.q1, q.median, q.q3
+"""
+
+CORRELATION_SUMMARY_SQL = f"""
+SELECT (SELECT overall_correlation FROM ({OVERALL_CORRELATION_SQL})) AS overall_correlation,
+       count(*) FILTER (WHERE correlation > 0) AS positive_categories,
+       count(*) FILTER (WHERE correlation < 0) AS negative_categories,
+       arg_min(category_name, (-correlation, category_name)) AS strongest_positive_category,
+       max(correlation) AS strongest_positive,
+       arg_min(category_name, (correlation, category_name)) AS strongest_negative_category,
+       min(correlation) AS strongest_negative
+FROM ({CATEGORY_CORRELATION_SQL})
+"""
+
+COMPANY_LEADERS_SQL = f"""
+SELECT arg_min(company_name, (-product_count, company_name)) AS most_products_company,
+       max(product_count) AS product_count,
+       arg_min(company_name, (-avg_rating, -product_count, company_name)) FILTER (WHERE avg_rating IS NOT NULL)
+         AS highest_rated_company,
+       max(avg_rating) AS avg_rating,
+       arg_min(company_name, (-total_reviews, -product_count, company_name)) FILTER (WHERE total_reviews IS NOT NULL)
+         AS most_reviewed_company,
+       max(total_reviews) AS total_reviews
+FROM ({COMPANY_INSIGHTS_SQL})
+"""
+
+KEY_FINDINGS_SQL = f"""
+SELECT 'price_signal' AS finding,
+       CASE WHEN overall_correlation > 0.1 THEN 'positive' WHEN overall_correlation < -0.1 THEN 'negative'
+            ELSE 'independent' END AS verdict,
+       CAST(NULL AS VARCHAR) AS subject, overall_correlation AS value
+FROM ({OVERALL_CORRELATION_SQL})
+UNION ALL
+SELECT 'category_concentration', 'concentrated', category_name, percentage
+FROM (SELECT * FROM ({CATEGORY_DISTRIBUTION_SQL}) ORDER BY product_count DESC, category_name LIMIT 1)
+WHERE percentage > 30
+UNION ALL
+SELECT 'market_concentration', verdict, NULL, concentration_pct FROM ({MARKET_CONCENTRATION_SQL})
+UNION ALL
+SELECT 'engagement', CASE WHEN v > 100 THEN 'high' ELSE 'low' END, NULL, v
+FROM (SELECT avg_reviews_per_product AS v FROM ({CATALOG_PROFILE_SQL})) WHERE v > 100 OR v < 10
+"""

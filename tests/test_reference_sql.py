@@ -41,10 +41,17 @@ CASES = {
     "category_price_summary": A.CATEGORY_PRICE_SUMMARY_SQL,
     "category_rating_summary": A.CATEGORY_RATING_SUMMARY_SQL,
     "top_rated_products": V.TOP_RATED_PRODUCTS_SQL,
+    "category_price_boxplot": A.CATEGORY_PRICE_BOXPLOT_SQL,
+    "correlation_summary": A.CORRELATION_SUMMARY_SQL,
+    "company_leaders": A.COMPANY_LEADERS_SQL,
+    "key_findings": A.KEY_FINDINGS_SQL,
+    "validation_status": V.VALIDATION_STATUS_SQL,
+    "validate_catalog": V.VALIDATION_STATUS_SQL,
+    "analyze_catalog": A.KEY_FINDINGS_SQL,
 }
 
 # Statistics that go through floating point on both sides.
-LOOSE = {"category_correlation", "price_rating_trend", "overall_correlation", "catalog_profile"}
+LOOSE = {"category_correlation", "price_rating_trend", "overall_correlation", "catalog_profile", "category_price_boxplot", "correlation_summary"}
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
