@@ -138,3 +138,38 @@ def rejects_of(flagged: DataFrame) -> DataFrame:
     return flagged.select(*keys, "product_id", F.explode(broken).alias("_b")).select(
         *keys, "product_id", "_b.target", "_b.reason"
     )
+
+
+def _quarantine_sql() -> str:
+    from shelfscope.operators.clean import CLEAN_LISTINGS_SQL
+
+    keys = "batch_id, run_date, category_ord, page_no, card_idx, product_id"
+    rule_rows = [
+        ("categories", "category_name_too_long", f"length(category) > {CATEGORY_NAME_MAX}"),
+        ("companies", "company_name_too_long", f"length(company) > {COMPANY_NAME_MAX}"),
+        ("products", "product_id_too_long", f"length(product_id) > {PRODUCT_ID_MAX}"),
+        ("products", "name_too_long", f"length(name) > {PRODUCT_NAME_MAX}"),
+        ("products", "url_too_long", f"length(url) > {URL_MAX}"),
+        ("products", "price_out_of_range", f"price >= {PRICE_LIMIT}"),
+        ("product_metrics", "product_id_too_long", f"length(product_id) > {PRODUCT_ID_MAX}"),
+        ("product_metrics", "reviews_out_of_range", f"reviews_count > {REVIEWS_MAX}"),
+        ("product_metrics", "unknown_product", "lower(strip_accents(product_id)) NOT IN (SELECT k FROM known)"),
+    ]
+    unions = "\nUNION ALL\n".join(
+        f"SELECT {keys}, '{target}' AS target, '{reason}' AS reason FROM c WHERE {cond}" for target, reason, cond in rule_rows
+    )
+    return f"""
+WITH c AS ({CLEAN_LISTINGS_SQL}),
+known AS (
+  SELECT lower(strip_accents(product_id)) AS k FROM products
+  UNION
+  SELECT lower(strip_accents(product_id)) FROM c
+  WHERE length(product_id) <= {PRODUCT_ID_MAX} AND length(name) <= {PRODUCT_NAME_MAX} AND length(url) <= {URL_MAX}
+    AND (price IS NULL OR price < {PRICE_LIMIT}))
+{unions}
+"""
+
+
+# DuckDB statement over raw_listings and products stating what
+# quarantine_invalid_rows returns.
+QUARANTINE_INVALID_ROWS_SQL = _quarantine_sql()

@@ -42,3 +42,13 @@ def test_page_scan_matches_reference_sql(spark, folder):
     got = [tuple(r) for r in jobs.scan_listing_pages(spark, path).collect()]
     want = duck(path, SCAN_LISTING_PAGES_SQL, tables=["listing_pages", "crawl_targets"])
     assert same_rows(got, want) is None
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_quarantine_matches_reference_sql(spark, folder):
+    from shelfscope.operators.quarantine import QUARANTINE_INVALID_ROWS_SQL
+
+    path = os.path.join(os.environ.get("TEST_DATA_DIR", ""), folder)
+    got = [tuple(r) for r in jobs.quarantine_invalid_rows(spark, path).collect()]
+    want = duck(path, QUARANTINE_INVALID_ROWS_SQL)
+    assert same_rows(got, want) is None
