@@ -210,3 +210,61 @@ def _load_counts(
 
 def read_load_counts(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, "load_counts"))
+
+
+def _load_counts_sql() -> str:
+    from shelfscope.operators.clean import CLEAN_LISTINGS_SQL
+    from shelfscope.operators.quarantine import (
+        PRICE_LIMIT,
+        PRODUCT_ID_MAX,
+        PRODUCT_NAME_MAX,
+        REVIEWS_MAX,
+        URL_MAX,
+    )
+
+    k = "lower(strip_accents({}))"
+    product_ok = (
+        f"length(product_id) <= {PRODUCT_ID_MAX} AND length(name) <= {PRODUCT_NAME_MAX} "
+        f"AND length(url) <= {URL_MAX} AND (price IS NULL OR price < {PRICE_LIMIT})"
+    )
+    metric_ok = f"length(product_id) <= {PRODUCT_ID_MAX} AND reviews_count <= {REVIEWS_MAX}"
+
+    def dimension(table: str, value: str, name_col: str, max_len: int) -> str:
+        return f"""
+SELECT '{table}' AS "table",
+       (SELECT count(*) FROM {table}) AS rows_before,
+       (SELECT count(DISTINCT {k.format(value)}) FROM c
+        WHERE {value} <> '' AND length({value}) <= {max_len}
+          AND {k.format(value)} NOT IN (SELECT {k.format(name_col)} FROM {table})) AS inserted,
+       0 AS updated,
+       (SELECT count(*) FROM c WHERE length({value}) > {max_len}) AS rejected"""
+
+    return f"""
+WITH c AS ({CLEAN_LISTINGS_SQL}),
+valid AS (SELECT DISTINCT {k.format("product_id")} AS key FROM c WHERE {product_ok}),
+known AS (SELECT {k.format("product_id")} AS key FROM products UNION SELECT key FROM valid),
+snap AS (SELECT DISTINCT {k.format("product_id")} AS key, run_date AS snapshot_date FROM c
+         WHERE {metric_ok} AND {k.format("product_id")} IN (SELECT key FROM known)),
+counts AS (
+{dimension("categories", "category", "category_name", CATEGORY_NAME_MAX)}
+UNION ALL
+{dimension("companies", "company", "company_name", COMPANY_NAME_MAX)}
+UNION ALL
+SELECT 'products', (SELECT count(*) FROM products),
+       (SELECT count(*) FROM valid WHERE key NOT IN (SELECT {k.format("product_id")} FROM products)),
+       (SELECT count(*) FROM products WHERE {k.format("product_id")} IN (SELECT key FROM valid)),
+       (SELECT count(*) FROM c WHERE NOT ({product_ok}))
+UNION ALL
+SELECT 'product_metrics', (SELECT count(*) FROM product_metrics),
+       (SELECT count(*) FROM snap s WHERE NOT EXISTS (
+          SELECT 1 FROM product_metrics m WHERE {k.format("m.product_id")} = s.key AND m.snapshot_date = s.snapshot_date)),
+       (SELECT count(*) FROM product_metrics m WHERE EXISTS (
+          SELECT 1 FROM snap s WHERE {k.format("m.product_id")} = s.key AND m.snapshot_date = s.snapshot_date)),
+       (SELECT count(*) FROM c WHERE NOT ({metric_ok}) OR {k.format("product_id")} NOT IN (SELECT key FROM known)))
+SELECT "table", rows_before, inserted, updated, rejected, rows_before + inserted AS rows_after FROM counts
+"""
+
+
+# DuckDB statement over the raw listings and the stored tables stating the
+# per-table counts that load_listing_batch returns.
+LOAD_COUNTS_SQL = _load_counts_sql()

@@ -52,3 +52,13 @@ def test_quarantine_matches_reference_sql(spark, folder):
     got = [tuple(r) for r in jobs.quarantine_invalid_rows(spark, path).collect()]
     want = duck(path, QUARANTINE_INVALID_ROWS_SQL)
     assert same_rows(got, want) is None
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_load_counts_match_reference_sql(spark, folder):
+    from shelfscope.plans.load import LOAD_COUNTS_SQL
+
+    path = os.path.join(os.environ.get("TEST_DATA_DIR", ""), folder)
+    got = [tuple(r) for r in jobs.load_listing_batch(spark, path).collect()]
+    want = duck(path, LOAD_COUNTS_SQL)
+    assert same_rows(got, want) is None, (got, want)
