@@ -152,3 +152,34 @@ def validate_catalog(
     overall = status.where(F.col("check") == "overall").select("status").first()
     log.info("validation overall status: %s", overall["status"] if overall else None)
     return status
+
+
+def _figures_sql() -> str:
+    def num(figure: str, column: str, source: str) -> str:
+        return f"SELECT '{figure}' AS figure, CAST((SELECT {column} FROM ({source})) AS DOUBLE) AS value, CAST(NULL AS VARCHAR) AS label"
+
+    def text(figure: str, column: str, source: str) -> str:
+        return f"SELECT '{figure}', CAST(NULL AS DOUBLE), CAST((SELECT {column} FROM ({source})) AS VARCHAR)"
+
+    parts = [
+        num("priced_pct", "priced_pct", A.CATALOG_COVERAGE_SQL),
+        num("rated_pct", "rated_pct", A.CATALOG_COVERAGE_SQL),
+        num("overall_correlation", "overall_correlation", A.OVERALL_CORRELATION_SQL),
+        text("correlation_label", "label", A.CORRELATION_LABEL_SQL),
+        num("mean_category_avg_price", "mean_avg_price", A.CATEGORY_PRICE_SUMMARY_SQL),
+        num("median_category_median_price", "median_median_price", A.CATEGORY_PRICE_SUMMARY_SQL),
+        text("highest_avg_price_category", "highest_category", A.CATEGORY_PRICE_SUMMARY_SQL),
+        text("lowest_avg_price_category", "lowest_category", A.CATEGORY_PRICE_SUMMARY_SQL),
+        num("mean_category_rating", "mean_avg_rating", A.CATEGORY_RATING_SUMMARY_SQL),
+        text("highest_rating_category", "highest_category", A.CATEGORY_RATING_SUMMARY_SQL),
+        text("lowest_rating_category", "lowest_category", A.CATEGORY_RATING_SUMMARY_SQL),
+        text("most_products_company", "most_products_company", A.COMPANY_LEADERS_SQL),
+        text("highest_rated_company", "highest_rated_company", A.COMPANY_LEADERS_SQL),
+        text("most_reviewed_company", "most_reviewed_company", A.COMPANY_LEADERS_SQL),
+        num("top10_company_share", "concentration_pct", A.MARKET_CONCENTRATION_SQL),
+    ]
+    return "\nUNION ALL\n".join(parts)
+
+
+# DuckDB statement over the catalog tables stating the report figures.
+CATALOG_REPORT_FIGURES_SQL = _figures_sql()

@@ -6,6 +6,7 @@ import pytest
 
 from shelfscope import jobs
 from shelfscope.plans import analytics as A
+from shelfscope.plans import report as RP
 from shelfscope.plans import validation as V
 from tests.compare import duck, same_rows
 
@@ -48,10 +49,11 @@ CASES = {
     "validation_status": V.VALIDATION_STATUS_SQL,
     "validate_catalog": V.VALIDATION_STATUS_SQL,
     "analyze_catalog": A.KEY_FINDINGS_SQL,
+    "catalog_report_figures": RP.CATALOG_REPORT_FIGURES_SQL,
 }
 
 # Statistics that go through floating point on both sides.
-LOOSE = {"category_correlation", "price_rating_trend", "overall_correlation", "catalog_profile", "category_price_boxplot", "correlation_summary"}
+LOOSE = {"catalog_report_figures", "category_correlation", "price_rating_trend", "overall_correlation", "catalog_profile", "category_price_boxplot", "correlation_summary"}
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
