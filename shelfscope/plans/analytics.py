@@ -989,3 +989,12 @@ UNION ALL
 SELECT 'engagement', CASE WHEN v > 100 THEN 'high' ELSE 'low' END, NULL, v
 FROM (SELECT avg_reviews_per_product AS v FROM ({CATALOG_PROFILE_SQL})) WHERE v > 100 OR v < 10
 """
+
+PRICE_RATING_FIT_SQL = f"""
+WITH pts AS ({PRICE_RATING_POINTS_SQL}),
+line AS (SELECT regr_slope(avg_rating::DOUBLE, price::DOUBLE) AS slope,
+                regr_intercept(avg_rating::DOUBLE, price::DOUBLE) AS intercept FROM pts)
+SELECT category_id, product_id, snapshot_date, price, avg_rating,
+       (SELECT intercept FROM line) + (SELECT slope FROM line) * price::DOUBLE AS fitted_rating
+FROM pts
+"""

@@ -50,10 +50,11 @@ CASES = {
     "validate_catalog": V.VALIDATION_STATUS_SQL,
     "analyze_catalog": A.KEY_FINDINGS_SQL,
     "catalog_report_figures": RP.CATALOG_REPORT_FIGURES_SQL,
+    "price_rating_fit": A.PRICE_RATING_FIT_SQL,
 }
 
 # Statistics that go through floating point on both sides.
-LOOSE = {"catalog_report_figures", "category_correlation", "price_rating_trend", "overall_correlation", "catalog_profile", "category_price_boxplot", "correlation_summary"}
+LOOSE = {"price_rating_fit", "catalog_report_figures", "category_correlation", "price_rating_trend", "overall_correlation", "catalog_profile", "category_price_boxplot", "correlation_summary"}
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
