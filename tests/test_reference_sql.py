@@ -51,6 +51,7 @@ CASES = {
     "analyze_catalog": A.KEY_FINDINGS_SQL,
     "catalog_report_figures": RP.CATALOG_REPORT_FIGURES_SQL,
     "price_rating_fit": A.PRICE_RATING_FIT_SQL,
+    "validation_report": V.VALIDATION_REPORT_SQL,
 }
 
 # Statistics that go through floating point on both sides.
