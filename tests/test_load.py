@@ -167,3 +167,56 @@ def test_fresh_load_has_no_duplicates_or_orphans(spark, scratch):
     assert duplicate_product_ids(out).first()[0] == 0
     assert orphaned_metrics(out).first()[0] == 0
     assert out.products.count() == 2
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
+def test_catalog_changes_match_sequential_replay_on_real_tables(spark, folder):
+    """The whole change log of the test tables, replayed one change at a time in Python."""
+    import os
+
+    from shelfscope import jobs
+
+    sf001 = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    from shelfscope.sources.catalog import read_catalog, read_catalog_changes
+
+    catalog = read_catalog(spark, sf001)
+    log = sorted({r.change_id: r for r in read_catalog_changes(spark, sf001).collect()}.values(),
+                 key=lambda r: (r.changed_at, r.change_id))
+    products = [r.asDict() for r in catalog.products.collect()]
+    present = {
+        "product": {p["product_id"].lower(): True for p in products},
+        "company": {str(r.company_id): True for r in catalog.companies.collect()},
+        "category": {str(r.category_id): True for r in catalog.categories.collect()},
+    }
+    where = {e: {k: k for k in keys} for e, keys in present.items()}  # original key -> current key or None
+    spelled: dict[str, str] = {}
+    for ch in log:
+        keys = present[ch.entity]
+        norm = (lambda s: s.lower()) if ch.entity == "product" else (lambda s: str(int(s)) if s.strip().lstrip("-").isdigit() else None)
+        key = norm(ch.entity_key)
+        if key is None or not keys.get(key):
+            continue
+        if ch.op == "delete":
+            keys[key] = False
+            moved = None
+        else:
+            new = norm(ch.new_key)
+            if new is None or keys.get(new):
+                continue
+            keys[key], keys[new] = False, True
+            spelled[new] = ch.new_key
+            moved = new
+        for orig, cur in where[ch.entity].items():
+            if cur == key:
+                where[ch.entity][orig] = moved
+    expected = []
+    for p in products:
+        cur = where["product"][p["product_id"].lower()]
+        if cur is None:
+            continue
+        pid = p["product_id"] if cur == p["product_id"].lower() else spelled[cur]
+        comp = None if p["company_id"] is None else where["company"].get(str(p["company_id"]), str(p["company_id"]))
+        cat = None if p["category_id"] is None else where["category"].get(str(p["category_id"]), str(p["category_id"]))
+        expected.append((p["id"], pid, None if comp is None else int(comp), None if cat is None else int(cat)))
+    got = [(r.id, r.product_id, r.company_id, r.category_id) for r in jobs.apply_catalog_changes(spark, sf001).collect()]
+    assert sorted(got) == sorted(expected)
