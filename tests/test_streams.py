@@ -27,3 +27,15 @@ def test_page_stream_equals_batch_extraction(spark, scratch):
     streamed = jobs.stream_listing_pages(spark, path, f"{scratch}/landing", state_dir=f"{scratch}/state")
     batch = page_listings(jobs.extract_listings(spark, path)).select(*streamed.columns)
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def test_page_ingest_is_repeatable(spark, scratch):
+    path = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    runs = [
+        jobs.ingest_listing_pages(spark, path, snapshot_date="2026-05-31", load_ts="2026-05-31 06:00:00", out_dir=f"{scratch}/ingest-{i}")
+        for i in range(2)
+    ]
+    first, second = (sorted(r.collect()) for r in runs)
+    assert first == second and len(first) > 0
+    metrics = [sorted(spark.read.parquet(f"{scratch}/ingest-{i}/product_metrics.parquet").collect()) for i in range(2)]
+    assert metrics[0] == metrics[1]
