@@ -220,3 +220,20 @@ def test_catalog_changes_match_sequential_replay_on_real_tables(spark, folder):
         expected.append((p["id"], pid, None if comp is None else int(comp), None if cat is None else int(cat)))
     got = [(r.id, r.product_id, r.company_id, r.category_id) for r in jobs.apply_catalog_changes(spark, sf001).collect()]
     assert sorted(got) == sorted(expected)
+
+
+def test_resolved_names_are_the_stored_spellings(spark, sf001):
+    from shelfscope import jobs
+    from shelfscope.sources.catalog import read_catalog
+
+    stored = {r.company_name: r.company_id for r in read_catalog(spark, sf001).companies.collect()}
+    rows = jobs.resolve_dimension_keys(spark, sf001).where(F.col("company_id").isNotNull()).collect()
+    assert rows
+    for r in rows:
+        if r.company_name in stored:
+            assert stored[r.company_name] == r.company_id
+    clean = jobs.clean_listings(spark, sf001).select("company").distinct().collect()
+    upper_brand = [c.company for c in clean if c.company == "BRIGHTLANE HOME BASICS"]
+    if upper_brand:
+        hits = {r.company_name for r in rows if r.company_id == stored.get("Brightlane Home Basics")}
+        assert hits == {"Brightlane Home Basics"}
