@@ -23,8 +23,11 @@ from pyspark.sql import functions as F
 from shelfscope.llm.common import written
 from shelfscope.session import scratch_dir
 
-STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Else each partition of the state reserves some megabytes of disk ahead.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 # One row of the group table takes under 200 bytes: at most 40 MB are broadcast.
 BROADCAST_GROUPS = 200_000
@@ -55,17 +58,16 @@ def first_copies(spark: SparkSession, arrivals: str, files_per_batch: int = 10_0
         .groupBy("digest")
         .agg(F.min(F.struct(F.col("id").isNull().alias("unset"), "id", "file")).alias("first"), F.count(F.lit(1)).alias("copies"))
     )
-    before = spark.conf.get(STATE_PROVIDER, None)
-    spark.conf.set(STATE_PROVIDER, ROCKSDB)
+    before = {name: spark.conf.get(name, None) for name in STATE_SETTINGS}
+    for name, value in STATE_SETTINGS.items():
+        spark.conf.set(name, value)
     try:
         # The state is the result, so the rows that each batch emits go nowhere.
         query = groups.writeStream.format("noop").outputMode("update").option("checkpointLocation", state).trigger(availableNow=True).start()
         query.awaitTermination()
     finally:
-        if before is None:
-            spark.conf.unset(STATE_PROVIDER)
-        else:
-            spark.conf.set(STATE_PROVIDER, before)
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
     return spark.read.format("statestore").load(state).select(
         "key.digest", F.col("value.min.id").alias("keep_id"), F.col("value.min.file").alias("keep_file"), F.col("value.count").alias("copies")
     )
