@@ -20,7 +20,7 @@ linked with nothing.  Shingles are compared by 64 bits: their length and a hash.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -34,9 +34,10 @@ import shelfscope
 from shelfscope.llm.common import WORKER_ROWS, map_arrow, written
 from shelfscope.operators.components import connected_components
 
-SIGNATURE_WORDS = 16
+LEAST_BITS, MOST_BITS = 1024, 16_384
 FANOUT = 8
-NODE_PAIRS = 4096
+# Words of bitmap that are compared at a time: 32 MB.
+PAIR_WORDS = 4_000_000
 # Shingles in a group that one task compares: about 250 MB.
 TILE_SHINGLES = 3_000_000
 BROADCAST_MEMBERS = 1_000_000
@@ -74,26 +75,38 @@ def prefix_length(size: int, percent: int) -> int:
     return size - -(-size * percent // 100) + 1 if size else 0
 
 
-def signatures(sets: list[np.ndarray]) -> np.ndarray:
-    """A bitmap of each set: one bit for each shingle."""
-    bits = SIGNATURE_WORDS * 64
-    flags = np.zeros((len(sets), bits), dtype=np.uint8)
-    for row, tokens in zip(flags, sets, strict=True):
-        row[(tokens % np.uint64(bits)).astype(np.int64)] = 1
-    return np.packbits(flags, axis=1).view(np.uint64)
+def signature(tokens: np.ndarray) -> np.ndarray:
+    """A bitmap with a bit for each shingle, wider for larger sets."""
+    bits = min(MOST_BITS, max(LEAST_BITS, 1 << int(len(tokens)).bit_length()))
+    flags = np.zeros(bits, dtype=np.uint8)
+    flags[(tokens % np.uint64(bits)).astype(np.int64)] = 1
+    return np.packbits(flags).view(np.uint64)
+
+
+def leaves(bitmaps: list[np.ndarray], sizes: np.ndarray) -> Level:
+    """Level 0 of a tree; narrow bitmaps are repeated to the width of the widest.
+
+    A shingle's place in the wide bitmap is then set wherever it can be.
+    """
+    surplus = sizes - np.array([np.bitwise_count(b).sum(dtype=np.int64) for b in bitmaps])
+    widths = np.array([len(b) for b in bitmaps])
+    repeats = widths.max() // widths
+    return Level(np.array([np.tile(b, n) for b, n in zip(bitmaps, repeats, strict=True)]), repeats, sizes, sizes, surplus)
 
 
 class Level:
     """One level of a signature tree; the leaves are level 0."""
 
-    def __init__(self, bitmap: np.ndarray, least: np.ndarray, most: np.ndarray, surplus: np.ndarray) -> None:
+    def __init__(self, bitmap: np.ndarray, repeats: np.ndarray, least: np.ndarray, most: np.ndarray, surplus: np.ndarray) -> None:
         self.bitmap, self.least, self.most = bitmap, least, most
+        self.repeats = repeats  # how often the widest bitmap of a member was repeated
         self.surplus = surplus  # most shingles of a member beyond its own bits
 
     def above(self) -> Level:
         starts = np.arange(0, len(self.least), FANOUT)
         return Level(
             np.bitwise_or.reduceat(self.bitmap, starts, axis=0),
+            np.minimum.reduceat(self.repeats, starts),
             np.minimum.reduceat(self.least, starts),
             np.maximum.reduceat(self.most, starts),
             np.maximum.reduceat(self.surplus, starts),
@@ -105,26 +118,66 @@ class Level:
         fits = np.minimum(self.most[a], self.most[b]) * 100 >= needed
         at = np.flatnonzero(fits)
         common = np.bitwise_count(self.bitmap[a[at]] & self.bitmap[b[at]]).sum(axis=1, dtype=np.int64)
+        common //= np.minimum(self.repeats[a[at]], self.repeats[b[at]])
         fits[at] = (common + np.minimum(self.surplus[a[at]], self.surplus[b[at]])) * 100 >= needed[at]
         return fits
 
 
+def possible_pairs(bottom: Level, percent: int, wanted: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of leaves that their signatures do not rule out, in batches.
+
+    The tree is walked against itself from the top.  ``wanted`` tells which
+    pairs are still of interest by the time they are reached.
+    """
+    levels = [bottom]
+    while len(levels[-1].least) > FANOUT:
+        levels.append(levels[-1].above())
+    top = len(levels) - 1
+    waiting = [(top, *np.triu_indices(len(levels[top].least)))]
+    step = np.arange(FANOUT)
+    while waiting:
+        level, a, b = waiting.pop()
+        if level == 0:
+            open_pairs = (a != b) & wanted(a, b)
+            a, b = a[open_pairs], b[open_pairs]
+        fits = levels[level].may_match(a, b, percent)
+        a, b = a[fits], b[fits]
+        if level == 0:
+            if len(a):
+                yield a, b
+            continue
+        below = len(levels[level - 1].least)
+        batch = max(1, PAIR_WORDS // (FANOUT * FANOUT * bottom.bitmap.shape[1]))
+        for start in range(0, len(a), batch):
+            x = (a[start : start + batch, None, None] * FANOUT + step[:, None] + 0 * step).ravel()
+            y = (b[start : start + batch, None, None] * FANOUT + step + 0 * step[:, None]).ravel()
+            inside = (x <= y) & (y < below)
+            waiting.append((level - 1, x[inside], y[inside]))
+
+
+def with_possible_partner(bitmaps: list[np.ndarray], sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Which sets have another that may be similar, as far as signatures tell."""
+    order = np.argsort(sizes, kind="stable")
+    found = np.zeros(len(sizes), dtype=bool)
+    for a, b in possible_pairs(leaves([bitmaps[i] for i in order], sizes[order]), percent, lambda a, b: ~(found[a] & found[b])):
+        found[a] = found[b] = True
+    back = np.empty_like(found)
+    back[order] = found
+    return back
+
+
 def link_similar(sets: list[np.ndarray], percent: int) -> np.ndarray:
-    """For each set, the first set of those it is linked with, directly or not."""
+    """For each set, one and the same set of those it is linked with, directly or not."""
     sizes = np.array([len(s) for s in sets])
     order = np.lexsort([[s[0] for s in sets], sizes])
     sets, sizes = [sets[i] for i in order], sizes[order]
-    bitmap = signatures(sets)
-    levels = [Level(bitmap, sizes, sizes, sizes - np.bitwise_count(bitmap).sum(axis=1, dtype=np.int64))]
-    while len(levels[-1].least) > FANOUT:
-        levels.append(levels[-1].above())
-
     tokens, flat = np.unique(np.concatenate(sets), return_inverse=True)
     ends = np.cumsum(sizes)
     marked = np.zeros(len(tokens), dtype=bool)
     root = np.arange(len(sets))
-
-    def compare(a: np.ndarray, b: np.ndarray) -> None:
+    for a, b in possible_pairs(leaves([signature(s) for s in sets], sizes), percent, lambda a, b: root[a] != root[b]):
+        by = np.argsort(a, kind="stable")
+        a, b = a[by], b[by]
         for one, first, last in zip(*_runs(a), strict=True):
             others = b[first:last]
             others = others[root[others] != root[one]]
@@ -140,30 +193,6 @@ def link_similar(sets: list[np.ndarray], percent: int) -> np.ndarray:
             for other in others[common * 100 >= percent * (sizes[one] + counts - common)]:
                 if root[other] != root[one]:
                     root[root == root[other]] = root[one]
-
-    top = len(levels) - 1
-    i, j = np.triu_indices(len(levels[top].least))
-    waiting = [(top, i, j)]
-    step = np.arange(FANOUT)
-    while waiting:
-        level, a, b = waiting.pop()
-        if level == 0:
-            apart = (a != b) & (root[a] != root[b])
-            a, b = a[apart], b[apart]
-        fits = levels[level].may_match(a, b, percent)
-        a, b = a[fits], b[fits]
-        if not len(a):
-            continue
-        if level == 0:
-            by = np.argsort(a, kind="stable")
-            compare(a[by], b[by])
-            continue
-        below = len(levels[level - 1].least)
-        for start in range(0, len(a), NODE_PAIRS):
-            x = (a[start : start + NODE_PAIRS, None, None] * FANOUT + step[:, None] + 0 * step).ravel()
-            y = (b[start : start + NODE_PAIRS, None, None] * FANOUT + step + 0 * step[:, None]).ravel()
-            inside = (x <= y) & (y < below)
-            waiting.append((level - 1, x[inside], y[inside]))
     linked = np.empty(len(sets), dtype=np.int64)
     linked[order] = order[root]
     return linked
@@ -180,7 +209,7 @@ def _bytes(column: pa.Array) -> list[bytes]:
 
 
 def summarise(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """``id``, number of shingles, a digest of the set, and its first shingles."""
+    """``id``, number of shingles, digest and signature of the set, and its first shingles."""
     id_type = docs.schema["id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -192,9 +221,28 @@ def summarise(docs: DataFrame, width: int, percent: int) -> DataFrame:
                 ends = np.cumsum([0, *map(len, firsts)])
                 lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(firsts)))
                 digests = [hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets]
-                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(digests, pa.binary()), lists], names=["id", "size", "same", "firsts"])
+                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(digests, pa.binary()), pa.array([signature(s).tobytes() for s in sets], pa.binary()), lists], names=["id", "size", "same", "signature", "firsts"])
+
+    return map_arrow(docs, run, f"id {id_type}, size bigint, same binary, signature binary, firsts array<bigint>")
 
-    return map_arrow(docs, run, f"id {id_type}, size bigint, same binary, firsts array<bigint>")
+
+def _without_covered(members: DataFrame) -> DataFrame:
+    """The groups (``leader``, ``id``) without those that lie within another.
+
+    Near copies share many shingles and so meet under several leaders.  If all
+    members of a group also follow the smallest leader that its own leader
+    follows, every pair of them meets there already.
+    """
+    above = members.groupBy(F.col("id").alias("leader")).agg(F.min("leader").alias("above")).where("above < leader")
+    follows = members.select(F.col("leader").alias("above"), "id", F.lit(True).alias("follows"))
+    covered = (
+        members.join(above, "leader")
+        .join(follows, ["above", "id"], "left")
+        .groupBy("leader")
+        .agg(F.count(F.lit(1)).alias("size"), F.count("follows").alias("follow"))
+        .where("size = follow")
+    )
+    return members.join(covered.select("leader"), "leader", "left_anti")
 
 
 def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text", tile_shingles: int = TILE_SHINGLES) -> DataFrame:
@@ -207,34 +255,49 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, id_col: s
     sets = written(summarise(texts, width, percent), "shingles")
     classes = written(sets.where("size > 0").groupBy("same").agg(F.min("id").alias("first")), "shingle-classes")
 
-    # Members of a group share a shingle with its leader, their smallest id.
-    shared = Window.partitionBy("shingle")
+    # Members of a group share a shingle with its leader, their smallest id, and
+    # one with a text of about their size.
+    shared = Window.partitionBy("shingle").orderBy("size", "id")
     heads = sets.select("id", "size", "firsts").join(classes.select(F.col("first").alias("id")), "id", "left_semi")
     members = (
         heads.select("id", "size", F.explode("firsts").alias("shingle"))
-        .select("id", "size", F.min("id").over(shared).alias("leader"), F.count(F.lit(1)).over(shared).alias("n"))
-        .where("n > 1")
+        .select(
+            "id",
+            "size",
+            F.min("id").over(shared.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("leader"),
+            F.lag("size").over(shared).alias("smaller"),
+            F.lead("size").over(shared).alias("larger"),
+        )
+        .where((F.col("smaller") * 100 >= F.col("size") * percent) | (F.col("size") * 100 >= F.col("larger") * percent))
         .groupBy("leader", "id")
         .agg(F.first("size").alias("size"))
     )
-    members = written(members, "shingle-groups")
+    members = written(_without_covered(written(members, "shingle-groups")), "needed-groups")
     large = members.groupBy("leader").agg(F.least(F.ceil(F.sum("size") / (tile_shingles / 2)), F.count(F.lit(1))).cast("int").alias("cuts")).where("cuts > 2")
     cuts = F.coalesce("cuts", F.lit(1))
     own = F.pmod(F.xxhash64("id"), cuts).cast("int")
     tiles = F.transform(F.sequence(F.lit(0), cuts - 1), lambda other: F.struct(F.least(own, other).alias("low"), F.greatest(own, other).alias("high")))
-    tiled = members.join(large, "leader", "left").select("leader", "id", F.explode(tiles).alias("tile"))
-    tiled = F.broadcast(tiled) if members.count() <= BROADCAST_MEMBERS else tiled
+    tiled = members.join(large, "leader", "left").select("leader", "id", F.explode(tiles).alias("tile")).select("leader", "id", "tile.low", "tile.high")
 
     id_type = texts.schema["id"].dataType.simpleString()
 
+    def possible(group: pa.Table) -> pa.Table:
+        bitmaps = [np.frombuffer(b, dtype=np.uint64) for b in group.column("signature").to_pylist()]
+        found = with_possible_partner(bitmaps, group.column("size").to_numpy(), percent)
+        return group.select(["leader", "low", "high", "id"]).filter(pa.array(found))
+
     def links(group: pa.Table) -> pa.Table:
         ids = group.column("id")
         root = link_similar(shingle_sets(_bytes(group.column("body").combine_chunks()), width), percent)
         linked = np.flatnonzero(root != np.arange(len(root)))
         return pa.table({"a": ids.take(pa.array(linked)), "b": ids.take(pa.array(root[linked]))})
 
+    # Signatures first: only texts that may have a partner in the group are sent there.
     cloudpickle.register_pickle_by_value(shelfscope)
-    edges = texts.join(tiled, "id").groupBy("leader", "tile").applyInArrow(links, f"a {id_type}, b {id_type}")
+    signed = tiled.join(sets.select("id", "size", "signature"), "id")
+    close = written(signed.groupBy("leader", "low", "high").applyInArrow(possible, f"leader {id_type}, low int, high int, id {id_type}"), "possible-partners")
+    close = F.broadcast(close) if close.count() <= BROADCAST_MEMBERS else close
+    edges = texts.join(close, "id").groupBy("leader", "low", "high").applyInArrow(links, f"a {id_type}, b {id_type}")
     components = connected_components(edges)
     return (
         sets.select("id", "size", "same")
