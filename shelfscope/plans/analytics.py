@@ -43,6 +43,15 @@ HIGH_ENGAGEMENT_REVIEWS = 100.0
 LOW_ENGAGEMENT_REVIEWS = 10.0
 
 
+def exact_mean(name: str) -> Column:
+    """The mean of a column of money or ratings, exact to far beyond two places.
+
+    ``avg`` of a decimal rounds to a few places, so rounding it again can be off.
+    """
+    value = F.col(name).cast("decimal(18,2)")
+    return F.try_divide(F.sum(value), F.count(value))
+
+
 def rounded(col: Column, places: int) -> Column:
     """Round half away from zero, then present as a double."""
     return F.round(col, places).cast(DOUBLE)
@@ -181,11 +190,11 @@ def category_price_rating(catalog: Catalog, min_rows: int = 5, snapshots: DataFr
         rows.groupBy("category_id")
         .agg(
             F.count(F.lit(1)).alias("product_count"),
-            rounded(F.avg("price"), 2).alias("avg_price"),
+            rounded(exact_mean("price"), 2).alias("avg_price"),
             rounded(F.stddev_pop("price"), 2).alias("std_price"),
             F.min("price").alias("min_price"),
             F.max("price").alias("max_price"),
-            rounded(F.avg("avg_rating"), 2).alias("avg_rating"),
+            rounded(exact_mean("avg_rating"), 2).alias("avg_rating"),
             rounded(F.avg("reviews_count"), 0).alias("avg_reviews"),
         )
         .where(F.col("product_count") >= min_rows)
@@ -384,8 +393,8 @@ def price_segment_stats(catalog: Catalog, points: DataFrame | None = None) -> Da
     seg = assign_price_segments(catalog, points)
     stats = seg.groupBy("segment_ord").agg(
         F.count(F.lit(1)).alias("row_count"),
-        rounded(F.avg("avg_rating"), 2).alias("avg_rating"),
-        rounded(F.avg("price"), 2).alias("avg_price"),
+        rounded(exact_mean("avg_rating"), 2).alias("avg_rating"),
+        rounded(exact_mean("price"), 2).alias("avg_price"),
         rounded(F.avg("reviews_count"), 2).alias("avg_reviews"),
     )
     spark = seg.sparkSession
@@ -493,10 +502,10 @@ def company_insights(catalog: Catalog, limit: int = 20, snapshots: DataFrame | N
         rows = snapshots.where(F.col("price").isNotNull() & F.col("company_id").isNotNull())
     agg = rows.groupBy("company_id").agg(
         F.count(F.lit(1)).alias("product_count"),
-        rounded(F.avg("avg_rating"), 2).alias("avg_rating"),
+        rounded(exact_mean("avg_rating"), 2).alias("avg_rating"),
         F.sum("reviews_count").cast("bigint").alias("total_reviews"),
         rounded(F.avg("reviews_count"), 0).alias("avg_reviews_per_product"),
-        rounded(F.avg("price"), 2).alias("avg_price"),
+        rounded(exact_mean("price"), 2).alias("avg_price"),
         F.min("price").alias("min_price"),
         F.max("price").alias("max_price"),
         F.count_if(F.col("avg_rating") >= HIGH_RATING).alias("highly_rated_products"),

@@ -4,8 +4,7 @@ Changes apply in ``changed_at`` order (ties by ``change_id``) and depend on
 each other only through the keys they touch: a rekey A -> B followed by a
 delete of B removes what was A; a rekey onto a key that is present at that
 moment does nothing.  So the log is split into connected components of keys
-(keys linked by rekeys), found by iterative min-label propagation over the
-rekey edges; each component's changes are replayed in order by a small
+(keys linked by rekeys), found over the rekey edges; each component's changes are replayed in order by a small
 pandas function in ``applyInPandas``, starting from which of its keys are
 present in the tables.  The outcome is a mapping from each original key to
 its final key (or to deletion), applied to the tables with ordinary joins:
@@ -27,12 +26,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscope import schemas
+from shelfscope.operators.components import connected_components
 from shelfscope.sources.catalog import Catalog, read_catalog, write_catalog
 
 log = logging.getLogger(__name__)
 
 ENTITIES = {"product": None, "company": "company_id", "category": "category_id"}
-MAX_ROUNDS = 64
 
 MAPPING_SCHEMA = "entity string, original string, final string, deleted boolean"
 
@@ -55,66 +54,40 @@ def _present_keys(catalog: Catalog) -> DataFrame:
 
 def components(changes: DataFrame) -> DataFrame:
     """(entity, node, component) for every key the log mentions."""
+
+    def node(key: str) -> F.Column:
+        return F.concat_ws(":", "entity", key)
+
     nodes = (
         changes.select("entity", F.col("key").alias("node"))
         .unionByName(changes.where(F.col("new").isNotNull()).select("entity", F.col("new").alias("node")))
         .distinct()
+        .withColumn("_id", node("node"))
     )
-    edges = changes.where((F.col("op") == "rekey") & F.col("new").isNotNull()).select(
-        "entity", F.col("key").alias("a"), F.col("new").alias("b")
-    )
-    both = edges.unionByName(edges.select("entity", F.col("b").alias("a"), F.col("a").alias("b"))).distinct().persist()
-    labels = nodes.select("entity", "node", F.col("node").alias("component")).persist()
-    for _ in range(MAX_ROUNDS):
-        neighbour = both.join(labels.withColumnRenamed("node", "b"), ["entity", "b"]).select(
-            "entity", F.col("a").alias("node"), F.col("component").alias("other")
-        )
-        updated = (
-            labels.join(neighbour, ["entity", "node"], "left")
-            .groupBy("entity", "node")
-            .agg(F.least(F.min("component"), F.coalesce(F.min("other"), F.min("component"))).alias("component"))
-            .persist()
-        )
-        changed = updated.join(labels, ["entity", "node", "component"], "left_anti").count()
-        labels.unpersist()
-        labels = updated
-        if changed == 0:
-            break
-    both.unpersist()
-    return labels
+    edges = changes.where((F.col("op") == "rekey") & F.col("new").isNotNull()).select(node("key").alias("a"), node("new").alias("b"))
+    linked = connected_components(edges).withColumnRenamed("node", "_id")
+    return nodes.join(linked, "_id", "left").select("entity", "node", F.coalesce("component", "_id").alias("component"))
 
 
 def _replay_component(rows: pd.DataFrame) -> pd.DataFrame:
     """Replay one component's changes in order from its present keys."""
-    rows = rows.sort_values(["changed_at", "change_id"])
-    present: dict[str, bool] = {}
-    for _, r in rows.iterrows():
-        present.setdefault(r["key"], bool(r["key_present"]))
-        if r["new"] is not None and not pd.isna(r["new"]):
-            present.setdefault(r["new"], bool(r["new_present"]))
-    holder = {k: k for k, p in present.items() if p}  # original key -> current key
-    for _, r in rows.iterrows():
-        key, new = r["key"], r["new"]
-        if not present.get(key):
-            continue
-        if r["op"] == "delete":
-            present[key] = False
-            for orig, cur in holder.items():
-                if cur == key:
-                    holder[orig] = None
-        elif r["op"] == "rekey" and new is not None and not pd.isna(new) and not present.get(new):
-            present[key] = False
-            present[new] = True
-            for orig, cur in holder.items():
-                if cur == key:
-                    holder[orig] = new
+    rows = rows.sort_values(["changed_at", "change_id"]).drop_duplicates("change_id")
+    present = {k for k, p in zip(rows["key"], rows["key_present"]) if p} | {k for k, p in zip(rows["new"], rows["new_present"]) if p}
+    origin = {k: k for k in present}  # current key -> the key it had at first
+    spelled: dict[str, str] = {}  # current key -> its spelling, once it was changed
     entity = rows["entity"].iloc[0]
-    spelled = dict(zip(rows["new"], rows["new_text"]))
-    out = [
-        (entity, orig, None if cur is None else spelled.get(cur, cur), cur is None)
-        for orig, cur in holder.items()
-        if cur != orig
-    ]
+    out = []
+    for op, key, new, text in zip(rows["op"], rows["key"], rows["new"], rows["new_text"]):
+        if key not in origin:
+            continue
+        if op == "delete":
+            out.append((entity, origin.pop(key), None, True))
+            spelled.pop(key, None)
+        elif op == "rekey" and not pd.isna(new) and new not in origin:
+            origin[new] = origin.pop(key)
+            spelled.pop(key, None)
+            spelled[new] = text
+    out += [(entity, origin[key], text, False) for key, text in spelled.items()]
     return pd.DataFrame(out, columns=["entity", "original", "final", "deleted"])
 
 

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfscope.plans.load import load_batch
+from shelfscope.sources.commits import read_commits
 from shelfscope.sources.catalog import Catalog, read_catalog
 
 log = logging.getLogger(__name__)
@@ -45,17 +46,7 @@ def pending_runs(raw: DataFrame) -> list[tuple[int, object]]:
 
 def committed_runs(spark: SparkSession, state_dir: str) -> list[dict]:
     """Commit records in commit order; empty when nothing was committed."""
-    try:
-        rows = (
-            spark.read.schema(COMMIT_SCHEMA)
-            .option("recursiveFileLookup", "true")
-            .json(f"{state_dir}/{COMMITS}")
-            .orderBy("seq")
-            .collect()
-        )
-    except Exception:  # no commit folder yet
-        return []
-    return [r.asDict() for r in rows]
+    return read_commits(spark, f"{state_dir}/{COMMITS}", COMMIT_SCHEMA, "seq")
 
 
 def _record_commit(spark: SparkSession, state_dir: str, record: dict) -> None:

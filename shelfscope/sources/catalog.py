@@ -40,9 +40,9 @@ def read_table_or_empty(
     """
     try:
         df = read_table(spark, folder, name, schema)
-        df.schema  # resolves the path now, so a missing file is caught here
+        df.count()  # reads every footer, so missing and damaged files are caught here
         return df, True
-    except Exception as exc:  # an absent path surfaces as an analysis error
+    except Exception as exc:  # absent paths and damaged files fail in different ways
         log.warning("table %s in %s is unreadable: %s", name, folder, exc)
         return spark.createDataFrame([], schema), False
 

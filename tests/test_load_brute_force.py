@@ -24,7 +24,7 @@ TS = dt.datetime(2026, 6, 1)
 
 
 def fold(s: str) -> str:
-    decomposed = unicodedata.normalize("NFKD", s.casefold())
+    decomposed = unicodedata.normalize("NFD", s.casefold())
     return "".join(c for c in decomposed if not unicodedata.combining(c)).casefold()
 
 

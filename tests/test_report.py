@@ -14,15 +14,12 @@ from shelfscope.plans import report as RP
 from shelfscope.plans import validation as V
 from shelfscope.sources.catalog import Catalog
 
-# Made-up per-category summary rows of a price/rating analysis.
+# Made up for these tests: per-category rows of a price/rating analysis.
 CATEGORY_ROWS = [
-    (1, "General", 422, 34.68, 35.96, 1.46),
-    (2, "Bestsellers", 375, 35.72, 37.34, 4.52),
-    (3, "Popular", 203, 34.69, 33.78, 3.00),
-    (4, "Books", 60, 1166.33, 953.80, 4.64),
-    (5, "Electronics", 60, 8961.26, 2849.46, 4.53),
-    (6, "Home & Kitchen", 60, 2343.95, 1364.40, 4.53),
-    (7, "Sports & Outdoors", 58, 2331.09, 1796.56, 4.54),
+    (1, "Lamps", 10, 20.00, 18.00, 4.10),
+    (2, "Rugs", 40, 50.00, 44.00, 3.50),
+    (3, "Clocks", 30, 80.00, 90.00, 4.80),
+    (4, "Vases", 20, 10.00, 8.00, 3.60),
 ]
 
 
@@ -35,38 +32,32 @@ def _cpr(spark):
 
 def test_category_summaries_are_unweighted(spark):
     row = A.category_price_summary(None, _cpr(spark)).first()
-    assert round(row.mean_avg_price, 2) == 2129.67
-    assert row.median_median_price == 953.80
-    assert (row.highest_category, row.lowest_category) == ("Electronics", "General")
+    assert round(row.mean_avg_price, 2) == 40.00
+    assert row.median_median_price == 31.00
+    assert (row.highest_category, row.lowest_category) == ("Clocks", "Vases")
     rating = A.category_rating_summary(None, _cpr(spark)).first()
-    assert round(rating.mean_avg_rating, 2) == 3.89
-    assert (rating.highest_category, rating.lowest_category) == ("Books", "General")
+    assert round(rating.mean_avg_rating, 2) == 4.00
+    assert (rating.highest_category, rating.lowest_category) == ("Clocks", "Rugs")
 
 
 def test_company_leaders_and_concentration(spark):
-    # Made-up company analysis rows: name, products, rating, reviews.
+    # Made up for this test: company, products, rating, reviews.
     rows = [
-        (1, "Generic Publishing House", 258, 4.61, 75900),
-        (2, "The Very Hungry", 12, 4.85, 4000),
-        (3, "Acme", 69, None, None),
-        (4, "Bolt", 68, 4.2, 1000),
-        (5, "Cog", 61, 4.1, 900),
-        (6, "Dyn", 9, 4.0, 10),
-        (7, "Eel", 7, 3.0, 10),
-        (8, "Fig", 4, 3.1, 10),
-        (9, "Gum", 4, 3.2, 10),
-        (10, "Hat", 4, 3.3, 10),
+        (1, "Alder", 50, 4.0, 100),
+        (2, "Birch", 30, 4.9, 700),
+        (3, "Cedar", 20, None, None),
+        (4, "Dogwood", 10, 3.0, 900),
     ]
     insights = spark.createDataFrame(
         rows, "company_id bigint, company_name string, product_count bigint, avg_rating double, total_reviews bigint"
     )
     leaders = A.company_leaders(None, insights).first()
-    assert leaders.most_products_company == "Generic Publishing House" and leaders.product_count == 258
-    assert leaders.highest_rated_company == "The Very Hungry" and leaders.avg_rating == 4.85
-    assert leaders.most_reviewed_company == "Generic Publishing House" and leaders.total_reviews == 75900
-    profile = spark.createDataFrame([(1240,)], "total_products bigint")
+    assert leaders.most_products_company == "Alder" and leaders.product_count == 50
+    assert leaders.highest_rated_company == "Birch" and leaders.avg_rating == 4.9
+    assert leaders.most_reviewed_company == "Dogwood" and leaders.total_reviews == 900
+    profile = spark.createDataFrame([(440,)], "total_products bigint")
     market = A.market_concentration(None, insights=insights, profile=profile).first()
-    assert market.top10_products == 496 and round(market.concentration_pct, 1) == 40.0
+    assert market.top10_products == 110 and round(market.concentration_pct, 1) == 25.0
     assert market.verdict == "healthy competition"
 
 
