@@ -22,6 +22,7 @@ from shelfscope.plans import ingest as I
 from shelfscope.plans import load as L
 from shelfscope.plans import replay as R
 from shelfscope.plans import report as RP
+from shelfscope.plans import trends as T
 from shelfscope.plans import validation as V
 from shelfscope.session import scratch_dir
 from shelfscope.streaming import listings as SL
@@ -124,6 +125,18 @@ def company_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.company_performance(_catalog(spark, data_dir))
 
 
+def metric_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return T.metric_changes(_catalog(spark, data_dir))
+
+
+def company_share_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    return T.company_share_by_category(_catalog(spark, data_dir))
+
+
+def category_price_rating_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return T.category_price_rating_by_day(_catalog(spark, data_dir))
+
+
 def price_rating_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.price_rating_points(_catalog(spark, data_dir))
 

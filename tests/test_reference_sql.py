@@ -7,6 +7,7 @@ import pytest
 from shelfscope import jobs
 from shelfscope.plans import analytics as A
 from shelfscope.plans import report as RP
+from shelfscope.plans import trends as T
 from shelfscope.plans import validation as V
 from tests.compare import duck, same_rows
 
@@ -52,6 +53,9 @@ CASES = {
     "catalog_report_figures": RP.CATALOG_REPORT_FIGURES_SQL,
     "price_rating_fit": A.PRICE_RATING_FIT_SQL,
     "validation_report": V.VALIDATION_REPORT_SQL,
+    "metric_changes": T.METRIC_CHANGES_SQL,
+    "company_share_by_category": T.COMPANY_SHARE_BY_CATEGORY_SQL,
+    "category_price_rating_by_day": T.CATEGORY_PRICE_RATING_BY_DAY_SQL,
 }
 
 # Statistics that go through floating point on both sides.
