@@ -31,8 +31,10 @@ def _folding() -> tuple[str, str, dict[str, str]]:
         folded = _bare(_bare(c).casefold())
         if not folded:
             marks.append(c)
-        elif len(folded) > 1:
+        elif len(folded) > len(_bare(c)):
             several[c] = folded
+        elif len(folded) > 1:
+            continue  # a composed vowel sign: neither case nor accent
         elif folded != c:
             single[c] = folded
     return "".join([*single, *marks]), "".join(single.values()), several
