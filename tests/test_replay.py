@@ -3,10 +3,15 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
 
 from pyspark.sql import functions as F
 
-from shelfscope.plans.replay import RUNS, committed_runs, pending_runs, replay_runs
+from shelfscope.functions.keys import fold
+from shelfscope.operators.clean import clean_listings
+from shelfscope.operators.quarantine import product_ok
+from shelfscope.plans.load import load_batch
+from shelfscope.plans.replay import RUNS, catalog_after, committed_runs, pending_runs, replay_runs
 from shelfscope.sources.catalog import read_catalog, read_raw_listings
 
 
@@ -29,3 +34,41 @@ def test_resume_after_partial_run_equals_replay(spark, scratch):
     for name in ("products", "product_metrics", "companies", "categories"):
         a = sorted(getattr(straight, name).collect())
         assert a == sorted(getattr(resumed, name).collect()) == sorted(getattr(again, name).collect()), name
+
+
+def test_all_runs_equal_one_whole_load(spark, scratch):
+    """Only snapshots dated before their product's first valid run may be missing."""
+    path = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    stored, raw = read_catalog(spark, path), read_raw_listings(spark, path)
+    replayed = replay_runs(spark, stored, raw, f"{scratch}/runs")
+    whole = load_batch(spark, stored, raw, f"{scratch}/whole").catalog
+    assert len(committed_runs(spark, f"{scratch}/runs")) == len(pending_runs(raw))
+
+    def snapshots(catalog):
+        rows = catalog.product_metrics.select(
+            fold("product_id"), "snapshot_date", "reviews_count", "avg_rating", "is_featured"
+        ).collect()
+        return Counter(map(tuple, rows))
+
+    def products(catalog):
+        rows = catalog.products.select(fold("product_id"), "name", "description", "price", "url", "company_id").collect()
+        names = {r["company_id"]: r["company_name"] for r in catalog.companies.collect()}
+        return Counter((*r[:5], names.get(r["company_id"])) for r in rows)
+
+    assert products(replayed) == products(whole)
+    assert not snapshots(replayed) - snapshots(whole)
+    first_valid = {
+        r["_key"]: r["day"]
+        for r in clean_listings(raw).where(product_ok()).groupBy(fold("product_id").alias("_key")).agg(F.min("run_date").alias("day")).collect()
+    }
+    assert all(day < first_valid[key] for key, day, *_ in snapshots(whole) - snapshots(replayed))
+
+
+def test_tables_as_of_an_earlier_run(spark, scratch):
+    path = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    stored, raw = read_catalog(spark, path), read_raw_listings(spark, path)
+    first = replay_runs(spark, stored, raw, f"{scratch}/first", max_runs=1)
+    replay_runs(spark, stored, raw, f"{scratch}/three", max_runs=3)
+    earlier = catalog_after(spark, stored, f"{scratch}/three", last_seq=0)
+    for name, table in first.tables().items():
+        assert sorted(table.collect(), key=str) == sorted(earlier.tables()[name].collect(), key=str), name
