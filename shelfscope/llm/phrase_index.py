@@ -12,7 +12,8 @@ Everything runs as DataFrame operations.
 Defined results: words are compared with A-Z in lower case.  A null or empty text
 has no words and matches nothing.  An item shorter than the window is one window.
 Items that repeat a text all count.  Items without an id are left out.  With an
-empty benchmark no document is hit.
+empty benchmark no document is hit.  Rows that repeat an id, or have none, are
+documents of their own.
 """
 
 from __future__ import annotations
@@ -49,16 +50,18 @@ def _at_most(df: DataFrame, rows: int) -> DataFrame:
 def build_index(docs: DataFrame, terms: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Postings ``term``, ``doc``, ``at`` of all tokens in ``terms`` (``word``, ``term``).
 
-    One more row for each document, with ``LENGTH_TERM``, has its number of words.
+    ``doc`` numbers the rows of ``docs``.  One more posting for each, with
+    ``LENGTH_TERM``, has its number of words and its ``id``.
     """
     end = F.lit("\n")  # no word looks like this
-    words = docs.select(F.col(id_col).alias("doc"), words_of(F.col(text_col)).alias("words"))
+    words = docs.select(F.monotonically_increasing_id().alias("doc"), F.col(id_col).alias("id"), words_of(F.col(text_col)).alias("words"))
     blank = (F.get("words", F.lit(0)) == "").cast("int") + ((F.size("words") > 1) & (F.element_at("words", -1) == "")).cast("int")
-    tokens = words.select("doc", (F.size("words") - blank).alias("length"), F.posexplode(F.concat("words", F.array(end))).alias("at", "word"))
+    tokens = words.select("doc", "id", (F.size("words") - blank).alias("length"), F.posexplode(F.concat("words", F.array(end))).alias("at", "word"))
     known = terms.unionByName(terms.sparkSession.createDataFrame([("\n", LENGTH_TERM)], "word string, term bigint"))
     known = _at_most(written(known, "index-terms"), BROADCAST_TERMS)
-    at = F.when(F.col("term") == LENGTH_TERM, F.col("length")).otherwise(F.col("at"))
-    return written(tokens.join(known, "word").select("term", "doc", at.alias("at")), "postings")
+    whole = F.col("term") == LENGTH_TERM
+    at = F.when(whole, F.col("length")).otherwise(F.col("at"))
+    return written(tokens.join(known, "word").select("term", "doc", at.alias("at"), F.when(whole, F.col("id")).alias("id")), "postings")
 
 
 def benchmark_words(items: DataFrame, id_col: str = "item_id", text_col: str = "text") -> tuple[DataFrame, DataFrame]:
@@ -140,10 +143,10 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, l
     named = named.groupBy("doc").agg(
         F.array_sort(F.collect_list(F.when(F.col("exact") == 1, F.col("item_id")))).alias("item_ids"), F.sum(1 - F.col("exact")).alias("n_near_items")
     )
-    lengths = index.where(F.col("term") == LENGTH_TERM).select("doc", F.col("at").cast("long").alias("n_words"))
+    lengths = index.where(F.col("term") == LENGTH_TERM).select("doc", "id", F.col("at").cast("long").alias("n_words"))
     n_hit = F.coalesce("n_hit", F.lit(0))
     return lengths.join(hits, "doc", "left").join(named, "doc", "left").select(
-        F.col("doc").alias("doc_id"),
+        F.col("id").alias("doc_id"),
         "n_words",
         n_hit.alias("n_hit"),
         F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"),
