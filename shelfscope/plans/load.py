@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import json
 import logging
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,12 +35,15 @@ from shelfscope.operators.quarantine import (
 from shelfscope.operators.upsert import metric_winners, product_winners, upsert_metric_snapshots, upsert_products
 from shelfscope.functions.keys import fold
 from shelfscope.sources.catalog import Catalog, read_catalog, table_path, write_table
+from shelfscope.sources.commits import read_commits
 
 log = logging.getLogger(__name__)
 
 LISTING_ORDER = ["run_date", "category_ord", "page_no", "card_idx", "batch_id"]
 METRIC_ORDER = ["category_ord", "page_no", "card_idx", "batch_id"]
 COMMIT_MARKER = "_load_commit"
+PUBLISHED = "published"
+PUBLISHED_SCHEMA = "seq bigint, folder string"
 
 
 @dataclass(frozen=True)
@@ -62,11 +66,12 @@ def stage_clean(spark: SparkSession, raw: DataFrame, folder: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def is_committed(spark: SparkSession, folder: str) -> bool:
-    try:
-        return spark.read.json(f"{folder}/{COMMIT_MARKER}").count() == 1
-    except Exception:  # no marker yet: the folder is incomplete
-        return False
+def incomplete_rows(raw: DataFrame) -> DataFrame:
+    """Rejects for the listings that cleaning drops, with the missing field."""
+    return filter_required_fields(raw).select(
+        "batch_id", "run_date", "category_ord", "page_no", "card_idx", "product_id",
+        F.lit("listings").alias("target"), "reason",
+    )
 
 
 def _mark_committed(spark: SparkSession, folder: str, info: dict) -> None:
@@ -132,12 +137,7 @@ def load_batch(
     )
 
     checked = with_unknown_flag(clean, known_product_keys(stored.products, clean))
-    rejects = rejects_of(checked).unionByName(
-        filter_required_fields(raw).select(
-            "batch_id", "run_date", "category_ord", "page_no", "card_idx", "product_id",
-            F.lit("listings").alias("target"), "reason",
-        )
-    )
+    rejects = rejects_of(checked).unionByName(incomplete_rows(raw))
     rejects.write.mode("errorifexists").parquet(f"{folder}/rejects.parquet")
 
     written = read_catalog(spark, folder)
@@ -155,6 +155,30 @@ def load_batch(
     )
 
 
+def live_catalog(spark: SparkSession, store: str, initial: Catalog) -> Catalog:
+    """The tables of the last load published in ``store``, or ``initial``."""
+    published = read_commits(spark, f"{store}/{PUBLISHED}", PUBLISHED_SCHEMA, "seq")
+    return read_catalog(spark, published[-1]["folder"]) if published else initial
+
+
+def load_and_publish(
+    spark: SparkSession, store: str, initial: Catalog, raw: DataFrame, load_ts: Column | None = None
+) -> LoadResult:
+    """Load on top of the live tables of ``store``, then make the result live.
+
+    The record that makes a load live is written last, so a load that stops on
+    the way leaves the tables before it live.  Of two loads that started from the
+    same tables only the first can be published; the other one fails.
+    """
+    published = read_commits(spark, f"{store}/{PUBLISHED}", PUBLISHED_SCHEMA, "seq")
+    stored = read_catalog(spark, published[-1]["folder"]) if published else initial
+    result = load_batch(spark, stored, raw, f"{store}/loads/load-{uuid.uuid4().hex[:12]}", load_ts)
+    seq = published[-1]["seq"] + 1 if published else 0
+    record = spark.createDataFrame([(seq, result.folder)], PUBLISHED_SCHEMA)
+    record.coalesce(1).write.mode("errorifexists").json(f"{store}/{PUBLISHED}/load-{seq:08d}")
+    return result
+
+
 def _stage(spark: SparkSession, df: DataFrame, folder: str, name: str) -> DataFrame:
     """Write an intermediate of the load under ``staging`` and read it back."""
     path = f"{folder}/staging/{name}.parquet"

@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 
 from shelfscope import schemas
 from shelfscope.functions.keys import fold
-from shelfscope.operators.clean import clean_listings, featured, filter_required_fields
+from shelfscope.operators.clean import clean_listings, featured
 from shelfscope.operators.dimensions import resolve_keys
 from shelfscope.operators.ids import assign_ids, max_id
 from shelfscope.operators.quarantine import (
@@ -39,6 +39,7 @@ from shelfscope.operators.quarantine import (
     rejects_of,
 )
 from shelfscope.operators.upsert import METRIC_FIELDS, PRODUCT_FIELDS
+from shelfscope.plans.load import incomplete_rows
 from shelfscope.sources.catalog import Catalog
 from shelfscope.sources.commits import read_commits
 
@@ -228,8 +229,7 @@ def _rejects(raw: DataFrame, clean: DataFrame, runs: DataFrame, known: DataFrame
     seen = clean.select("_key", SEQ).distinct().join(known, "_key", "left")
     unknown = seen.where(F.col("_since").isNull() | (F.col(SEQ) < F.col("_since"))).select("_key", SEQ, F.lit(True).alias("_unknown"))
     flagged = clean.join(unknown, ["_key", SEQ], "left").withColumn("unknown_product", F.col("_unknown").isNotNull())
-    dropped = filter_required_fields(raw).withColumn("target", F.lit("listings"))
-    return rejects_of(flagged).unionByName(dropped).join(runs, ["batch_id", "run_date"])
+    return rejects_of(flagged).unionByName(incomplete_rows(raw)).join(runs, ["batch_id", "run_date"])
 
 
 def _write_runs(spark: SparkSession, stored: Catalog, raw: DataFrame, runs: DataFrame, folder: str) -> None:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shelfscope import schemas
 from shelfscope.operators.clean import clean_listings, filter_required_fields
 from shelfscope.plans.changes import apply_changes, key_mapping
-from shelfscope.plans.load import load_batch
+from shelfscope.plans.load import live_catalog, load_and_publish, load_batch
 from shelfscope.sources.catalog import Catalog
 
 DAY1 = dt.date(2026, 5, 1)
@@ -237,3 +237,24 @@ def test_resolved_names_are_the_stored_spellings(spark, sf001):
     if upper_brand:
         hits = {r.company_name for r in rows if r.company_id == stored.get("Brightlane Home Basics")}
         assert hits == {"Brightlane Home Basics"}
+
+
+def test_a_published_load_is_where_the_next_one_starts(spark, scratch, monkeypatch):
+    stored, store = empty_catalog(spark), f"{scratch}/store"
+    first = raw(spark, [("A1", "Lamp", "Home", "Lumo", "9.99", "10", "4.0 out of 5 stars")])
+    second = raw(spark, [("B2", "Desk", "Home", "Holz", "80", "3", "4.5 out of 5 stars")], DAY2, 1)
+    before = load_and_publish(spark, store, stored, first)
+    after = load_and_publish(spark, store, stored, second)
+    sizes = {r["table"]: r["rows_after"] for r in before.counts.collect()}
+    assert {r["table"]: r["rows_before"] for r in after.counts.collect()} == sizes
+
+    # A load that fails on its way leaves the last published one live.
+    def fail(*args):
+        raise OSError("storage is gone")
+
+    monkeypatch.setattr("shelfscope.plans.load._mark_committed", fail)
+    with pytest.raises(OSError, match="storage is gone"):
+        load_and_publish(spark, store, stored, first)
+    live = live_catalog(spark, store, stored)
+    assert live.products.count() == 2
+    assert sorted(live.products.collect()) == sorted(after.catalog.products.collect())
