@@ -220,8 +220,10 @@ def category_price_rating(catalog: Catalog, min_rows: int = 5, snapshots: DataFr
 def category_price_boxplot(catalog: Catalog, categories: int = 8) -> DataFrame:
     """Box-plot figures of positive prices for the largest categories of the
     price/rating analysis: quartiles, whiskers within 1.5 IQR, outliers."""
-    top = category_price_rating(catalog).select("category_id", "category_name").limit(categories)
-    priced = _positive_priced(catalog, "category_id", "price").join(F.broadcast(top.select("category_id")), "category_id", "left_semi")
+    # The chosen few are fetched first, so the prices are filtered in the scan.
+    chosen = category_price_rating(catalog).select("category_id", "category_name").limit(categories).collect()
+    top = catalog.products.sparkSession.createDataFrame(chosen, "category_id bigint, category_name string")
+    priced = _positive_priced(catalog, "category_id", "price").where(F.col("category_id").isin([r.category_id for r in chosen]))
     quart = exact_quantiles(priced, ["category_id"], "price", {"q1": 0.25, "median": 0.5, "q3": 0.75})
     fences = quart.select(
         "*",
