@@ -5,12 +5,15 @@ whose term occurs in the benchmark, and the length of each document.  A phrase
 is looked up from its rarest terms: their posting lists, shifted by the place of
 the term in the phrase, meet where the phrase may begin.  Only there are the
 lists of the other terms read.  A window that is matched word for word is an
-exact match; one that misses a few words is a proximity match.
+exact match; one that misses a few words is a proximity match.  A window that
+misses at most ``m`` words has two of its ``m + 2`` rarest in place, so looking
+where any two of them meet finds every match.
 
 Everything runs as DataFrame operations.
 
 Defined results: words are compared with A-Z in lower case.  A null or empty text
 has no words and matches nothing.  An item shorter than the window is one window.
+A proximity match has at least two words in place, however short the item is.
 Items that repeat a text all count.  Items without an id are left out.  With an
 empty benchmark no document is hit.  Rows that repeat an id, or have none, are
 documents of their own.
@@ -24,8 +27,9 @@ from pyspark.sql import functions as F
 from shelfscope.llm.common import written
 
 WINDOW = 13
-RAREST = 2
 MISSING_WORDS = 3
+# Words that must be in place for a match; an item of one word needs that one.
+LEAST_FOUND = 2
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 LENGTH_TERM = -1
 
@@ -81,8 +85,7 @@ def find_phrases(index: DataFrame, items: DataFrame, terms: DataFrame, window: i
     One row for each document, item and ``shift`` (document position minus item
     position): ``starts`` of exact windows in the item, their ``size``, and
     ``best``, the most words that any window there has in place.  Rows with
-    ``best >= size - missing`` are returned.  All of them have the two
-    rarest words of a window in place.
+    ``best >= size - missing`` are returned, if ``LEAST_FOUND`` words are in place.
     """
     seen = index.where(F.col("term") != LENGTH_TERM).groupBy("term").agg(F.count(F.lit(1)).alias("frequency"))
     placed = written(
@@ -95,7 +98,7 @@ def find_phrases(index: DataFrame, items: DataFrame, terms: DataFrame, window: i
     size = F.least(F.lit(window), F.col("length"))
     ordered = placed.groupBy("item", "length").agg(F.array_sort(F.collect_list(F.struct("in_item", "frequency", "term"))).alias("words"))
     begins = F.explode(F.sequence(F.lit(1), F.col("length") - size + 1)).alias("begin")
-    rarest = F.slice(F.array_sort(F.transform(F.slice("words", F.col("begin"), size), lambda w: F.struct(w["frequency"], w["in_item"], w["term"]))), 1, RAREST)
+    rarest = F.slice(F.array_sort(F.transform(F.slice("words", F.col("begin"), size), lambda w: F.struct(w["frequency"], w["in_item"], w["term"]))), 1, missing + LEAST_FOUND)
     found_terms = F.filter(rarest, lambda w: w["frequency"] > 0)
     anchors = (
         ordered.select("item", "length", "words", begins)
@@ -109,7 +112,7 @@ def find_phrases(index: DataFrame, items: DataFrame, terms: DataFrame, window: i
         index.join(anchors, "term")
         .groupBy("doc", "item", "length", shift)
         .agg(F.count(F.lit(1)).alias("found"))
-        .where(F.col("found") >= F.least(F.lit(RAREST), F.col("length")))
+        .where(F.col("found") >= F.least(F.lit(LEAST_FOUND), F.col("length")))
         .select("doc", "item", "shift")
     )
     meets = written(meets, "phrase-candidates")
@@ -123,7 +126,7 @@ def find_phrases(index: DataFrame, items: DataFrame, terms: DataFrame, window: i
     exact = F.filter("places", lambda p, i: F.get("places", i + last) == p + last)
     best = F.array_max(F.transform("places", lambda p: F.size(F.filter("places", lambda q: (q >= p) & (q <= p + last)))))
     matched = matched.select("doc", "item", "shift", size.alias("size"), exact.alias("starts"), best.alias("best"))
-    return matched.where(F.col("best") >= F.col("size") - missing)
+    return matched.where(F.col("best") >= F.greatest(F.col("size") - missing, F.least(F.lit(LEAST_FOUND), F.col("size"))))
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, least_share: float = 0.05) -> DataFrame:
