@@ -29,8 +29,13 @@ LEAST_VALUE = 12
 WINDOW = 20
 # Least entropy in bits of a 20-character window, by character class.
 HEX_LIMIT, MIXED_LIMIT = 2.9, 3.8
+# File paths: short first folders, and only names made of words, numbers and short
+# codes.  Keys in base64 have slashes too, but mix capitals, small letters and digits.
+WORDS = r"(?:[A-Z]*+[a-z]{3,}+|[A-Z]{2,}+|[0-9]++)++"
+NAME = rf"(?:(?:[a-z0-9]{{1,12}}|[A-Z0-9]{{1,12}}|[A-Za-z]{{1,12}}|{WORDS})(?![A-Za-z0-9])|[_=+-])++"
+FILE_PATH = rf"^(?=/?(?:[A-Za-z0-9_-]{{1,15}}/){{2}})/?(?:{NAME}(?:/|$))++$"
 # Random-looking strings that are no secrets: UUIDs, placeholders, separators, file paths.
-ALLOWED = [r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$", r"(?i)example|placeholder|changeme", r"[-_=]{4,}", r"^/?([A-Za-z0-9_-]{1,15}/){2,}"]
+ALLOWED = [r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$", r"(?i)example|placeholder|changeme", r"[-_=]{4,}", FILE_PATH]
 
 
 def _places(text: str, matches: str, pattern: str, kind: int) -> Column:
