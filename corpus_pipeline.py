@@ -4,6 +4,10 @@ Each stage is a function of (spark, docs, data folder).  Its result is written t
 the shared checkpoint folder and read again as the next stage's documents, so a
 lost executor never costs more than the stage at work.  All stages but the last
 keep the columns of the documents.
+
+Rows are judged one by one, also those that repeat an id or have none: each stage
+numbers them first.  Of a group of copies the smallest id stays, and a row without
+an id only where the group has no other.
 """
 
 from __future__ import annotations
@@ -14,36 +18,56 @@ from pyspark.sql import functions as F
 from shelfscope.llm.bpe import encode_texts
 from shelfscope.llm.common import documents, held_out, written
 from shelfscope.llm.jobs import tokenizer_file
-from shelfscope.llm.line_quality import quality_scores
+from shelfscope.llm.line_quality import THRESHOLD, learn_quality, score_texts
 from shelfscope.llm.phrase_index import contamination
 from shelfscope.llm.similar_texts import similar_groups
 from shelfscope.llm.stream_dedup import mark_copies
 
 
-def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose id is in ``ids``."""
-    return docs.join(ids.select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+ROW = "_row"
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a number for each row, written so that it stays the same."""
+    return written(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered-documents")
+
+
+def _only(rows: DataFrame, kept: DataFrame) -> DataFrame:
+    """The documents whose row number is in ``kept``."""
+    return rows.join(kept.select(ROW), ROW, "left_semi").drop(ROW)
+
+
+def _first_of_each(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """The row with the smallest id of each ``group``."""
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", ROW))[ROW]
+    return rows.select("doc_id", ROW).join(groups.select(ROW, "group"), ROW).groupBy("group").agg(first.alias(ROW))
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the line classifier does not reject."""
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
-    return _only(docs, quality_scores(docs, labels, held_out("doc_id", 5, 0)).where("predicted = 1"))
+    rows = _numbered(docs)
+    field = learn_quality(rows, labels, held_out("doc_id", 5, 0))
+    return _only(rows, score_texts(rows, field, ROW).where(F.col("score") >= THRESHOLD))
 
 
 def keep_first_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group that is equal but for white space."""
-    return _only(docs, mark_copies(docs).where("kept"))
+    rows = _numbered(docs)
+    return _only(rows, _first_of_each(rows, mark_copies(rows, ROW).withColumnRenamed("keep_id", "group")))
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group linked by 80 % common five-word shingles."""
-    return _only(docs, similar_groups(docs).where("component_id = doc_id"))
+    rows = _numbered(docs)
+    return _only(rows, _first_of_each(rows, similar_groups(rows, id_col=ROW).withColumnRenamed("component_id", "group")))
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without a notable share of benchmark phrases."""
-    return _only(docs, contamination(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet")).where("not contaminated"))
+    rows = _numbered(docs)
+    found = contamination(rows.select(F.col(ROW).alias("doc_id"), "text"), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+    return _only(rows, found.where("not contaminated").withColumnRenamed("doc_id", ROW))
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

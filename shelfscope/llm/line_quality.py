@@ -190,14 +190,18 @@ def score_texts(docs: DataFrame, field: tuple[np.ndarray, np.ndarray], id_col: s
     return map_arrow(docs.select(id_col, text_col), run, f"`{id_col}` {id_type}, score double, bad_lines bigint")
 
 
-def quality_scores(docs: DataFrame, labels: DataFrame, withheld: Column, threshold: float = THRESHOLD, max_training: int = MAX_TRAINING_DOCUMENTS) -> DataFrame:
-    """Score every document by a field fitted on those that are not ``withheld``.
+def learn_quality(docs: DataFrame, labels: DataFrame, withheld: Column, max_training: int = MAX_TRAINING_DOCUMENTS) -> tuple[np.ndarray, np.ndarray]:
+    """The field fitted on labelled documents that are not ``withheld``.
 
     ``withheld`` is a condition on ``doc_id``.  Labelled rows are chosen for
     training by a hash of their id, so the choice is the same in every run.
     """
     chosen = labels.where(F.col("quality").isNotNull() & ~withheld).select("doc_id", "quality").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_training)
-    field = train(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
-    return score_texts(docs, field).select(
+    return train(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
+
+
+def quality_scores(docs: DataFrame, labels: DataFrame, withheld: Column, threshold: float = THRESHOLD, max_training: int = MAX_TRAINING_DOCUMENTS) -> DataFrame:
+    """Score every document by what ``learn_quality`` learns from the others."""
+    return score_texts(docs, learn_quality(docs, labels, withheld, max_training)).select(
         "doc_id", F.coalesce(withheld, F.lit(False)).alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"), "bad_lines"
     )
