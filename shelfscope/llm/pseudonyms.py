@@ -9,6 +9,8 @@ IBANs their check sum, dates stay dates and addresses of hosts stay in range.
 Defined results: a null text stays null and an empty one empty.  Values that
 fail their validation (an octet over 255, a 31 February) are left alone, except
 long digit runs, which are replaced whether their check digit is right or not.
+Where a card number has short numbers beside it (an expiry date, a security
+code), its check digit tells which groups of the run belong to it.
 Everything around the values is kept byte for byte.
 """
 
@@ -29,6 +31,10 @@ ROUNDS = 8
 DIGITS, LOWER, UPPER = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 FIRST_DAY, LAST_DAY = datetime.date(1900, 1, 1).toordinal(), datetime.date(2099, 12, 31).toordinal()
 
+# Card numbers have 16 digits, but for those that begin like this.
+CARD_LENGTHS = {"34": 15, "37": 15, "30": 14, "36": 14, "38": 14}
+LEAST_DIGITS = 13
+
 # Texts without any of these hold nothing to replace.
 HINT = re.compile(r"[0-9@]")
 VALUES = re.compile(
@@ -78,6 +84,25 @@ def luhn_sum(digits: str) -> int:
     return sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(reversed(digits))) % 10
 
 
+def card_place(text: str) -> tuple[int, int]:
+    """Start and end of the card number in a run of digit groups.
+
+    Of the parts with a right check digit, one of the usual length for its first
+    digits comes first, then the longest.  Without any it is the whole run.
+    """
+    groups = [m.span() for m in re.finditer(r"[0-9]+", text)]
+    found = []
+    for i, (start, _) in enumerate(groups):
+        for _, end in groups[i:]:
+            digits = re.sub(r"[^0-9]", "", text[start:end])
+            if len(digits) >= LEAST_DIGITS and luhn_sum(digits) == 0:
+                found.append((len(digits) == CARD_LENGTHS.get(digits[:2], 16), len(digits), -start, end))
+    if not found:
+        return 0, len(text)
+    _, _, start, end = max(found)
+    return -start, end
+
+
 def _long_number(text: str, key: bytes) -> str:
     digits = re.sub(r"[^0-9]", "", text)
     head = permute_characters(digits[:-1], key, "number")
@@ -137,15 +162,17 @@ def replace_values(text: str, key: bytes) -> tuple[str, int]:
     """The text with pseudonyms, and how many values were replaced."""
     if not HINT.search(text):
         return text, 0
-    replaced = 0
-
-    def pseudonym(match: re.Match) -> str:
-        nonlocal replaced
-        new = REPLACE[match.lastgroup](match[0], key)
-        replaced += new != match[0]
-        return new
-
-    return VALUES.sub(pseudonym, text), replaced
+    parts, at, replaced = [], 0, 0
+    while match := VALUES.search(text, at):
+        start, end = match.span()
+        if match.lastgroup == "number":
+            first, last = card_place(match[0])
+            start, end = start + first, start + last
+        new = REPLACE[match.lastgroup](text[start:end], key)
+        replaced += new != text[start:end]
+        parts += [text[at:start], new]
+        at = end
+    return "".join([*parts, text[at:]]), replaced
 
 
 def pseudonymise(docs: DataFrame, key: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
