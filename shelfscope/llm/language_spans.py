@@ -6,7 +6,8 @@ text (Viterbi), which pays a fixed penalty for every change of language, labels
 spans.  The text takes the language with the most letters.
 
 Most texts stay in one language.  That is proven first, without walking the
-path: no run of words may gain more in another language than one change costs.
+path: no run of words may gain more in another language than half of what one
+change costs.  A path of n spans then gains at most n halves and pays n - 1 changes.
 
 Defined results: a text that is null or has no letter is ``und`` with score 0.
 If nothing can be learned every text is ``und``.  Ties go to the language that
@@ -110,7 +111,7 @@ def best_path(scores: np.ndarray, penalty: float) -> np.ndarray:
     """The language of each word on the path with the highest total."""
     whole = int(np.argmax(scores.sum(axis=0)))
     gain = np.vstack([np.zeros(scores.shape[1]), np.cumsum(scores - scores[:, whole : whole + 1], axis=0)])
-    if (gain - np.minimum.accumulate(gain, axis=0)).max() <= penalty:
+    if (gain - np.minimum.accumulate(gain, axis=0)).max() <= penalty / 2:
         return np.full(len(scores), whole)
     came_from, total = [], scores[0].tolist()
     languages = range(len(total))
