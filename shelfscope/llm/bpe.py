@@ -2,7 +2,7 @@
 
 Texts are cut into words by the byte-level split pattern and every distinct
 word is merged once per Python worker.  A short word keeps two small contiguous lists:
-the boundaries of its parts and the merge rank of each pair of neighbours.
+where its parts start and the merge rank of each pair of neighbours.
 The lowest rank is found by scanning, its boundary is deleted, and only the
 two neighbouring ranks are looked up again.  For the few very long words a heap
 finds the next merge instead, in the same order, so that a text without spaces
@@ -17,9 +17,12 @@ from __future__ import annotations
 
 import heapq
 import json
+import re
+import unicodedata
 from array import array
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark import Broadcast
@@ -29,8 +32,13 @@ from pyspark.sql import functions as F
 from shelfscope.llm.common import WORKER_ROWS, map_arrow
 
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# Up to this character the same pattern is also built for the faster ``re`` module.
+LAST_LATIN = 0x24F
 SHORT_WORD = 200
 CACHED_WORDS = 1_000_000
+# Token ids take this many bits where they are packed with others into one number.
+ID_BITS = 24
+ID_MASK = (1 << ID_BITS) - 1
 NO_MERGE = 1 << 60
 
 
@@ -54,6 +62,9 @@ class Vocabulary:
         self.ids: dict[str, int] = file["model"]["vocab"]
         pairs = (tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in file["model"]["merges"])
         self.ranks = {pair: rank for rank, pair in enumerate(pairs)}
+        # Both ids of a pair, and its rank with the id of the merged part.
+        self.merges = {self.ids[a] << ID_BITS | self.ids[b]: rank << ID_BITS | self.ids[a + b] for (a, b), rank in self.ranks.items()}
+        self.byte_ids = [self.ids[letter] for letter in self.letters]
         self.special = {t["content"]: t["id"] for t in file.get("added_tokens", [])}
         byte_of = {letter: b for b, letter in enumerate(self.letters)}
         size = max([*self.ids.values(), *self.special.values()]) + 1
@@ -64,24 +75,26 @@ class Vocabulary:
         for token, i in self.special.items():
             self.bytes[i] = token.encode()
 
-    def word_ids(self, word: str) -> array:
-        letters = "".join([self.letters[b] for b in word.encode("utf-8", "replace")])
-        parts = self._merge_short(letters) if len(letters) <= SHORT_WORD else self._merge_long(letters)
-        return array("i", [self.ids[p] for p in parts])
-
-    def _merge_short(self, word: str) -> list[str]:
-        rank_of = self.ranks.get
-        bounds = list(range(len(word) + 1))
-        ranks = [rank_of(pair, NO_MERGE) for pair in zip(word, word[1:])]
+    def word_ids(self, word: str) -> list[int]:
+        spelled = word.encode("utf-8", "replace")
+        if len(spelled) <= SHORT_WORD:
+            return self._merge_short(spelled)
+        return [self.ids[p] for p in self._merge_long("".join([self.letters[b] for b in spelled]))]
+
+    def _merge_short(self, word: bytes) -> list[int]:
+        merge_of = self.merges.get
+        starts = list(range(len(word)))
+        token = [self.byte_ids[b] for b in word]  # of the part that starts there
+        ranks = [merge_of(left << ID_BITS | right, NO_MERGE) for left, right in zip(token, token[1:])]
         while ranks and (lowest := min(ranks)) < NO_MERGE:
             at = ranks.index(lowest)
-            del bounds[at + 1], ranks[at]
-            merged = word[bounds[at] : bounds[at + 1]]
+            del starts[at + 1], ranks[at]
+            merged = token[starts[at]] = lowest & ID_MASK
             if at:
-                ranks[at - 1] = rank_of((word[bounds[at - 1] : bounds[at]], merged), NO_MERGE)
+                ranks[at - 1] = merge_of(token[starts[at - 1]] << ID_BITS | merged, NO_MERGE)
             if at < len(ranks):
-                ranks[at] = rank_of((merged, word[bounds[at + 1] : bounds[at + 2]]), NO_MERGE)
-        return [word[a:b] for a, b in zip(bounds, bounds[1:])]
+                ranks[at] = merge_of(merged << ID_BITS | token[starts[at + 1]], NO_MERGE)
+        return [token[s] for s in starts]
 
     def _merge_long(self, word: str) -> list[str]:
         size = len(word)
@@ -112,29 +125,45 @@ class Vocabulary:
         return parts
 
 
-def encoder(vocabulary: Vocabulary) -> Callable[[str], array]:
-    """A function from text to ids that remembers the words it has merged."""
-    words = regex.compile(SPLIT_PATTERN).findall
-    special = regex.compile("(" + "|".join(map(regex.escape, sorted(vocabulary.special, key=len, reverse=True))) + ")") if vocabulary.special else None
-    known: dict[str, array] = {}
-
-    def encode(text: str) -> array:
-        ids = array("i")
-        for piece in special.split(text) if special else [text]:
-            if piece in vocabulary.special:
-                ids.append(vocabulary.special[piece])
-                continue
-            for word in words(piece):
-                got = known.get(word)
-                if got is None:
-                    if len(known) >= CACHED_WORDS:
-                        known.clear()
-                    got = vocabulary.word_ids(word)
-                    if len(word) <= SHORT_WORD:
-                        known[word] = got
-                ids.extend(got)
+def splitter() -> Callable[[str], list[str]]:
+    """A function that cuts a text into the words that are merged on their own."""
+
+    def kind(letter: str) -> str:
+        return "".join(re.escape(c) for c in map(chr, range(LAST_LATIN + 1)) if unicodedata.category(c)[0] == letter)
+
+    latin = re.compile(SPLIT_PATTERN.replace(r"[^\s\p{L}\p{N}]", f"[^\\s{kind('L')}{kind('N')}]").replace(r"\p{L}", f"[{kind('L')}]").replace(r"\p{N}", f"[{kind('N')}]")).findall
+    beyond = re.compile(f"[^\x00-{chr(LAST_LATIN)}]").search
+    every = regex.compile(SPLIT_PATTERN).findall
+    return lambda text: every(text) if beyond(text) else latin(text)
+
+
+class MergedWords(dict):
+    """The ids of each word as bytes; a word is merged when it is first looked up."""
+
+    def __init__(self, vocabulary: Vocabulary) -> None:
+        self.vocabulary = vocabulary
+
+    def __missing__(self, word: str) -> bytes:
+        ids = array("i", self.vocabulary.word_ids(word)).tobytes()
+        if len(word) <= SHORT_WORD:
+            if len(self) >= CACHED_WORDS:
+                self.clear()
+            self[word] = ids
         return ids
 
+
+def encoder(vocabulary: Vocabulary) -> Callable[[str], bytes]:
+    """A function from text to its ids, as bytes of 32-bit numbers."""
+    words = splitter()
+    ids_of = MergedWords(vocabulary).__getitem__
+    special = {token: array("i", [i]).tobytes() for token, i in vocabulary.special.items()}
+    if not special:
+        return lambda text: b"".join(map(ids_of, words(text)))
+    cut = regex.compile("(" + "|".join(map(regex.escape, sorted(special, key=len, reverse=True))) + ")").split
+
+    def encode(text: str) -> bytes:
+        return b"".join([special[piece] if piece in special else b"".join(map(ids_of, words(piece))) for piece in cut(text)])
+
     return encode
 
 
@@ -148,29 +177,41 @@ def _shared(df: DataFrame, tokenizer_file: str) -> Broadcast:
         return df.sparkSession.sparkContext.broadcast({"file": file.read()})
 
 
-def encode_texts(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def _tools(shared: Broadcast) -> tuple[Callable[[str], bytes], Callable[[int], bytes]]:
+    """The worker's encoder and its function from id to bytes."""
+    if "tools" not in shared.value:
+        vocabulary = Vocabulary(shared.value["file"])
+        shared.value["tools"] = encoder(vocabulary), vocabulary.bytes.__getitem__
+    return shared.value["tools"]
+
+
+def _decoded(ids: list[int], spelled: Callable[[int], bytes]) -> str:
+    return b"".join(map(spelled, ids)).decode("utf-8", "replace")
+
+
+def encode_texts(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text", decode: bool = False) -> DataFrame:
     """``id_col`` and ``ids``, the token ids of the whole text.
 
+    With ``decode`` the ids are decoded again in the same pass, to ``decoded``.
     ``tokenizer_file`` is read once, where this is called, and sent to the tasks.
     """
     shared = _shared(docs, tokenizer_file)
     id_type = docs.schema[id_col].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if "encode" not in shared.value:
-            shared.value["encode"] = encoder(Vocabulary(shared.value["file"]))
-        encode = shared.value["encode"]
+        encode, spelled = _tools(shared)
         for whole in batches:
             for start in range(0, whole.num_rows, WORKER_ROWS):
                 batch = whole.slice(start, WORKER_ROWS)
-                ids, ends = array("i"), array("i", [0])
-                for text in batch.column(1):
-                    ids.extend(encode(text.as_py() or ""))
-                    ends.append(len(ids))
-                lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(memoryview(ids), pa.int32()))
-                yield pa.RecordBatch.from_arrays([batch.column(0), lists], names=[id_col, "ids"])
+                found = [encode(text or "") for text in batch.column(1).to_pylist()]
+                ends = np.cumsum([0, *map(len, found)]) // 4
+                ids = np.frombuffer(b"".join(found), dtype=np.int32)
+                columns = {id_col: batch.column(0), "ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids))}
+                if decode:
+                    columns["decoded"] = pa.array([_decoded(ids[a:b].tolist(), spelled) for a, b in zip(ends, ends[1:])], pa.string())
+                yield pa.RecordBatch.from_arrays(list(columns.values()), names=list(columns))
 
-    return map_arrow(docs.select(id_col, text_col), run, f"`{id_col}` {id_type}, ids array<int>")
+    return map_arrow(docs.select(id_col, text_col), run, f"`{id_col}` {id_type}, ids array<int>" + (", decoded string" if decode else ""))
 
 
 def decode_ids(encoded: DataFrame, tokenizer_file: str, id_col: str = "doc_id") -> DataFrame:
@@ -179,13 +220,11 @@ def decode_ids(encoded: DataFrame, tokenizer_file: str, id_col: str = "doc_id")
     id_type = encoded.schema[id_col].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if "bytes" not in shared.value:
-            shared.value["bytes"] = Vocabulary(shared.value["file"]).bytes
-        spelled = shared.value["bytes"].__getitem__
+        _, spelled = _tools(shared)
         for whole in batches:
             for start in range(0, whole.num_rows, WORKER_ROWS):
                 batch = whole.slice(start, WORKER_ROWS)
-                texts = [b"".join(map(spelled, ids.values.to_pylist() if ids.is_valid else ())).decode("utf-8", "replace") for ids in batch.column(1)]
+                texts = [_decoded(ids or (), spelled) for ids in batch.column(1).to_pylist()]
                 yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())], names=[id_col, "ids", "decoded"])
 
     return map_arrow(encoded.select(id_col, "ids"), run, f"`{id_col}` {id_type}, ids array<int>, decoded string")
@@ -193,8 +232,7 @@ def decode_ids(encoded: DataFrame, tokenizer_file: str, id_col: str = "doc_id")
 
 def token_digests(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Token count and digests of the ids and of the decoded text, per row."""
-    both = decode_ids(encode_texts(docs, tokenizer_file, id_col, text_col), tokenizer_file, id_col)
-    return both.select(
+    return encode_texts(docs, tokenizer_file, id_col, text_col, decode=True).select(
         id_col,
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")).cast("binary"), 256).alias("ids_sha256"),
