@@ -79,16 +79,19 @@ def mark_copies(
     text_col: str = "text",
     digest: Callable[[Column], Column] = sha256,
     files_per_batch: int = 10_000,
+    file: Column | None = None,
 ) -> DataFrame:
     """One row per input row: ``id_col``, ``keep_id``, ``group_size``, ``kept``, ``digest`` and ``keep_file``.
 
     ``keep_file`` is the file the retained copy was read from, for texts that
-    have copies; it is null where the input did not come from files.
+    have copies; it is null where the input did not come from files.  ``file`` names
+    each row's file where Spark cannot tell it, as after a join.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).alias("id"), normalised(F.col(text_col)).alias("body"))
     arrivals = scratch_dir(spark, "digests")
-    texts.select("id", digest(F.col("body")).alias("digest"), F.input_file_name().alias("file")).write.parquet(arrivals)
+    source = F.input_file_name() if file is None else file
+    docs.select(F.col(id_col).alias("id"), digest(normalised(F.col(text_col))).alias("digest"), source.alias("file")).write.parquet(arrivals)
     landed = spark.read.parquet(arrivals)
     if landed.isEmpty():
         return _marked(landed.select("id", "digest", F.col("id").alias("keep_id"), F.lit(1).cast("long").alias("copies"), F.lit("").alias("keep_file")), id_col)

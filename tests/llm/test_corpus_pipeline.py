@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import os
 import random
+import uuid
+
+import pytest
 
 import corpus_pipeline
 
@@ -13,9 +17,15 @@ def prose(seed: int, words: int = 60) -> str:
     return " ".join(random.Random(seed).choices([a + b for a in ("ka", "lo", "mi", "ne") for b in ("ta", "po", "dal", "vern")], k=words))
 
 
-def test_stages_judge_each_row(spark, scratch):
+@pytest.mark.parametrize("stored", [False, True])
+def test_stages_judge_each_row(spark, scratch, stored):
     def left(stage, rows):
-        found = stage(spark, spark.createDataFrame([(*r, "en") for r in rows], SCHEMA), scratch)
+        docs = spark.createDataFrame([(*r, "en") for r in rows], SCHEMA)
+        if stored:
+            folder = f"{scratch}/docs-{uuid.uuid4().hex}"
+            docs.repartition(3).write.parquet(folder)
+            docs = spark.read.parquet(folder)
+        found = stage(spark, docs, scratch)
         assert found.columns == ["doc_id", "text", "lang"]
         return sorted(((r.doc_id, r.text) for r in found.collect()), key=str)
 
@@ -37,3 +47,19 @@ def test_stages_judge_each_row(spark, scratch):
 
     mixed = [(1, phrase), (1, a), (None, phrase), (None, b)]
     assert left(corpus_pipeline.keep_uncontaminated, mixed) == sorted([(1, a), (None, b)], key=str)
+
+
+def test_whole_run(spark, scratch):
+    """Good texts become tokens once; bad, repeated, similar and contaminated ones go."""
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR is not set")
+    phrase = prose(200, 40)
+    good = [(i, f"{prose(i)}.") for i in range(40)]
+    bad = [(i, "|| ## 77 || ## 77\n" * 9) for i in range(40, 80)]
+    more = [(80, good[3][1]), (81, good[4][1] + " ka"), (82, phrase), (83, None), (84, "")]
+    spark.createDataFrame([*good, *bad, *more], "doc_id bigint, text string").repartition(2).write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([(i, int(i < 40)) for i in range(80)], "doc_id bigint, quality int").write.parquet(f"{scratch}/labels.parquet")
+    spark.createDataFrame([(1, phrase)], "item_id bigint, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    tokens = {r.doc_id: r for r in corpus_pipeline.run(spark, scratch).collect()}
+    assert set(range(40)) <= set(tokens) <= {*range(40), 83}
+    assert all(tokens[i].n_tokens == len(tokens[i].ids) > 0 for i in range(40))
