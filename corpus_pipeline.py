@@ -12,7 +12,8 @@ an id only where the group has no other.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfscope.llm.bpe import encode_texts
@@ -24,17 +25,30 @@ from shelfscope.llm.similar_texts import similar_groups
 from shelfscope.llm.stream_dedup import mark_copies
 
 
-ROW = "_row"
+ROW, FILE = "_row", "_file"
+# Rows of a file take this many numbers; more rows than any file holds.
+FILE_ROWS = 1 << 40
+BROADCAST_FILES = 100_000
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
-    """The documents with a number for each row, written so that it stays the same."""
-    return written(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered-documents")
+    """The documents with their file and a number for each row, the same whenever they are read.
+
+    A row of stored files is known by its file and its place there, so the texts
+    are not written again.  Only documents that do not come straight from files are.
+    """
+    try:
+        placed = docs.select("*", F.col("_metadata.file_path").alias(FILE), F.col("_metadata.row_index").alias(ROW))
+    except AnalysisException:
+        return written(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered-documents").withColumn(FILE, F.input_file_name())
+    files = written(placed.select(FILE).distinct().select(FILE, F.row_number().over(Window.orderBy(FILE)).alias("_place")), "document-files")
+    files = F.broadcast(files) if files.count() <= BROADCAST_FILES else files
+    return placed.join(files, FILE).select(*docs.columns, FILE, (F.col("_place") * FILE_ROWS + F.col(ROW)).alias(ROW))
 
 
 def _only(rows: DataFrame, kept: DataFrame) -> DataFrame:
     """The documents whose row number is in ``kept``."""
-    return rows.join(kept.select(ROW), ROW, "left_semi").drop(ROW)
+    return rows.join(kept.select(ROW), ROW, "left_semi").drop(ROW, FILE)
 
 
 def _first_of_each(rows: DataFrame, groups: DataFrame) -> DataFrame:
@@ -54,7 +68,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 def keep_first_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group that is equal but for white space."""
     rows = _numbered(docs)
-    return _only(rows, _first_of_each(rows, mark_copies(rows, ROW).withColumnRenamed("keep_id", "group")))
+    return _only(rows, _first_of_each(rows, mark_copies(rows, ROW, file=F.col(FILE)).withColumnRenamed("keep_id", "group")))
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
