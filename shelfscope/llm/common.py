@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,3 +43,18 @@ def held_out(doc_id: str, folds: int, fold: int) -> Column:
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
+
+
+def text_batches(batches: Iterator[pa.RecordBatch], most_bytes: int = 8 << 20) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
+    """Rows with the bytes of their text, the second column, in small portions.
+
+    A portion ends once it holds ``most_bytes``; a longer text is one of its own.
+    Null is no text.
+    """
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch.column(1).cast(pa.binary())), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+        portion = np.cumsum(sizes) // most_bytes
+        cuts = np.unique([0, *np.flatnonzero(np.diff(portion)) + 1, *range(0, batch.num_rows, WORKER_ROWS), batch.num_rows])
+        for start, end in zip(cuts, cuts[1:]):
+            part = batch.slice(start, end - start)
+            yield part, [t or b"" for t in part.column(1).cast(pa.binary()).to_pylist()]

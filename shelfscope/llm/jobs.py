@@ -13,6 +13,7 @@ from shelfscope.llm.language_spans import document_languages
 from shelfscope.llm.line_quality import quality_scores
 from shelfscope.llm.phrase_index import contamination
 from shelfscope.llm.pseudonyms import pseudonymise
+from shelfscope.llm.quality_rules import judge_texts
 from shelfscope.llm.secret_spans import KINDS, find_secrets, span_list
 from shelfscope.llm.shards import assign_shards
 from shelfscope.llm.similar_texts import similar_groups
@@ -111,3 +112,8 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main language of every document; a quarter of the ids is never learned from."""
     return document_languages(documents(spark, data_dir), held_out("doc_id", 4, 2))
+
+
+def document_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Length, symbols and repetitions of every document, and whether quality rules keep it."""
+    return judge_texts(documents(spark, data_dir))
