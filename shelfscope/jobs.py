@@ -18,8 +18,11 @@ from shelfscope.operators import quarantine as Q
 from shelfscope.operators.dimensions import resolve_keys, upsert_dimension
 from shelfscope.plans import analytics as A
 from shelfscope.plans import changes as CH
+from shelfscope.plans import history as H
 from shelfscope.plans import ingest as I
 from shelfscope.plans import load as L
+from shelfscope.plans import refresh as RF
+from shelfscope.plans import repair as RE
 from shelfscope.plans import replay as R
 from shelfscope.plans import report as RP
 from shelfscope.plans import trends as T
@@ -330,6 +333,56 @@ def load_listing_batch(spark: SparkSession, data_dir: str, load_ts=None, out_dir
     return _load(spark, data_dir, load_ts, out_dir).counts
 
 
+def load_listing_batch_rejects(spark: SparkSession, data_dir: str, load_ts=None, out_dir: str | None = None) -> DataFrame:
+    """Every listing that a whole load drops (no target) or that a table refuses, with the reason."""
+    return _load(spark, data_dir, load_ts, out_dir).rejects
+
+
+def refresh_catalog(spark: SparkSession, data_dir: str, load_ts=None, out_dir: str | None = None) -> DataFrame:
+    """Load the landed listings, then the latest crawl's pages, and report on the result."""
+    ts = F.lit(load_ts).cast("timestamp") if load_ts is not None else None
+    pages, targets = _pages(spark, data_dir)
+    return RF.refresh_catalog(spark, out_dir or scratch_dir(spark, "refresh"), _catalog(spark, data_dir), _raw(spark, data_dir), pages, targets, ts)
+
+
+def repair_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Repair double keys and lost links of the catalog; one row per repair."""
+    store, stored = out_dir or scratch_dir(spark, "repair"), _catalog(spark, data_dir)
+    return L.publish(spark, store, stored, lambda live, folder: RE.repair_catalog(spark, live, folder)).repairs
+
+
+# ---------------------------------------------------------------- history of crawl runs
+
+
+def price_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The prices that successive crawl runs loaded for each product, written as a table."""
+    return _write_back(spark, H.price_history(_raw(spark, data_dir), _catalog(spark, data_dir).products), "price_history", out_dir)
+
+
+def suspect_prices(spark: SparkSession, data_dir: str, factor: float = H.SUSPECT_FACTOR) -> DataFrame:
+    return H.suspect_prices(_raw(spark, data_dir), _catalog(spark, data_dir).products, factor)
+
+
+def bestseller_rank_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return H.bestseller_rank_history(_raw(spark, data_dir), _catalog(spark, data_dir).products)
+
+
+def crawl_run_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    return H.crawl_run_quality(_raw(spark, data_dir), read_crawl_targets(spark, data_dir), _catalog(spark, data_dir).products)
+
+
+def recover_listing_ids(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The products behind listings without an id; the recovered listings are written for a load."""
+    folder, raw = _out(spark, out_dir, "recovered"), _raw(spark, data_dir)
+    recovered = _write_back(spark, H.recover_listing_ids(raw, _catalog(spark, data_dir).products), "recovered_ids", folder)
+    H.recovered_listings(raw, recovered).write.mode("errorifexists").parquet(f"{folder}/raw_listings.parquet")
+    return recovered
+
+
+def category_metric_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    return T.category_metric_trends(_catalog(spark, data_dir))
+
+
 # ---------------------------------------------------------------- pages
 
 
@@ -364,10 +417,9 @@ def ingest_listing_pages(
     pages, targets = _pages(spark, data_dir)
     day = F.lit(snapshot_date).cast("date") if snapshot_date is not None else None
     ts = F.lit(load_ts).cast("timestamp") if load_ts is not None else None
-    catalog, _ = I.ingest_listing_pages(
-        spark, _catalog(spark, data_dir), pages, targets, out_dir or scratch_dir(spark, "ingest"), day, ts, num_pages
-    )
-    return catalog.products
+    store, initial = out_dir or scratch_dir(spark, "ingest"), _catalog(spark, data_dir)
+    L.publish(spark, store, initial, lambda stored, folder: I.ingest_listing_pages(spark, stored, pages, targets, folder, day, ts, num_pages)[1])
+    return L.live_catalog(spark, store, initial).products
 
 
 # ---------------------------------------------------------------- run-by-run loads

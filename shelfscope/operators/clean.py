@@ -86,7 +86,7 @@ def _typed(raw: DataFrame) -> DataFrame:
     )
 
 
-def _missing_reason(raw: DataFrame) -> Column:
+def missing_reason(raw: DataFrame) -> Column:
     """The first required field that normalises to '', else NULL."""
     return (
         F.when(is_blank(_field(raw, "product_id")), "missing_product_id")
@@ -101,7 +101,7 @@ def clean_listings(raw: DataFrame) -> DataFrame:
     The required-field test is a cheap character-table check on the raw
     text, done before the rows are spread over the cluster for the parsing.
     """
-    kept = spread_for_cpu(raw.where(_missing_reason(raw).isNull()))
+    kept = spread_for_cpu(raw.where(missing_reason(raw).isNull()))
     typed = _typed(kept)
     order = _arrival(raw) + ["product_id", "name", "category", "company", "description", "price", "url"]
     return typed.select(*order, "reviews_count", "avg_rating")
@@ -110,7 +110,7 @@ def clean_listings(raw: DataFrame) -> DataFrame:
 def filter_required_fields(raw: DataFrame) -> DataFrame:
     """Raw listings that cleaning drops, with the first missing field."""
     return (
-        raw.select(*_arrival(raw), _field(raw, "product_id").alias("_pid"), _missing_reason(raw).alias("reason"))
+        raw.select(*_arrival(raw), _field(raw, "product_id").alias("_pid"), missing_reason(raw).alias("reason"))
         .where(F.col("reason").isNotNull())
         .select(*_arrival(raw), normalize_text("_pid").alias("product_id"), "reason")
     )

@@ -16,7 +16,9 @@ from __future__ import annotations
 import json
 import logging
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
+from typing import Protocol, TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,10 +69,13 @@ def stage_clean(spark: SparkSession, raw: DataFrame, folder: str) -> DataFrame:
 
 
 def incomplete_rows(raw: DataFrame) -> DataFrame:
-    """Rejects for the listings that cleaning drops, with the missing field."""
+    """Rejects for the listings that cleaning drops, with the missing field.
+
+    They reach no table, so their target is NULL.
+    """
     return filter_required_fields(raw).select(
         "batch_id", "run_date", "category_ord", "page_no", "card_idx", "product_id",
-        F.lit("listings").alias("target"), "reason",
+        F.lit(None).cast("string").alias("target"), "reason",
     )
 
 
@@ -161,24 +166,42 @@ def live_catalog(spark: SparkSession, store: str, initial: Catalog) -> Catalog:
     return read_catalog(spark, published[-1]["folder"]) if published else initial
 
 
-def load_and_publish(
-    spark: SparkSession, store: str, initial: Catalog, raw: DataFrame, load_ts: Column | None = None
-) -> LoadResult:
-    """Load on top of the live tables of ``store``, then make the result live.
+class Written(Protocol):
+    """A result that left the four tables in a folder of its own."""
+
+    folder: str
+
 
-    The record that makes a load live is written last, so a load that stops on
-    the way leaves the tables before it live.  Of two loads that started from the
-    same tables only the first can be published; the other one fails.
+Result = TypeVar("Result", bound=Written)
+
+
+def publish(spark: SparkSession, store: str, initial: Catalog, load: Callable[[Catalog, str], Result | None]) -> Result | None:
+    """Run ``load`` on the live tables of ``store``, then make its result live.
+
+    ``load`` takes those tables and a new folder to write to.  The record that makes a
+    folder live is written last, so a load that stops on the way leaves the tables
+    before it live, and so does one that returns None because it had nothing to load.
+    Of two loads that started from the same tables only the first can be published;
+    the other one fails.
     """
     published = read_commits(spark, f"{store}/{PUBLISHED}", PUBLISHED_SCHEMA, "seq")
     stored = read_catalog(spark, published[-1]["folder"]) if published else initial
-    result = load_batch(spark, stored, raw, f"{store}/loads/load-{uuid.uuid4().hex[:12]}", load_ts)
+    result = load(stored, f"{store}/loads/load-{uuid.uuid4().hex[:12]}")
+    if result is None:
+        return None
     seq = published[-1]["seq"] + 1 if published else 0
     record = spark.createDataFrame([(seq, result.folder)], PUBLISHED_SCHEMA)
     record.coalesce(1).write.mode("errorifexists").json(f"{store}/{PUBLISHED}/load-{seq:08d}")
     return result
 
 
+def load_and_publish(
+    spark: SparkSession, store: str, initial: Catalog, raw: DataFrame, load_ts: Column | None = None
+) -> LoadResult:
+    """Load raw listings on top of the live tables of ``store`` and publish the result."""
+    return publish(spark, store, initial, lambda stored, folder: load_batch(spark, stored, raw, folder, load_ts))
+
+
 def _stage(spark: SparkSession, df: DataFrame, folder: str, name: str) -> DataFrame:
     """Write an intermediate of the load under ``staging`` and read it back."""
     path = f"{folder}/staging/{name}.parquet"

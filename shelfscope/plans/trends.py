@@ -36,6 +36,38 @@ def metric_changes(catalog: Catalog) -> DataFrame:
     )
 
 
+def category_metric_trends(catalog: Catalog) -> DataFrame:
+    """Per snapshot date and category the reviews and ratings of all products measured so far.
+
+    Each product counts with its latest snapshot.  A snapshot is taken as the change
+    against the one before, so a date adds up what changed since the date before it and no
+    product is carried through the days on which nobody measured it.
+    """
+    before = Window.partitionBy("_key").orderBy("snapshot_date")
+    known = F.lag("snapshot_date").over(before).isNotNull()
+    figures = {
+        "measured_products": F.lit(1),
+        "total_reviews": F.coalesce(F.col("reviews_count").cast("long"), F.lit(0)),
+        "rated_products": F.col("avg_rating").isNotNull().cast("int"),
+        "ratings": F.coalesce(F.col("avg_rating"), F.lit(0).cast("decimal(3,2)")),
+    }
+    now = counted_snapshots(catalog.product_metrics).select("_key", "snapshot_date", *[value.alias(name) for name, value in figures.items()])
+    changes = now.select("_key", "snapshot_date", *[(F.col(c) - F.when(known, F.lag(c).over(before)).otherwise(0)).alias(c) for c in figures])
+
+    products = catalog.products.select(fold("product_id").alias("_key"), "category_id").where("category_id is not null")
+    by_day = changes.join(products, "_key").groupBy("snapshot_date", "category_id").agg(*[F.sum(c).alias(c) for c in figures])
+    # A row for each date from a category's first one on: few dates, few categories.
+    dates = catalog.product_metrics.agg(F.collect_set("snapshot_date")).scalar()
+    first = by_day.groupBy("category_id").agg(F.min("snapshot_date").alias("first"))
+    begun = first.select("category_id", "first", F.explode(dates).alias("snapshot_date")).where("snapshot_date >= first")
+    so_far = Window.partitionBy("category_id").orderBy("snapshot_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = begun.join(by_day, ["category_id", "snapshot_date"], "left").select("snapshot_date", "category_id", *[F.sum(c).over(so_far).alias(c) for c in figures])
+    mean = F.when(F.col("rated_products") > 0, F.col("ratings").cast("double") / F.col("rated_products")).alias("avg_rating")
+    return totals.join(catalog.categories.select("category_id", "category_name"), "category_id").select(
+        "snapshot_date", "category_id", "category_name", "measured_products", "total_reviews", "rated_products", mean
+    )
+
+
 def company_share_by_category(catalog: Catalog) -> DataFrame:
     """Each company's share of the products in each category."""
     pairs = catalog.products.where(F.col("category_id").isNotNull()).groupBy("category_id", "company_id").agg(F.count(F.lit(1)).alias("product_count"))
@@ -110,3 +142,18 @@ SELECT snapshot_date, category_id, category_name, count(*) AS product_count,
 FROM products p JOIN counted c ON c.k = lower(strip_accents(p.product_id)) JOIN categories USING (category_id)
 WHERE price > 0 GROUP BY ALL HAVING count(*) >= 5
 """
+
+
+# DuckDB statement over the catalog tables stating what category_metric_trends returns.
+CATEGORY_METRIC_TRENDS_SQL = """
+WITH counted AS (
+  SELECT lower(strip_accents(product_id)) AS key, snapshot_date, reviews_count, avg_rating FROM product_metrics
+  QUALIFY row_number() OVER (PARTITION BY lower(strip_accents(product_id)), snapshot_date ORDER BY created_at DESC, metric_id DESC) = 1),
+latest AS (
+  SELECT d.snapshot_date AS day, c.* FROM (SELECT DISTINCT snapshot_date FROM product_metrics) d JOIN counted c ON c.snapshot_date <= d.snapshot_date
+  QUALIFY row_number() OVER (PARTITION BY d.snapshot_date, c.key ORDER BY c.snapshot_date DESC) = 1)
+SELECT l.day AS snapshot_date, c.category_id, c.category_name, count(*) AS measured_products,
+       CAST(sum(coalesce(l.reviews_count, 0)) AS BIGINT) AS total_reviews, count(l.avg_rating) AS rated_products, avg(CAST(l.avg_rating AS DOUBLE)) AS avg_rating
+FROM latest l JOIN products p ON lower(strip_accents(p.product_id)) = l.key JOIN categories c ON c.category_id = p.category_id
+GROUP BY ALL
+"""

@@ -6,6 +6,8 @@ import pytest
 
 from shelfscope import jobs
 from shelfscope.plans import analytics as A
+from shelfscope.plans import history as H
+from shelfscope.plans import repair as RE
 from shelfscope.plans import report as RP
 from shelfscope.plans import trends as T
 from shelfscope.plans import validation as V
@@ -56,6 +58,13 @@ CASES = {
     "metric_changes": T.METRIC_CHANGES_SQL,
     "company_share_by_category": T.COMPANY_SHARE_BY_CATEGORY_SQL,
     "category_price_rating_by_day": T.CATEGORY_PRICE_RATING_BY_DAY_SQL,
+    "category_metric_trends": T.CATEGORY_METRIC_TRENDS_SQL,
+    "repair_catalog": RE.REPAIR_CATALOG_SQL,
+    "price_history": H.PRICE_HISTORY_SQL,
+    "suspect_prices": H.SUSPECT_PRICES_SQL,
+    "bestseller_rank_history": H.BESTSELLER_RANK_HISTORY_SQL,
+    "crawl_run_quality": H.CRAWL_RUN_QUALITY_SQL,
+    "recover_listing_ids": H.RECOVER_LISTING_IDS_SQL,
 }
 
 # Statistics that go through floating point on both sides.

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shelfscope import jobs
 from shelfscope.functions.keys import fold
 from shelfscope.plans.ingest import page_listings
+from shelfscope.plans.load import live_catalog
 from shelfscope.plans.load import load_batch
 from shelfscope.sources.catalog import read_catalog, read_listing_pages, read_raw_listings
 
@@ -40,7 +41,7 @@ def test_page_ingest_is_repeatable(spark, scratch):
     ]
     first, second = (sorted(r.collect()) for r in runs)
     assert first == second and len(first) > 0
-    metrics = [sorted(spark.read.parquet(f"{scratch}/ingest-{i}/product_metrics.parquet").collect()) for i in range(2)]
+    metrics = [sorted(live_catalog(spark, f"{scratch}/ingest-{i}", None).product_metrics.collect()) for i in range(2)]
     assert metrics[0] == metrics[1]
 
 
@@ -61,6 +62,6 @@ def test_listing_stream_equals_one_load(spark, scratch):
         return Counter(map(tuple, metrics.select(fold("product_id"), "snapshot_date", "reviews_count", "avg_rating", "is_featured").collect()))
 
     assert figures(streamed) == figures(whole.catalog.product_metrics)
-    rejected = spark.read.parquet(f"{state}/epochs/*/rejects.parquet").where("target = 'listings'").distinct()
-    expected = whole.rejects.where("target = 'listings'").distinct()
+    rejected = spark.read.parquet(f"{state}/epochs/*/rejects.parquet").where("target is null").distinct()
+    expected = whole.rejects.where("target is null").distinct()
     assert expected.count() > 0 and rejected.exceptAll(expected).count() == 0 and expected.exceptAll(rejected).count() == 0
