@@ -62,8 +62,11 @@ class Vocabulary:
         self.ids: dict[str, int] = file["model"]["vocab"]
         pairs = (tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in file["model"]["merges"])
         self.ranks = {pair: rank for rank, pair in enumerate(pairs)}
-        # Both ids of a pair, and its rank with the id of the merged part.
-        self.merges = {self.ids[a] << ID_BITS | self.ids[b]: rank << ID_BITS | self.ids[a + b] for (a, b), rank in self.ranks.items()}
+        # For each left part: by the id of the right one, the rank of the merge with the id of the result.
+        merges: list[dict[int, int]] = [{} for _ in range(max(self.ids.values()) + 1)]
+        for (left, right), rank in self.ranks.items():
+            merges[self.ids[left]][self.ids[right]] = rank << ID_BITS | self.ids[left + right]
+        self.merge_with = [found.get for found in merges]
         self.byte_ids = [self.ids[letter] for letter in self.letters]
         self.special = {t["content"]: t["id"] for t in file.get("added_tokens", [])}
         byte_of = {letter: b for b, letter in enumerate(self.letters)}
@@ -82,18 +85,18 @@ class Vocabulary:
         return [self.ids[p] for p in self._merge_long("".join([self.letters[b] for b in spelled]))]
 
     def _merge_short(self, word: bytes) -> list[int]:
-        merge_of = self.merges.get
+        merge_with = self.merge_with
         starts = list(range(len(word)))
         token = [self.byte_ids[b] for b in word]  # of the part that starts there
-        ranks = [merge_of(left << ID_BITS | right, NO_MERGE) for left, right in zip(token, token[1:])]
+        ranks = [merge_with[left](right, NO_MERGE) for left, right in zip(token, token[1:])]
         while ranks and (lowest := min(ranks)) < NO_MERGE:
             at = ranks.index(lowest)
             del starts[at + 1], ranks[at]
             merged = token[starts[at]] = lowest & ID_MASK
             if at:
-                ranks[at - 1] = merge_of(token[starts[at - 1]] << ID_BITS | merged, NO_MERGE)
+                ranks[at - 1] = merge_with[token[starts[at - 1]]](merged, NO_MERGE)
             if at < len(ranks):
-                ranks[at] = merge_of(merged << ID_BITS | token[starts[at + 1]], NO_MERGE)
+                ranks[at] = merge_with[merged](token[starts[at + 1]], NO_MERGE)
         return [token[s] for s in starts]
 
     def _merge_long(self, word: str) -> list[str]:
@@ -162,6 +165,8 @@ def encoder(vocabulary: Vocabulary) -> Callable[[str], bytes]:
     cut = regex.compile("(" + "|".join(map(regex.escape, sorted(special, key=len, reverse=True))) + ")").split
 
     def encode(text: str) -> bytes:
+        if not any(token in text for token in special):
+            return b"".join(map(ids_of, words(text)))
         return b"".join([special[piece] if piece in special else b"".join(map(ids_of, words(piece))) for piece in cut(text)])
 
     return encode

@@ -16,29 +16,51 @@ A-Z in lower case.  Rows that repeat count again.  An empty table gives no words
 from __future__ import annotations
 
 import itertools
-import string
+import re
+from collections import Counter
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfscope.llm.common import written
+from shelfscope.llm.common import map_arrow, text_batches, written
 
-LETTER_RUN = r"[A-Za-zÀ-ÿ]+"
+LETTER_RUNS = re.compile("[A-Za-z\xc0-\xff]+")
+# Different words that a task counts before it hands on their numbers.
+COUNTED_WORDS = 500_000
 PARTS = 4
 # A word takes the form of a near word that is at least this many times as common.
 COMMONER = 2
 
 
-def lower_latin(text: str | Column) -> Column:
-    """``text`` with A-Z, and no other letters, in lower case."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+def latin_words(text: bytes) -> list[str]:
+    """The runs of Latin letters in a text, with A-Z, and no other letters, in lower case."""
+    return LETTER_RUNS.findall(text.lower().decode())
 
 
 def count_words(docs: DataFrame, text_col: str = "text", least_letters: int = 5, least_count: int = 3) -> DataFrame:
-    """``word`` and ``n``, its number in all texts, for words long and frequent enough."""
-    runs = docs.select(F.explode(F.regexp_extract_all(text_col, F.lit(LETTER_RUN), F.lit(0))).alias("run"))
-    words = runs.groupBy("run").agg(F.count(F.lit(1)).alias("n")).groupBy(lower_latin("run").alias("word")).agg(F.sum("n").alias("n"))
-    return words.where((F.length("word") >= least_letters) & (F.col("n") >= least_count))
+    """``word`` and ``n``, its number in all texts, for words long and frequent enough.
+
+    Tasks add up their own words first, so frequent ones cost no shuffle.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: Counter[str] = Counter()
+
+        def counted() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())], names=["word", "n"])
+
+        for _, texts in text_batches(batches):
+            for text in texts:
+                counts.update(latin_words(text))
+            if len(counts) > COUNTED_WORDS:
+                yield counted()
+                counts.clear()
+        yield counted()
+
+    found = map_arrow(docs.select(F.lit(0).alias("none"), text_col), run, "word string, n bigint")
+    return found.where(F.length("word") >= least_letters).groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= least_count)
 
 
 def _signatures(kind: str, length: Column, halves: tuple[Column, Column], parts: list[Column], left_out: int) -> list[Column]:
