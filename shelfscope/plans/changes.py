@@ -4,9 +4,9 @@ Changes apply in ``changed_at`` order (ties by ``change_id``) and depend on
 each other only through the keys they touch: a rekey A -> B followed by a
 delete of B removes what was A; a rekey onto a key that is present at that
 moment does nothing.  So the log is split into connected components of keys
-(keys linked by rekeys), found over the rekey edges; each component's changes are replayed in order by a small
-pandas function in ``applyInPandas``, starting from which of its keys are
-present in the tables.  The outcome is a mapping from each original key to
+(keys linked by rekeys), found over the rekey edges.  Each component's changes
+are sorted by Spark and replayed row by row in ``mapInPandas``.  Only keys that a
+later change still names are held, so a component may be longer than memory.  The outcome is a mapping from each original key to
 its final key (or to deletion), applied to the tables with ordinary joins:
 
 * product delete/rekey: products rows whose ``product_id`` equals the key
@@ -19,10 +19,11 @@ from __future__ import annotations
 
 import logging
 import sys
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscope import schemas
@@ -36,7 +37,7 @@ ENTITIES = {"product": None, "company": "company_id", "category": "category_id"}
 MAPPING_SCHEMA = "entity string, original string, final string, deleted boolean"
 
 
-def _norm_key(entity: F.Column, key: F.Column) -> F.Column:
+def _norm_key(entity: Column, key: Column) -> Column:
     """Product keys compare ignoring case; dimension keys are integers."""
     as_id = key.try_cast("long").cast("string")
     return F.when(entity == "product", F.lower(key)).otherwise(as_id)
@@ -55,7 +56,7 @@ def _present_keys(catalog: Catalog) -> DataFrame:
 def components(changes: DataFrame) -> DataFrame:
     """(entity, node, component) for every key the log mentions."""
 
-    def node(key: str) -> F.Column:
+    def node(key: str) -> Column:
         return F.concat_ws(":", "entity", key)
 
     nodes = (
@@ -69,26 +70,54 @@ def components(changes: DataFrame) -> DataFrame:
     return nodes.join(linked, "_id", "left").select("entity", "node", F.coalesce("component", "_id").alias("component"))
 
 
-def _replay_component(rows: pd.DataFrame) -> pd.DataFrame:
-    """Replay one component's changes in order from its present keys."""
-    rows = rows.sort_values(["changed_at", "change_id"]).drop_duplicates("change_id")
-    present = {k for k, p in zip(rows["key"], rows["key_present"]) if p} | {k for k, p in zip(rows["new"], rows["new_present"]) if p}
-    origin = {k: k for k in present}  # current key -> the key it had at first
-    spelled: dict[str, str] = {}  # current key -> its spelling, once it was changed
-    entity = rows["entity"].iloc[0]
-    out = []
-    for op, key, new, text in zip(rows["op"], rows["key"], rows["new"], rows["new_text"]):
-        if key not in origin:
-            continue
-        if op == "delete":
-            out.append((entity, origin.pop(key), None, True))
-            spelled.pop(key, None)
-        elif op == "rekey" and not pd.isna(new) and new not in origin:
-            origin[new] = origin.pop(key)
-            spelled.pop(key, None)
-            spelled[new] = text
-    out += [(entity, origin[key], text, False) for key, text in spelled.items()]
-    return pd.DataFrame(out, columns=["entity", "original", "final", "deleted"])
+def _mentions(log_rows: DataFrame, present: DataFrame) -> DataFrame:
+    """Per key the first and the last change that names it, and whether the tables hold it."""
+    named = log_rows.select("entity", F.explode(F.array("key", "new")).alias("node"), F.struct("changed_at", "change_id").alias("at"))
+    ends = named.where(F.col("node").isNotNull()).groupBy("entity", "node").agg(F.min("at").alias("first"), F.max("at").alias("last"))
+    return ends.join(present, ["entity", "node"], "left").select("entity", "node", "first", "last", F.coalesce("present", F.lit(False)).alias("present"))
+
+
+class _Replay:
+    """Replays the changes of linked keys in order, holding only keys that matter later.
+
+    A stored key enters with the first change that names it and leaves with the last.
+    """
+
+    def __init__(self) -> None:
+        self.origin: dict[str, str] = {}  # current key -> the key it had at first
+        self.spelled: dict[str, str] = {}  # current key -> its spelling, once it was changed
+
+    def apply(self, row) -> list[tuple]:
+        key, new, out = row.key, None if pd.isna(row.new) else row.new, []
+        for node, enters in ((key, row.key_enters), (new, row.new_enters)):
+            if enters:
+                self.origin[node] = node
+        if key in self.origin:
+            if row.op == "delete":
+                out.append((row.entity, self.origin.pop(key), None, True))
+                self.spelled.pop(key, None)
+            elif new is not None and new not in self.origin:
+                self.origin[new] = self.origin.pop(key)
+                self.spelled.pop(key, None)
+                self.spelled[new] = row.new_text
+        for node, leaves in ((key, row.key_leaves), (new, row.new_leaves)):
+            if leaves and node in self.origin:
+                first = self.origin.pop(node)
+                if node in self.spelled:
+                    out.append((row.entity, first, self.spelled.pop(node), False))
+        return out
+
+
+def _replay(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Replay rows that arrive by component and in order, one at a time."""
+    component, replay = None, _Replay()
+    for rows in batches:
+        out = []
+        for row in rows.itertuples(index=False):
+            if (row.entity, row.component) != component:
+                component, replay = (row.entity, row.component), _Replay()
+            out += replay.apply(row)
+        yield pd.DataFrame(out, columns=["entity", "original", "final", "deleted"])
 
 
 def key_mapping(changes: DataFrame, catalog: Catalog) -> DataFrame:
@@ -108,27 +137,27 @@ def key_mapping(changes: DataFrame, catalog: Catalog) -> DataFrame:
         .where(F.col("key").isNotNull())
     )
     comp = components(log_rows)
-    present = _present_keys(catalog).select("entity", "node", F.lit(True).alias("present"))
-    flagged = (
+    mentions = _mentions(log_rows, _present_keys(catalog).withColumn("present", F.lit(True)))
+    at = F.struct("changed_at", "change_id")
+
+    def of(key: str) -> DataFrame:
+        return mentions.select("entity", F.col("node").alias(key), *[F.col(c).alias(f"{key}_{c}") for c in ("first", "last", "present")])
+
+    def flags(key: str) -> list[Column]:
+        enters = F.col(f"{key}_present") & (F.col(f"{key}_first") == at)
+        return [F.coalesce(enters, F.lit(False)).alias(f"{key}_enters"), F.coalesce(F.col(f"{key}_last") == at, F.lit(False)).alias(f"{key}_leaves")]
+
+    ordered = (
         log_rows.join(comp.withColumnRenamed("node", "key"), ["entity", "key"])
-        .join(present.withColumnRenamed("node", "key").withColumnRenamed("present", "key_present"), ["entity", "key"], "left")
-        .join(present.withColumnRenamed("node", "new").withColumnRenamed("present", "new_present"), ["entity", "new"], "left")
-        .select(
-            "entity",
-            "component",
-            "change_id",
-            "changed_at",
-            "op",
-            "key",
-            "new",
-            "new_text",
-            F.coalesce("key_present", F.lit(False)).alias("key_present"),
-            F.coalesce("new_present", F.lit(False)).alias("new_present"),
-        )
+        .join(of("key"), ["entity", "key"])
+        .join(of("new"), ["entity", "new"], "left")
+        .select("entity", "component", "changed_at", "change_id", "op", "key", "new", "new_text", *flags("key"), *flags("new"))
+        .repartition("entity", "component")
+        .sortWithinPartitions("entity", "component", "changed_at", "change_id")
     )
     # Ship the replay function by value so executors need only pandas.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    return flagged.groupBy("entity", "component").applyInPandas(_replay_component, MAPPING_SCHEMA)
+    return ordered.mapInPandas(_replay, MAPPING_SCHEMA)
 
 
 def apply_changes(catalog: Catalog, mapping: DataFrame) -> Catalog:

@@ -82,3 +82,24 @@ def test_odd_page_numbers_are_harmless(spark):
     targets = spark.createDataFrame([(0, "X", "http://a/x")], "category_ord int, category string, base_url string")
     assert sorted(r.page_no for r in scan_listing_pages(pages, targets).collect()) == [1, 2, 100_000_000]
     assert sorted(r.page_no for r in scan_listing_pages(pages, targets, 5).collect()) == [1, 2]
+
+
+def test_replay_holds_only_keys_that_are_named_again():
+    """A long chain of key changes keeps one key in memory, not one per change."""
+    import pandas as pd
+
+    from shelfscope.plans.changes import _Replay
+
+    replay, n = _Replay(), 5_000
+    rows = pd.DataFrame(
+        {
+            "entity": "product", "op": "rekey", "key": [f"k{i}" for i in range(n)], "new": [f"k{i + 1}" for i in range(n)],
+            "new_text": [f"K{i + 1}" for i in range(n)], "key_enters": [i == 0 for i in range(n)], "new_enters": False,
+            "key_leaves": True, "new_leaves": [i == n - 1 for i in range(n)],
+        }
+    )
+    out = []
+    for row in rows.itertuples(index=False):
+        out += replay.apply(row)
+        assert len(replay.origin) <= 1
+    assert out == [("product", "k0", f"K{n}", False)]
