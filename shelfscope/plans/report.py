@@ -21,11 +21,23 @@ from shelfscope.sources.catalog import Catalog
 
 log = logging.getLogger(__name__)
 
-def _figure(df: DataFrame, figure: str, value: Column | None = None, label: Column | None = None) -> DataFrame:
-    """One figure row from a source of at most one row (NULLs when empty)."""
-    v = F.first(value.cast("double"), ignorenulls=True) if value is not None else F.lit(None).cast("double")
-    lab = F.first(label.cast("string"), ignorenulls=True) if label is not None else F.lit(None).cast("string")
-    return df.agg(v.alias("value"), lab.alias("label")).select(F.lit(figure).alias("figure"), "value", "label")
+
+def _figures(source: DataFrame, values: dict[str, str] | None = None, labels: dict[str, str | Column] | None = None) -> DataFrame:
+    """A row per figure from a source of at most one row, which is computed once.
+
+    ``values`` and ``labels`` name the column of each figure; an empty source gives NULLs.
+    """
+    of_value = {name: (F.col(column).cast("double"), None) for name, column in (values or {}).items()}
+    of_label = {name: (None, F.col(column) if isinstance(column, str) else column) for name, column in (labels or {}).items()}
+    rows = [
+        F.struct(
+            F.lit(name).alias("figure"),
+            (F.lit(None).cast("double") if value is None else F.first(value, ignorenulls=True)).alias("value"),
+            (F.lit(None).cast("string") if label is None else F.first(label.cast("string"), ignorenulls=True)).alias("label"),
+        )
+        for name, (value, label) in (of_value | of_label).items()
+    ]
+    return source.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
 
 
 def catalog_report_figures(
@@ -46,21 +58,20 @@ def catalog_report_figures(
     market = A.market_concentration(catalog) if market is None else market
     label, _ = A.correlation_label_of(F.col("overall_correlation"))
     parts = [
-        _figure(coverage, "priced_pct", F.col("priced_pct")),
-        _figure(coverage, "rated_pct", F.col("rated_pct")),
-        _figure(overall, "overall_correlation", F.col("overall_correlation")),
-        _figure(overall, "correlation_label", label=label),
-        _figure(price_summary, "mean_category_avg_price", F.col("mean_avg_price")),
-        _figure(price_summary, "median_category_median_price", F.col("median_median_price")),
-        _figure(price_summary, "highest_avg_price_category", label=F.col("highest_category")),
-        _figure(price_summary, "lowest_avg_price_category", label=F.col("lowest_category")),
-        _figure(rating_summary, "mean_category_rating", F.col("mean_avg_rating")),
-        _figure(rating_summary, "highest_rating_category", label=F.col("highest_category")),
-        _figure(rating_summary, "lowest_rating_category", label=F.col("lowest_category")),
-        _figure(leaders, "most_products_company", label=F.col("most_products_company")),
-        _figure(leaders, "highest_rated_company", label=F.col("highest_rated_company")),
-        _figure(leaders, "most_reviewed_company", label=F.col("most_reviewed_company")),
-        _figure(market, "top10_company_share", F.col("concentration_pct")),
+        _figures(coverage, {"priced_pct": "priced_pct", "rated_pct": "rated_pct"}),
+        _figures(overall, {"overall_correlation": "overall_correlation"}, {"correlation_label": label}),
+        _figures(
+            price_summary,
+            {"mean_category_avg_price": "mean_avg_price", "median_category_median_price": "median_median_price"},
+            {"highest_avg_price_category": "highest_category", "lowest_avg_price_category": "lowest_category"},
+        ),
+        _figures(
+            rating_summary,
+            {"mean_category_rating": "mean_avg_rating"},
+            {"highest_rating_category": "highest_category", "lowest_rating_category": "lowest_category"},
+        ),
+        _figures(leaders, labels={c: c for c in ("most_products_company", "highest_rated_company", "most_reviewed_company")}),
+        _figures(market, {"top10_company_share": "concentration_pct"}),
     ]
     out = parts[0]
     for p in parts[1:]:
