@@ -128,7 +128,8 @@ def best_path(scores: np.ndarray, penalty: float) -> np.ndarray:
 def spans_of(text: str, known: WordScores, penalty: float) -> tuple[str, float, int]:
     """Main language, its share of the letters, and the number of spans."""
     words = words_of(text.lower())
-    if not words or not known.languages:
+    # Words may consist of fractions or Roman numeral signs alone.
+    if not known.languages or not any(c.isalpha() for w in words for c in w):
         return UNKNOWN, 0.0, 0
     rows = [known[w] for w in words]
     used, at = np.unique(rows, return_inverse=True)
