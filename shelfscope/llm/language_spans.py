@@ -17,6 +17,7 @@ sorts first.  Rows that repeat are labelled alike.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from itertools import accumulate
@@ -54,13 +55,13 @@ SCRIPTS = [
     (0xF900, "han"),
     (0xFB00, "other"),
 ]
-_SCRIPT_STARTS = np.array([start for start, _ in SCRIPTS])
+_SCRIPT_STARTS = [start for start, _ in SCRIPTS]
 
 words_of = re.compile(r"[^\W\d_]+").findall
 
 
 def script_of(word: str) -> str:
-    return SCRIPTS[int(np.searchsorted(_SCRIPT_STARTS, ord(word[0]), side="right")) - 1][1]
+    return SCRIPTS[bisect_right(_SCRIPT_STARTS, ord(word[0])) - 1][1]
 
 
 def trigrams(word: str) -> list[str]:
@@ -74,7 +75,7 @@ class WordScores:
     def __init__(self, counts: list[tuple[str, str, int]]) -> None:
         self.languages = sorted({lang for lang, _, _ in counts})
         self.index: dict[str, int] = {}
-        self.rows: list[np.ndarray] = []
+        self.scores = np.zeros((1024, len(self.languages)))
         self.scripts: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(len(self.languages)))
         seen: dict[str, Counter] = {lang: Counter() for lang in self.languages}
         for lang, word, n in counts:
@@ -84,27 +85,41 @@ class WordScores:
         grams = sorted(set().union(*seen.values()))
         table = np.array([[seen[lang][g] for lang in self.languages] for g in grams], dtype=np.float64).reshape(len(grams), len(self.languages)) + 0.5
         total = table.sum(axis=0)
-        self.grams = dict(zip(grams, np.log(table / total), strict=True))
-        self.unseen = np.log(0.5 / total) if len(grams) else np.zeros(len(self.languages))
+        self.grams = {gram: row for row, gram in enumerate(grams)}
+        # The last row is for trigrams that no language has.
+        unseen = np.log(0.5 / total) if len(grams) else np.zeros(len(self.languages))
+        self.table = np.vstack([np.log(table / total), unseen]) if len(grams) else unseen[None]
         usual = sum(self.scripts.values(), np.zeros(len(self.languages)))
         # A language writes a script if a hundredth of its words are in it.
         self.outside = {name: np.where(n >= 0.01 * np.maximum(usual, 1), 0.0, -50.0) for name, n in self.scripts.items()}
 
-    def __getitem__(self, word: str) -> int:
-        """The row of the word's scores; each word is scored once."""
-        at = self.index.get(word)
-        if at is None:
-            score = sum((self.grams.get(g, self.unseen) for g in trigrams(word)), np.zeros(len(self.languages)))
+    def of(self, words: list[str]) -> np.ndarray:
+        """A row of scores for each word; each word is scored once."""
+        new = [w for w in dict.fromkeys(words) if w not in self.index]
+        if new:
+            self._score(new)
+        return self.scores[[self.index[w] for w in words]]
+
+    def _score(self, words: list[str]) -> None:
+        row_of, unseen = self.grams.get, len(self.grams)
+        rows, starts = [], []
+        for word in words:
+            starts.append(len(rows))
+            rows += [row_of(gram, unseen) for gram in trigrams(word)]
+        score = np.add.reduceat(self.table[rows], starts, axis=0)
+        score -= score.max(axis=1, keepdims=True)
+        for at, word in enumerate(words):
             allowed = self.outside.get(script_of(word))
             # No language has this script: the word tells nothing.
-            score = np.zeros_like(score) if allowed is None else score - score.max() + allowed
-            at = self.index[word] = len(self.rows)
-            self.rows.append(np.maximum(score, -50))
-        return at
+            score[at] = 0 if allowed is None else score[at] + allowed
+        first, last = len(self.index), len(self.index) + len(words)
+        if last > len(self.scores):
+            self.scores = np.vstack([self.scores, np.zeros((last, len(self.languages)))])
+        self.scores[first:last] = np.maximum(score, -50)
+        self.index.update(zip(words, range(first, last)))
 
     def forget(self) -> None:
         self.index.clear()
-        self.rows.clear()
 
 
 def best_path(scores: np.ndarray, penalty: float) -> np.ndarray:
@@ -131,9 +146,7 @@ def spans_of(text: str, known: WordScores, penalty: float) -> tuple[str, float,
     # Words may consist of fractions or Roman numeral signs alone.
     if not known.languages or not any(c.isalpha() for w in words for c in w):
         return UNKNOWN, 0.0, 0
-    rows = [known[w] for w in words]
-    used, at = np.unique(rows, return_inverse=True)
-    path = best_path(np.array([known.rows[i] for i in used])[at], penalty)
+    path = best_path(known.of(words), penalty)
     letters = np.bincount(path, weights=[len(w) for w in words], minlength=len(known.languages))
     main = int(np.argmax(letters))
     return known.languages[main], float(letters[main] / letters.sum()), int(np.count_nonzero(np.diff(path))) + 1
@@ -161,7 +174,7 @@ def label_texts(docs: DataFrame, counts: list[tuple[str, str, int]], penalty: fl
                 batch = whole.slice(start, WORKER_ROWS)
                 found = []
                 for text in batch.column(1).to_pylist():
-                    if len(known.rows) > KNOWN_WORDS:
+                    if len(known.index) > KNOWN_WORDS:
                         known.forget()
                     found.append(spans_of(text or "", known, penalty))
                 lang, score, spans = zip(*found, strict=True)
