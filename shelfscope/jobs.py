@@ -17,6 +17,7 @@ from shelfscope.operators import clean as C
 from shelfscope.operators import quarantine as Q
 from shelfscope.operators.dimensions import resolve_keys, upsert_dimension
 from shelfscope.plans import analytics as A
+from shelfscope.plans import brands as B
 from shelfscope.plans import changes as CH
 from shelfscope.plans import history as H
 from shelfscope.plans import ingest as I
@@ -351,6 +352,13 @@ def repair_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return L.publish(spark, store, stored, lambda live, folder: RE.repair_catalog(spark, live, folder)).repairs
 
 
+def unify_companies(spark: SparkSession, data_dir: str, load_ts=None, out_dir: str | None = None) -> DataFrame:
+    """Load the raw listings, then merge companies whose name is a brand with words too many."""
+    store = out_dir or scratch_dir(spark, "brands")
+    L.load_and_publish(spark, store, _catalog(spark, data_dir), _raw(spark, data_dir), _load_ts(spark, data_dir, load_ts))
+    return L.publish(spark, store, _catalog(spark, data_dir), lambda live, folder: B.unify_companies(spark, live, folder)).merged
+
+
 # ---------------------------------------------------------------- history of crawl runs
 
 
