@@ -17,7 +17,7 @@ import json
 import logging
 import uuid
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Protocol, TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from shelfscope import schemas
 from shelfscope.operators.clean import clean_listings, filter_required_fields
 from shelfscope.operators.dimensions import upsert_dimension
+from shelfscope.operators.ids import max_id
 from shelfscope.operators.quarantine import (
     CATEGORY_NAME_MAX,
     COMPANY_NAME_MAX,
@@ -36,7 +37,7 @@ from shelfscope.operators.quarantine import (
 )
 from shelfscope.operators.upsert import metric_winners, product_winners, upsert_metric_snapshots, upsert_products
 from shelfscope.functions.keys import fold
-from shelfscope.sources.catalog import Catalog, read_catalog, table_path, write_table
+from shelfscope.sources.catalog import Catalog, read_catalog, snapshot_dates, table_path, write_changed_dates, write_table
 from shelfscope.sources.commits import read_commits
 
 log = logging.getLogger(__name__)
@@ -44,6 +45,8 @@ log = logging.getLogger(__name__)
 LISTING_ORDER = ["run_date", "category_ord", "page_no", "card_idx", "batch_id"]
 METRIC_ORDER = ["category_ord", "page_no", "card_idx", "batch_id"]
 COMMIT_MARKER = "_load_commit"
+# Snapshot dates are read from at most this many folders before they are put together again.
+MOST_FOLDERS = 16
 PUBLISHED = "published"
 PUBLISHED_SCHEMA = "seq bigint, folder string"
 
@@ -133,13 +136,7 @@ def load_batch(
     )
     order = metric_order or METRIC_ORDER
     m_winners = _stage(spark, metric_winners(clean, products, order), folder, "metric_winners")
-    write_table(
-        upsert_metric_snapshots(stored.product_metrics, clean, products, ts, order, winners=m_winners).select(
-            *schemas.PRODUCT_METRICS.fieldNames()
-        ),
-        folder,
-        "product_metrics",
-    )
+    _write_snapshots(spark, stored, clean, products, m_winners, ts, order, folder)
 
     checked = with_unknown_flag(clean, known_product_keys(stored.products, clean))
     rejects = rejects_of(checked).unionByName(incomplete_rows(raw))
@@ -160,10 +157,35 @@ def load_batch(
     )
 
 
+def _write_snapshots(
+    spark: SparkSession, stored: Catalog, clean: DataFrame, products: DataFrame, winners: DataFrame, ts: Column, order: list[str], folder: str
+) -> None:
+    """Write the snapshots after the load, only those of the dates in the batch if a load wrote the others.
+
+    Once the dates lie in many folders they are all written anew.
+    """
+    columns = schemas.PRODUCT_METRICS.fieldNames()
+    changed = [row["snapshot_date"] for row in winners.select("snapshot_date").distinct().collect()]
+    dates = snapshot_dates(spark, stored.folder) if stored.folder and None not in changed else {}
+    kept = {day: place for day, place in dates.items() if day not in changed}
+    if not kept or len(set(kept.values())) >= MOST_FOLDERS:
+        rows = upsert_metric_snapshots(stored.product_metrics, clean, products, ts, order, winners=winners)
+        write_table(rows.select(columns), folder, "product_metrics")
+        return
+    touched = stored.product_metrics.where(F.col("snapshot_date").isin(changed))
+    last_id = max_id(stored.product_metrics, "metric_id")
+    rows = upsert_metric_snapshots(touched, clean, products, ts, order, winners=winners, last_id=last_id)
+    write_changed_dates(rows.select(columns), folder, kept, changed)
+
+
 def live_catalog(spark: SparkSession, store: str, initial: Catalog) -> Catalog:
     """The tables of the last load published in ``store``, or ``initial``."""
     published = read_commits(spark, f"{store}/{PUBLISHED}", PUBLISHED_SCHEMA, "seq")
-    return read_catalog(spark, published[-1]["folder"]) if published else initial
+    return _published(spark, published[-1]["folder"]) if published else initial
+
+
+def _published(spark: SparkSession, folder: str) -> Catalog:
+    return replace(read_catalog(spark, folder), folder=folder)
 
 
 class Written(Protocol):
@@ -185,7 +207,7 @@ def publish(spark: SparkSession, store: str, initial: Catalog, load: Callable[[C
     the other one fails.
     """
     published = read_commits(spark, f"{store}/{PUBLISHED}", PUBLISHED_SCHEMA, "seq")
-    stored = read_catalog(spark, published[-1]["folder"]) if published else initial
+    stored = _published(spark, published[-1]["folder"]) if published else initial
     result = load(stored, f"{store}/loads/load-{uuid.uuid4().hex[:12]}")
     if result is None:
         return None

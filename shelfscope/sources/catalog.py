@@ -7,16 +7,26 @@ column pruning and filter pushdown start at the scan.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfscope import schemas
+from shelfscope.sources.commits import read_commits
 
 log = logging.getLogger(__name__)
 
+# A load that leaves most snapshot dates alone writes this list instead of the whole
+# table: each date with the folder that holds its snapshots.
+SNAPSHOT_DATES = "product_metrics_dates"
+SNAPSHOT_DATES_SCHEMA = "snapshot_date date, folder string"
+SnapshotDates = dict[dt.date, str]
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
@@ -27,7 +37,58 @@ def read_table(spark: SparkSession, folder: str, name: str, schema: T.StructType
 
     (A date-partitioned table would otherwise list its partition column last.)
     """
-    return spark.read.schema(schema).parquet(table_path(folder, name)).select(*schema.fieldNames())
+    try:
+        return spark.read.schema(schema).parquet(table_path(folder, name)).select(*schema.fieldNames())
+    except AnalysisException as error:
+        dates = _listed_dates(spark, folder) if name == "product_metrics" and error.getCondition() == "PATH_NOT_FOUND" else {}
+        if not dates:
+            raise
+    return _read_dates(spark, dates, schema)
+
+
+def _listed_dates(spark: SparkSession, folder: str) -> SnapshotDates:
+    listed = read_commits(spark, f"{folder.rstrip('/')}/{SNAPSHOT_DATES}", SNAPSHOT_DATES_SCHEMA, "snapshot_date")
+    return {row["snapshot_date"]: row["folder"] for row in listed}
+
+
+def _read_dates(spark: SparkSession, dates: SnapshotDates, schema: T.StructType) -> DataFrame:
+    """The snapshots of each date from its folder; other dates in a folder are outdated."""
+    parts = [
+        spark.read.schema(schema).parquet(folder).where(F.col("snapshot_date").isin([d for d, f in dates.items() if f == folder]))
+        for folder in dict.fromkeys(dates.values())
+    ]
+    rows = parts[0]
+    for part in parts[1:]:
+        rows = rows.unionByName(part)
+    return rows.select(*schema.fieldNames())
+
+
+def snapshot_dates(spark: SparkSession, folder: str) -> SnapshotDates:
+    """Each snapshot date of a written catalog with the folder that holds it.
+
+    Empty if some snapshots have no date, as no list of dates would name them.
+    """
+    listed = _listed_dates(spark, folder)
+    if listed:
+        return listed
+    path = table_path(folder, "product_metrics")
+    found = spark.read.schema(schemas.PRODUCT_METRICS).parquet(path).select("snapshot_date").distinct().collect()
+    dates = {row["snapshot_date"]: path for row in found}
+    return {} if None in dates else dates
+
+
+def write_changed_dates(df: DataFrame, folder: str, kept: SnapshotDates, changed: list[dt.date]) -> None:
+    """Write the snapshots of the ``changed`` dates; those ``kept`` stay in the files that hold them."""
+    path = f"{folder.rstrip('/')}/product_metrics_changed.parquet"
+    _write_by_date(df, path)
+    dates = kept | dict.fromkeys(changed, path)
+    listed = df.sparkSession.createDataFrame(sorted(dates.items()), SNAPSHOT_DATES_SCHEMA)
+    listed.coalesce(1).write.mode("errorifexists").json(f"{folder.rstrip('/')}/{SNAPSHOT_DATES}")
+
+
+def _write_by_date(df: DataFrame, path: str) -> None:
+    laid_out = df.hint("rebalance", "snapshot_date").sortWithinPartitions("snapshot_date", "product_id")
+    laid_out.write.mode("errorifexists").partitionBy("snapshot_date").parquet(path)
 
 
 def read_table_or_empty(
@@ -49,12 +110,17 @@ def read_table_or_empty(
 
 @dataclass(frozen=True)
 class Catalog:
-    """The four stored catalog tables."""
+    """The four stored catalog tables.
+
+    ``folder`` is set for tables that a published load wrote.  They are never changed
+    in place, so later loads may go on using their files.
+    """
 
     categories: DataFrame
     companies: DataFrame
     products: DataFrame
     product_metrics: DataFrame
+    folder: str | None = None
 
     def tables(self) -> dict[str, DataFrame]:
         return {
@@ -109,8 +175,7 @@ def write_table(df: DataFrame, folder: str, name: str) -> DataFrame:
     """
     path = table_path(folder, name)
     if name == "product_metrics":
-        laid_out = df.hint("rebalance", "snapshot_date").sortWithinPartitions("snapshot_date", "product_id")
-        laid_out.write.mode("errorifexists").partitionBy("snapshot_date").parquet(path)
+        _write_by_date(df, path)
     elif name == "products":
         # Files sorted by key keep tight min/max statistics, so key lookups skip files.
         df.sortWithinPartitions("product_id").write.mode("errorifexists").parquet(path)

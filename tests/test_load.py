@@ -12,7 +12,7 @@ from shelfscope import schemas
 from shelfscope.operators.clean import clean_listings, filter_required_fields
 from shelfscope.plans.changes import apply_changes, key_mapping
 from shelfscope.plans.load import live_catalog, load_and_publish, load_batch
-from shelfscope.sources.catalog import Catalog
+from shelfscope.sources.catalog import Catalog, read_catalog
 
 DAY1 = dt.date(2026, 5, 1)
 DAY2 = dt.date(2026, 5, 2)
@@ -258,3 +258,28 @@ def test_a_published_load_is_where_the_next_one_starts(spark, scratch, monkeypat
     live = live_catalog(spark, store, stored)
     assert live.products.count() == 2
     assert sorted(live.products.collect()) == sorted(after.catalog.products.collect())
+
+
+def test_a_load_writes_only_its_own_snapshot_dates(spark, scratch, monkeypatch):
+    stored, store = empty_catalog(spark), f"{scratch}/store"
+    lamp, desk = ("A1", "Lamp", "Home", "Lumo", "9.99", "10", "4.0 out of 5 stars"), ("B2", "Desk", "Home", "Holz", "80", "3", "4.5 out of 5 stars")
+    dearer = ("a1", "Lamp", "Home", "Lumo", "12", "25", "3.0 out of 5 stars")
+    loads = [
+        (raw(spark, [lamp]), DAY1),
+        (raw(spark, [lamp, desk], DAY2, 1), DAY2),
+        (raw(spark, [dearer, desk], DAY1, 2), DAY1),  # a day that an earlier load wrote
+    ]
+    whole = stored
+    for turn, (listings, day) in enumerate(loads):
+        after = load_and_publish(spark, store, stored, listings)
+        whole = load_batch(spark, whole, listings, f"{scratch}/whole-{turn}").catalog
+        if turn:
+            written = spark.read.parquet(f"{after.folder}/product_metrics_changed.parquet")
+            assert [str(r[0]) for r in written.select("snapshot_date").distinct().collect()] == [str(day)]
+        assert sorted(after.catalog.product_metrics.collect()) == sorted(whole.product_metrics.collect())
+    assert read_catalog(spark, after.folder).product_metrics.count() == 4
+
+    # Dates spread over too many folders are put together again.
+    monkeypatch.setattr("shelfscope.plans.load.MOST_FOLDERS", 1)
+    after = load_and_publish(spark, store, stored, raw(spark, [lamp], DAY1, 3))
+    assert spark.read.parquet(f"{after.folder}/product_metrics.parquet").count() == 4
