@@ -25,6 +25,7 @@ from shelfscope.plans import load as L
 from shelfscope.plans import refresh as RF
 from shelfscope.plans import repair as RE
 from shelfscope.plans import replay as R
+from shelfscope.plans import report_history as RH
 from shelfscope.plans import report as RP
 from shelfscope.plans import trends as T
 from shelfscope.plans import validation as V
@@ -445,6 +446,13 @@ def resume_listing_loads(spark: SparkSession, data_dir: str, state_dir: str) ->
     return final.product_metrics
 
 
+def catalog_report_history(spark: SparkSession, data_dir: str, state_dir: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """Load every crawl run alone, in run order; the report's figures after each of them."""
+    state, stored = state_dir or scratch_dir(spark, "replay"), _catalog(spark, data_dir)
+    R.replay_runs(spark, stored, _raw(spark, data_dir), state)
+    return RH.report_history(spark, stored, state, out_dir or scratch_dir(spark, "report-history"))
+
+
 # ---------------------------------------------------------------- whole runs
 
 

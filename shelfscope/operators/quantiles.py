@@ -26,6 +26,7 @@ def exact_quantiles(
     probs: Mapping[str, float],
     count_col: str = "n",
     as_double: bool = True,
+    weight_col: str | None = None,
 ) -> DataFrame:
     """Linearly interpolated quantiles per group, at position ``(n - 1) * p``.
 
@@ -33,10 +34,11 @@ def exact_quantiles(
     column per entry of ``probs``.  A decimal input keeps exact decimal
     arithmetic for the interpolation; the results are doubles unless
     ``as_double`` is false, which keeps the decimal for exact rounding.
+    ``weight_col`` says how often a row's value counts.
     """
     groups = list(group_cols)
     values = df.where(F.col(value_col).isNotNull())
-    counted = values.groupBy(*groups, value_col).agg(F.count(F.lit(1)).alias("_c"))
+    counted = values.groupBy(*groups, value_col).agg((F.sum(weight_col) if weight_col else F.count(F.lit(1))).alias("_c"))
     ordered = Window.partitionBy(*groups).orderBy(value_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = Window.partitionBy(*groups)
     ranked = (

@@ -13,6 +13,8 @@ snapshots on the product key compared ignoring case and accents.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -279,10 +281,13 @@ def approx_category_price_quartiles(catalog: Catalog, relative_error: float = 0.
     return approx_category_quantiles(catalog, {"q1": 0.25, "q2": 0.5, "q3": 0.75}, relative_error)
 
 
-def category_price_summary(catalog: Catalog, cpr: DataFrame | None = None) -> DataFrame:
-    """Unweighted summary over the categories of the price/rating analysis."""
+def category_price_summary(catalog: Catalog, cpr: DataFrame | None = None, by: Sequence[str] = ()) -> DataFrame:
+    """Unweighted summary over the categories of the price/rating analysis.
+
+    ``by`` names columns of ``cpr`` that tell several analyses apart, each with its own summary.
+    """
     cpr = category_price_rating(catalog) if cpr is None else cpr
-    return cpr.agg(
+    return cpr.groupBy(*by).agg(
         F.avg("avg_price").alias("mean_avg_price"),
         F.median("median_price").alias("median_median_price"),
         F.min_by("category_name", F.struct(-F.col("avg_price"), F.col("category_name"))).alias("highest_category"),
@@ -292,11 +297,11 @@ def category_price_summary(catalog: Catalog, cpr: DataFrame | None = None) -> Da
     )
 
 
-def category_rating_summary(catalog: Catalog, cpr: DataFrame | None = None) -> DataFrame:
+def category_rating_summary(catalog: Catalog, cpr: DataFrame | None = None, by: Sequence[str] = ()) -> DataFrame:
     """Unweighted mean of category average ratings with best and worst."""
     cpr = (category_price_rating(catalog) if cpr is None else cpr).where(F.col("avg_rating").isNotNull())
     return (
-        cpr.agg(
+        cpr.groupBy(*by).agg(
             F.count(F.lit(1)).alias("_n"),
             F.avg("avg_rating").alias("mean_avg_rating"),
             F.min_by("category_name", F.struct(-F.col("avg_rating"), F.col("category_name"))).alias("highest_category"),
@@ -547,7 +552,7 @@ def company_rating_bands(catalog: Catalog, limit: int = 10) -> DataFrame:
     )
 
 
-def company_leaders(catalog: Catalog, insights: DataFrame | None = None) -> DataFrame:
+def company_leaders(catalog: Catalog, insights: DataFrame | None = None, by: Sequence[str] = ()) -> DataFrame:
     """Most prolific, highest rated and most reviewed company of the top
     twenty; ties go to the company listed first."""
     top = company_insights(catalog) if insights is None else insights
@@ -557,7 +562,7 @@ def company_leaders(catalog: Catalog, insights: DataFrame | None = None) -> Data
         m = F.col(metric)
         return F.min_by(name, F.when(m.isNotNull(), F.struct(-m, -count, name)))
 
-    return top.agg(
+    return top.groupBy(*by).agg(
         leader("product_count").alias("most_products_company"),
         F.max("product_count").alias("product_count"),
         leader("avg_rating").alias("highest_rated_company"),

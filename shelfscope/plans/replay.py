@@ -89,25 +89,26 @@ def _record_commits(spark: SparkSession, state_dir: str, records: list[dict]) ->
 # ------------------------------------------------------------ reading the log
 
 
+def read_changes(spark: SparkSession, done: list[dict], table: str) -> DataFrame:
+    """The rows that the committed runs ``done`` added or overwrote in one table."""
+    parts = [spark.read.schema(CHANGE_SCHEMAS[table]).parquet(f"{folder}/{table}") for folder in dict.fromkeys(d["folder"] for d in done)]
+    rows = parts[0]
+    for part in parts[1:]:
+        rows = rows.unionByName(part)
+    return rows.where(F.col(SEQ) <= done[-1]["seq"])
+
+
 def catalog_after(spark: SparkSession, initial: Catalog, state_dir: str, last_seq: int | None = None) -> Catalog:
     """The four tables after the committed runs, or after those up to ``last_seq``."""
     done = [d for d in committed_runs(spark, state_dir) if last_seq is None or d["seq"] <= last_seq]
     if not done:
         return initial
-    folders = list(dict.fromkeys(d["folder"] for d in done))
-
-    def changes(table: str) -> DataFrame:
-        parts = [spark.read.schema(CHANGE_SCHEMAS[table]).parquet(f"{folder}/{table}") for folder in folders]
-        rows = parts[0]
-        for part in parts[1:]:
-            rows = rows.unionByName(part)
-        return rows.where(F.col(SEQ) <= done[-1]["seq"])
-
+    categories, companies, products, metrics = (read_changes(spark, done, table) for table in CHANGE_SCHEMAS)
     return Catalog(
-        categories=_with_names(initial.categories, changes("categories")),
-        companies=_with_names(initial.companies, changes("companies")),
-        products=_with_products(initial.products, changes("products")),
-        product_metrics=_with_metrics(initial.product_metrics, changes("product_metrics")),
+        categories=_with_names(initial.categories, categories),
+        companies=_with_names(initial.companies, companies),
+        products=_with_products(initial.products, products),
+        product_metrics=_with_metrics(initial.product_metrics, metrics),
     )
 
 

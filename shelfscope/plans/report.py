@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,8 +23,10 @@ from shelfscope.sources.catalog import Catalog
 log = logging.getLogger(__name__)
 
 
-def _figures(source: DataFrame, values: dict[str, str] | None = None, labels: dict[str, str | Column] | None = None) -> DataFrame:
-    """A row per figure from a source of at most one row, which is computed once.
+def _figures(
+    source: DataFrame, by: Sequence[str], values: dict[str, str] | None = None, labels: dict[str, str | Column] | None = None
+) -> DataFrame:
+    """A row per figure from a source of at most one row per ``by``, which is computed once.
 
     ``values`` and ``labels`` name the column of each figure; an empty source gives NULLs.
     """
@@ -37,7 +40,7 @@ def _figures(source: DataFrame, values: dict[str, str] | None = None, labels: di
         )
         for name, (value, label) in (of_value | of_label).items()
     ]
-    return source.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
+    return source.groupBy(*by).agg(F.array(*rows).alias("rows")).select(*by, F.inline("rows"))
 
 
 def catalog_report_figures(
@@ -56,22 +59,40 @@ def catalog_report_figures(
     rating_summary = A.category_rating_summary(catalog) if rating_summary is None else rating_summary
     leaders = A.company_leaders(catalog) if leaders is None else leaders
     market = A.market_concentration(catalog) if market is None else market
+    return figures_of(coverage, overall, price_summary, rating_summary, leaders, market)
+
+
+def figures_of(
+    coverage: DataFrame,
+    overall: DataFrame,
+    price_summary: DataFrame,
+    rating_summary: DataFrame,
+    leaders: DataFrame,
+    market: DataFrame,
+    by: Sequence[str] = (),
+) -> DataFrame:
+    """The report's (figure, value, label) rows from the analyses that hold them.
+
+    ``by`` names columns of all six that tell several reports apart.
+    """
     label, _ = A.correlation_label_of(F.col("overall_correlation"))
     parts = [
-        _figures(coverage, {"priced_pct": "priced_pct", "rated_pct": "rated_pct"}),
-        _figures(overall, {"overall_correlation": "overall_correlation"}, {"correlation_label": label}),
+        _figures(coverage, by, {"priced_pct": "priced_pct", "rated_pct": "rated_pct"}),
+        _figures(overall, by, {"overall_correlation": "overall_correlation"}, {"correlation_label": label}),
         _figures(
             price_summary,
+            by,
             {"mean_category_avg_price": "mean_avg_price", "median_category_median_price": "median_median_price"},
             {"highest_avg_price_category": "highest_category", "lowest_avg_price_category": "lowest_category"},
         ),
         _figures(
             rating_summary,
+            by,
             {"mean_category_rating": "mean_avg_rating"},
             {"highest_rating_category": "highest_category", "lowest_rating_category": "lowest_category"},
         ),
-        _figures(leaders, labels={c: c for c in ("most_products_company", "highest_rated_company", "most_reviewed_company")}),
-        _figures(market, {"top10_company_share": "concentration_pct"}),
+        _figures(leaders, by, labels={c: c for c in ("most_products_company", "highest_rated_company", "most_reviewed_company")}),
+        _figures(market, by, {"top10_company_share": "concentration_pct"}),
     ]
     out = parts[0]
     for p in parts[1:]:
