@@ -15,6 +15,8 @@ import shelfscope
 from shelfscope.session import scratch_dir
 
 WORKER_ROWS = 1024
+# Longer texts are not learned from, so that a number of documents bounds their size too.
+MAX_TRAINING_BYTES = 64 << 10
 
 
 def map_arrow(df: DataFrame, function: Callable, schema: str) -> DataFrame:
@@ -41,6 +43,11 @@ def held_out(doc_id: str, folds: int, fold: int) -> Column:
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds == fold
 
 
+def short_enough(text_col: str = "text") -> Column:
+    """Whether a text may be learned from; a missing one is as good as an empty one."""
+    return F.coalesce(F.octet_length(text_col), F.lit(0)) <= MAX_TRAINING_BYTES
+
+
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 

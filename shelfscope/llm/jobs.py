@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,10 +24,8 @@ from shelfscope.llm.url_rules import judge_urls
 SHARDS = 8
 TOKENIZER = "byte_bpe_50k.json"
 
-# Name of the setting that holds the secret key of pseudonyms.  The default only
-# serves runs whose output stays in-house.
+# Name of the setting that holds the secret key of pseudonyms.
 PSEUDONYM_KEY = "spark.shelfscope.pseudonymKey"
-DEFAULT_PSEUDONYM_KEY = "shelfscope"
 
 URL_RULES = [
     ("org/", "allow"),
@@ -68,9 +67,13 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_pseudonyms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's text with pseudonyms for personal values."""
-    key = spark.conf.get(PSEUDONYM_KEY, DEFAULT_PSEUDONYM_KEY)
-    return pseudonymise(documents(spark, data_dir), key.encode())
+    """Every document's text with pseudonyms for personal values.
+
+    Without a key in the session each call draws one that nobody knows: values are
+    then linked within its result alone, and cannot be restored.
+    """
+    key = spark.conf.get(PSEUDONYM_KEY, None)
+    return pseudonymise(documents(spark, data_dir), key.encode() if key else secrets.token_bytes(32))
 
 
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,12 +24,13 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfscope.llm.common import WORKER_ROWS, map_arrow
+from shelfscope.llm.common import WORKER_ROWS, map_arrow, short_enough
 
-MAX_TRAINING_DOCUMENTS = 6_000
+# For each language, so that rare ones are learned too.
+MAX_TRAINING_DOCUMENTS = 1_500
 SWITCH_PENALTY = 12.0
 UNKNOWN = "und"
 KNOWN_WORDS = 1_000_000
@@ -184,10 +185,12 @@ def label_texts(docs: DataFrame, counts: list[tuple[str, str, int]], penalty: fl
 
 
 def document_languages(docs: DataFrame, withheld: Column, max_training: int = MAX_TRAINING_DOCUMENTS) -> DataFrame:
-    """Label every document by what at most ``max_training`` others teach.
+    """Label every document by what at most ``max_training`` others of each language teach.
 
     ``withheld`` is a condition on ``doc_id`` for rows never to learn from.
     """
-    chosen = docs.where(F.col("lang").isNotNull() & ~withheld).select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_training)
-    counts = learn(docs.where(F.col("lang").isNotNull()).select("doc_id", "lang", "text").join(F.broadcast(chosen), "doc_id"))
+    learnable = docs.where(F.col("lang").isNotNull() & ~withheld).select("doc_id", "lang")
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
+    chosen = learnable.withColumn("place", place).where(F.col("place") <= max_training).select("doc_id", "lang").distinct()
+    counts = learn(docs.where(short_enough()).select("doc_id", "lang", "text").join(F.broadcast(chosen), ["doc_id", "lang"]))
     return label_texts(docs, counts).select("doc_id", F.coalesce(withheld, F.lit(False)).alias("held_out"), "lang_pred", "score", "n_spans")

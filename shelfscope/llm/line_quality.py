@@ -7,11 +7,11 @@ The forward-backward marginals of the lines, weighted by their length, make the
 score of the document.
 
 The field is fitted on labelled documents, at most ``MAX_TRAINING_DOCUMENTS`` of
-them, whose lines all take the document's label.
+them and none over 64 KB, whose lines all take the document's label.
 
 Defined results: a null or empty text is one empty line and gets that line's
 marginal.  Lines of a text keep their order; the score never depends on other
-documents.  Rows that repeat score alike.
+documents.  Rows that repeat score alike, and an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfscope.llm.common import WORKER_ROWS, map_arrow
+from shelfscope.llm.common import WORKER_ROWS, map_arrow, short_enough
 
 MAX_TRAINING_DOCUMENTS = 3_000
 THRESHOLD = 0.3
@@ -197,7 +197,7 @@ def learn_quality(docs: DataFrame, labels: DataFrame, withheld: Column, max_trai
     training by a hash of their id, so the choice is the same in every run.
     """
     chosen = labels.where(F.col("quality").isNotNull() & ~withheld).select("doc_id", "quality").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_training)
-    return train(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
+    return train(docs.where(short_enough()).select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
 
 
 def quality_scores(docs: DataFrame, labels: DataFrame, withheld: Column, threshold: float = THRESHOLD, max_training: int = MAX_TRAINING_DOCUMENTS) -> DataFrame:

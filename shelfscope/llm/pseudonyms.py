@@ -11,6 +11,10 @@ fail their validation (an octet over 255, a 31 February) are left alone, except
 long digit runs, which are replaced whether their check digit is right or not.
 Where a card number has short numbers beside it (an expiry date, a security
 code), its check digit tells which groups of the run belong to it.
+Likewise the check sum of an IBAN tells it from capitals that follow it.  A date
+such as 05/31/1984 can only begin with its month, and so does its pseudonym; it is
+linked with others written that way.  Rows that repeat an id are replaced each on its
+own, and an empty table gives an empty result.
 Everything around the values is kept byte for byte.
 """
 
@@ -34,6 +38,7 @@ FIRST_DAY, LAST_DAY = datetime.date(1900, 1, 1).toordinal(), datetime.date(2099,
 # Card numbers have 16 digits, but for those that begin like this.
 CARD_LENGTHS = {"34": 15, "37": 15, "30": 14, "36": 14, "38": 14}
 LEAST_DIGITS = 13
+LEAST_IBAN = 15
 
 # Texts without any of these hold nothing to replace.
 HINT = re.compile(r"[0-9@]")
@@ -45,6 +50,7 @@ VALUES = re.compile(
     |(?P<host>(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9]|\.[0-9]))
     |(?P<phone>\+[0-9]{1,3}[\x20-]?(?:\([0-9]{1,4}\)[\x20-]?)?[0-9]{2,4}(?:[\x20-]?[0-9]{2,4}){1,4}(?![0-9]))
     |(?P<number>(?<![0-9A-Za-z])(?:[0-9]{3}-[0-9]{2}-[0-9]{4}|[0-9](?:[\x20-]?[0-9]){12,18})(?![0-9A-Za-z]))
+    |(?P<local>(?<![0-9A-Za-z])(?:\([0-9]{3}\)\x20?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4}(?![0-9A-Za-z]))
     """,
     re.VERBOSE,
 )
@@ -113,18 +119,25 @@ def _long_number(text: str, key: bytes) -> str:
 
 
 def _date(text: str, key: bytes) -> str:
-    form = "%Y-%m-%d" if text[4] == "-" else f"%d{text[2]}%m{text[5]}%Y"
-    try:
-        day = datetime.datetime.strptime(text, form).date().toordinal()
-    except ValueError:
+    day_first = f"%d{text[2]}%m{text[5]}%Y"
+    month_first = f"%m{text[2]}%d{text[5]}%Y"
+    for form in ("%Y-%m-%d",) if text[4] == "-" else (day_first, month_first):
+        try:
+            day = datetime.datetime.strptime(text, form).date().toordinal()
+            break
+        except ValueError:
+            continue
+    else:
         return text
     if not FIRST_DAY <= day <= LAST_DAY:
         return text
     day -= FIRST_DAY
-    while True:  # walks on through the permutation until it is a day in range again
+    while True:  # walks on through the permutation until it is a day that can be written this way
         day = int("".join(map(str, permute([*map(int, f"{day:05d}")], [10] * 5, key, "date"))))
-        if day <= LAST_DAY - FIRST_DAY:
-            new = datetime.date.fromordinal(FIRST_DAY + day)
+        if day > LAST_DAY - FIRST_DAY:
+            continue
+        new = datetime.date.fromordinal(FIRST_DAY + day)
+        if form != month_first or new.day > 12:
             return form.replace("%Y", f"{new.year}").replace("%m", f"{new.month:02d}").replace("%d", f"{new.day:02d}")
 
 
@@ -135,10 +148,17 @@ def _host(text: str, key: bytes) -> str:
     return ".".join(map(str, permute(octets, [256] * 4, key, "host")))
 
 
+def iban_end(text: str) -> int:
+    """Where the IBAN at the start of ``text`` ends; 0 if there is none."""
+    for end in [len(text), *(m.start() for m in reversed(list(re.finditer(" ", text))))]:
+        plain = text[:end].replace(" ", "")
+        if len(plain) >= LEAST_IBAN and int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1:
+            return end
+    return 0
+
+
 def _iban(text: str, key: bytes) -> str:
     plain = text.replace(" ", "")
-    if int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 != 1:
-        return text
     body = permute_characters(plain[4:], key, "iban")
     check = 98 - int("".join(str(int(c, 36)) for c in f"{body}{plain[:2]}00")) % 97
     new = iter(f"{plain[:2]}{check:02d}{body}")
@@ -150,12 +170,16 @@ def _email(text: str, key: bytes) -> str:
     return f"{permute_characters(name, key, 'email')}.{top}"
 
 
+def _local_phone(text: str, key: bytes) -> str:
+    return permute_characters(text, key, "phone")
+
+
 def _phone(text: str, key: bytes) -> str:
     country = re.match(r"\+[0-9]{1,3}(?=[^0-9])|\+[0-9]", text)[0]
     return country + permute_characters(text[len(country) :], key, "phone")
 
 
-REPLACE = {"email": _email, "iban": _iban, "date": _date, "host": _host, "phone": _phone, "number": _long_number}
+REPLACE = {"email": _email, "iban": _iban, "date": _date, "host": _host, "phone": _phone, "number": _long_number, "local": _local_phone}
 
 
 def replace_values(text: str, key: bytes) -> tuple[str, int]:
@@ -168,6 +192,12 @@ def replace_values(text: str, key: bytes) -> tuple[str, int]:
         if match.lastgroup == "number":
             first, last = card_place(match[0])
             start, end = start + first, start + last
+        elif match.lastgroup == "iban":
+            end = start + iban_end(match[0])
+            if end == start:  # no IBAN, but what follows may hold other values
+                parts.append(text[at : start + 4])
+                at = start + 4
+                continue
         new = REPLACE[match.lastgroup](text[start:end], key)
         replaced += new != text[start:end]
         parts += [text[at:start], new]
