@@ -189,8 +189,12 @@ def document_languages(docs: DataFrame, withheld: Column, max_training: int = MA
 
     ``withheld`` is a condition on ``doc_id`` for rows never to learn from.
     """
-    learnable = docs.where(F.col("lang").isNotNull() & ~withheld).select("doc_id", "lang")
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    chosen = learnable.withColumn("place", place).where(F.col("place") <= max_training).select("doc_id", "lang").distinct()
+    draw = F.shiftrightunsigned(F.xxhash64("doc_id"), 32)
+    learnable = docs.where(F.col("lang").isNotNull() & ~withheld).select("doc_id", "lang", draw.alias("draw"))
+    # A common language only sends the lowest draws on, several times as many as are taken.
+    sizes = learnable.groupBy("lang").agg(F.count(F.lit(1)).alias("texts"))
+    few = learnable.join(F.broadcast(sizes), "lang").where(F.col("draw").cast("double") * F.col("texts") <= 4.0 * max_training * 2**32)
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "doc_id"))
+    chosen = few.withColumn("place", place).where(F.col("place") <= max_training).select("doc_id", "lang").distinct()
     counts = learn(docs.where(short_enough()).select("doc_id", "lang", "text").join(F.broadcast(chosen), ["doc_id", "lang"]))
     return label_texts(docs, counts).select("doc_id", F.coalesce(withheld, F.lit(False)).alias("held_out"), "lang_pred", "score", "n_spans")
