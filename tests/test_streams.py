@@ -13,6 +13,7 @@ from shelfscope.plans.ingest import page_listings
 from shelfscope.plans.load import live_catalog
 from shelfscope.plans.load import load_batch
 from shelfscope.sources.catalog import read_catalog, read_listing_pages, read_raw_listings
+from shelfscope.streaming.listings import committed_epochs
 
 
 def test_page_stream_equals_batch_extraction(spark, scratch):
@@ -33,6 +34,13 @@ def test_page_stream_equals_batch_extraction(spark, scratch):
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
 
 
+def test_small_files_share_a_micro_batch(spark, scratch):
+    path = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    read_raw_listings(spark, path).limit(60).repartition(3).write.parquet(f"{scratch}/landing/first")
+    jobs.stream_listing_ingest(spark, path, f"{scratch}/landing", f"{scratch}/state")
+    assert len(committed_epochs(spark, f"{scratch}/state")) == 1
+
+
 def test_page_ingest_is_repeatable(spark, scratch):
     path = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     runs = [
