@@ -12,8 +12,9 @@ from shelfscope.functions.keys import fold
 from shelfscope.plans.ingest import page_listings
 from shelfscope.plans.load import live_catalog
 from shelfscope.plans.load import load_batch
-from shelfscope.sources.catalog import read_catalog, read_listing_pages, read_raw_listings
+from shelfscope.sources.catalog import read_catalog, read_crawl_targets, read_listing_pages, read_raw_listings
 from shelfscope.streaming.listings import committed_epochs
+from shelfscope.streaming.pages import committed
 
 
 def test_page_stream_equals_batch_extraction(spark, scratch):
@@ -41,6 +42,27 @@ def test_small_files_share_a_micro_batch(spark, scratch):
     assert len(committed_epochs(spark, f"{scratch}/state")) == 1
 
 
+def test_page_stream_writes_only_the_pages_that_arrive(spark, scratch):
+    """A page that is fetched again replaces its cards; the others are not written again."""
+    path = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    landing, state = f"{scratch}/landing", f"{scratch}/state"
+    pages = read_listing_pages(spark, path)
+    pages.coalesce(1).write.parquet(f"{landing}/first")
+    before = jobs.stream_listing_pages(spark, path, landing, state)
+    chosen = before.select("category_ord", "page_no").first()
+    base = read_crawl_targets(spark, path).where(F.col("category_ord") == chosen.category_ord).first().base_url
+    url = base if chosen.page_no == 1 else f"{base}?pg={chosen.page_no}"
+    # Made up for the test: the page comes back without a card.
+    again = pages.where(F.col("url") == url).limit(1).withColumns(
+        {"fetch_id": F.lit(10**9).cast("long"), "fetched_at": F.lit("2100-01-01").cast("timestamp"), "status": F.lit(200), "html": F.lit("<p>sold out")}
+    )
+    again.write.parquet(f"{landing}/second")
+    others = before.where((F.col("category_ord") != chosen.category_ord) | (F.col("page_no") != chosen.page_no)).count()
+    after = jobs.stream_listing_pages(spark, path, landing, state)
+    assert after.count() == others
+    assert spark.read.parquet(committed(spark, state)[-1]["cards"]).count() == 0
+
+
 def test_page_ingest_is_repeatable(spark, scratch):
     path = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     runs = [
