@@ -225,10 +225,12 @@ def _metric_winners(clean: DataFrame, known: DataFrame) -> DataFrame:
     )
 
 
-def _rejects(raw: DataFrame, clean: DataFrame, runs: DataFrame, known: DataFrame) -> DataFrame:
+def _rejects(raw: DataFrame, clean: DataFrame, runs: DataFrame, known: DataFrame, folder: str) -> DataFrame:
     """Refused listings with target and reason, and listings without a required field."""
     seen = clean.select("_key", SEQ).distinct().join(known, "_key", "left")
     unknown = seen.where(F.col("_since").isNull() | (F.col(SEQ) < F.col("_since"))).select("_key", SEQ, F.lit(True).alias("_unknown"))
+    # Written first: their size is then known, and while they are few no listing has to move.
+    unknown = _staged(unknown, folder, "unknown_products")
     flagged = clean.join(unknown, ["_key", SEQ], "left").withColumn("unknown_product", F.col("_unknown").isNotNull())
     return rejects_of(flagged).unionByName(incomplete_rows(raw)).join(runs, ["batch_id", "run_date"])
 
@@ -255,7 +257,7 @@ def _write_runs(spark: SparkSession, stored: Catalog, raw: DataFrame, runs: Data
         _metric_winners(clean, known), stored.product_metrics, ["_key", "snapshot_date"], "metric_id", folder
     )
     _write_changes(snapshots, folder, "product_metrics")
-    rejects = _rejects(raw, clean, runs, known.drop("product_id"))
+    rejects = _rejects(raw, clean, runs, known.drop("product_id"), folder)
     rejects.hint("rebalance", SEQ).write.mode("errorifexists").partitionBy(SEQ).parquet(f"{folder}/rejects")
 
 

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from shelfscope.functions.keys import fold
 from shelfscope.operators.clean import clean_listings
-from shelfscope.operators.quarantine import product_ok
+from shelfscope.operators.quarantine import product_ok, rejects_of
+from shelfscope.plans import replay
 from shelfscope.plans.load import load_batch
 from shelfscope.plans.replay import RUNS, catalog_after, committed_runs, pending_runs, replay_runs
 from shelfscope.sources.catalog import read_catalog, read_raw_listings
@@ -36,6 +37,21 @@ def test_resume_after_partial_run_equals_replay(spark, scratch):
         assert a == sorted(getattr(resumed, name).collect()) == sorted(getattr(again, name).collect()), name
 
 
+def test_listings_do_not_move_to_be_checked(spark, scratch, monkeypatch):
+    """The few listings of unknown products are sent to the others, not all to each other."""
+    path = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    raw = read_raw_listings(spark, path)
+    plans = []
+
+    def planned(flagged):
+        plans.append(flagged._jdf.queryExecution().executedPlan().toString())
+        return rejects_of(flagged)
+
+    monkeypatch.setattr(replay, "rejects_of", planned)
+    replay.replay_runs(spark, read_catalog(spark, path), raw, f"{scratch}/planned", max_runs=1)
+    assert "Exchange hashpartitioning" not in plans[0]
+
+
 def test_all_runs_equal_one_whole_load(spark, scratch):
     """Only snapshots dated before their product's first valid run may be missing."""
     path = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
