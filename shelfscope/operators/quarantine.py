@@ -79,21 +79,25 @@ def known_product_keys(stored_products: DataFrame, clean: DataFrame) -> DataFram
     return stored.unionByName(loaded).distinct()
 
 
-def with_unknown_flag(clean: DataFrame, known: DataFrame) -> DataFrame:
-    """Add ``unknown_product``: the listing's key is in ``known`` nowhere.
+def unknown_product_keys(clean: DataFrame, known: DataFrame) -> DataFrame:
+    """Distinct keys of listings whose product is in ``known`` nowhere.
 
-    The check runs on distinct keys first, so the listing rows only meet the
-    (usually small) set of unknown keys.
+    A listing that passes every products rule makes its product known, so only
+    the keys of refused listings are looked up.
     """
-    keys = clean.select(fold("product_id").alias("_key")).distinct()
-    unknown = keys.join(known, "_key", "left_anti").select(F.col("_key").alias("_unknown_key"))
+    keys = clean.where(~product_ok()).select(fold("product_id").alias("_key")).distinct()
+    return keys.join(known, "_key", "left_anti").select(F.col("_key").alias("_unknown_key"))
+
+
+def with_unknown_flag(clean: DataFrame, unknown: DataFrame) -> DataFrame:
+    """Add ``unknown_product``: the listing's key is one of ``unknown_product_keys``."""
     flagged = clean.join(unknown, fold(clean.product_id) == unknown._unknown_key, "left")
     return flagged.withColumn("unknown_product", F.col("_unknown_key").isNotNull()).drop("_unknown_key")
 
 
 def flag_rows(clean: DataFrame, stored_products: DataFrame) -> DataFrame:
     """Clean listings with one boolean per target table: refused or not."""
-    flagged = with_unknown_flag(clean, known_product_keys(stored_products, clean))
+    flagged = with_unknown_flag(clean, unknown_product_keys(clean, known_product_keys(stored_products, clean)))
     return refusal_flags(flagged)
 
 
@@ -110,7 +114,7 @@ def refusal_flags(flagged: DataFrame) -> DataFrame:
 
 def quarantine_invalid_rows(clean: DataFrame, stored_products: DataFrame) -> DataFrame:
     """One row per cleaned listing and broken rule, with target and reason."""
-    return rejects_of(with_unknown_flag(clean, known_product_keys(stored_products, clean)))
+    return rejects_of(with_unknown_flag(clean, unknown_product_keys(clean, known_product_keys(stored_products, clean))))
 
 
 def rejects_of(flagged: DataFrame) -> DataFrame:

@@ -30,9 +30,9 @@ from shelfscope.operators.ids import max_id
 from shelfscope.operators.quarantine import (
     CATEGORY_NAME_MAX,
     COMPANY_NAME_MAX,
-    known_product_keys,
     refusal_flags,
     rejects_of,
+    unknown_product_keys,
     with_unknown_flag,
 )
 from shelfscope.operators.upsert import metric_winners, product_winners, upsert_metric_snapshots, upsert_products
@@ -138,7 +138,9 @@ def load_batch(
     m_winners = _stage(spark, metric_winners(clean, products, order), folder, "metric_winners")
     _write_snapshots(spark, stored, clean, products, m_winners, ts, order, folder)
 
-    checked = with_unknown_flag(clean, known_product_keys(stored.products, clean))
+    # Written first: their size is then known, and while they are few no listing has to move.
+    known = products.select(fold("product_id").alias("_key"))
+    checked = with_unknown_flag(clean, _stage(spark, unknown_product_keys(clean, known), folder, "unknown_products"))
     rejects = rejects_of(checked).unionByName(incomplete_rows(raw))
     rejects.write.mode("errorifexists").parquet(f"{folder}/rejects.parquet")
 

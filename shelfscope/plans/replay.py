@@ -227,7 +227,8 @@ def _metric_winners(clean: DataFrame, known: DataFrame) -> DataFrame:
 
 def _rejects(raw: DataFrame, clean: DataFrame, runs: DataFrame, known: DataFrame, folder: str) -> DataFrame:
     """Refused listings with target and reason, and listings without a required field."""
-    seen = clean.select("_key", SEQ).distinct().join(known, "_key", "left")
+    # A listing that passes every products rule makes its product known from its run on.
+    seen = clean.where(~product_ok()).select("_key", SEQ).distinct().join(known, "_key", "left")
     unknown = seen.where(F.col("_since").isNull() | (F.col(SEQ) < F.col("_since"))).select("_key", SEQ, F.lit(True).alias("_unknown"))
     # Written first: their size is then known, and while they are few no listing has to move.
     unknown = _staged(unknown, folder, "unknown_products")

@@ -58,3 +58,13 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert results[0] == results[1]
+
+
+def test_only_refused_listings_are_looked_up_as_unknown_products(spark):
+    from shelfscope.operators.quarantine import unknown_product_keys
+
+    long_url = "u" * 1001
+    rows = [("New-1", "n", long_url), ("New-2", "n", long_url), ("new-2", "n", "u"), ("Stored", "n", long_url), ("New-3", "n", "u")]
+    clean = spark.createDataFrame([(*r, None) for r in rows], "product_id string, name string, url string, price decimal(18,2)")
+    known = spark.createDataFrame([("stored",), ("new-2",)], "_key string")
+    assert [r[0] for r in unknown_product_keys(clean, known).collect()] == ["new-1"]
