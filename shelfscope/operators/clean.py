@@ -75,14 +75,17 @@ def derive_brands(raw: DataFrame) -> DataFrame:
     return raw.select(*keys, "name", derive_brand("name").alias("company"))
 
 
-def _typed(raw: DataFrame) -> DataFrame:
-    texts = [normalize_text(_field(raw, f)).alias(f) for f in TEXT_FIELDS]
-    return raw.select(
-        *_arrival(raw),
-        *texts,
+def _typed(raw: DataFrame, together: bool) -> DataFrame:
+    numbers = [
         parse_price(_field(raw, "price")).alias("price"),
         parse_review_count(_field(raw, "reviews_count")).alias("reviews_count"),
         parse_rating(_field(raw, "avg_rating")).alias("avg_rating"),
+    ]
+    if not together:
+        return raw.select(*_arrival(raw), *[normalize_text(_field(raw, f)).alias(f) for f in TEXT_FIELDS], *numbers)
+    texts = F.transform(F.array(*[_field(raw, f) for f in TEXT_FIELDS]), normalize_text)
+    return raw.select(*_arrival(raw), texts.alias("_texts"), *numbers).select(
+        "*", *[F.col("_texts")[i].alias(f) for i, f in enumerate(TEXT_FIELDS)]
     )
 
 
@@ -95,14 +98,17 @@ def missing_reason(raw: DataFrame) -> Column:
     )
 
 
-def clean_listings(raw: DataFrame) -> DataFrame:
+def clean_listings(raw: DataFrame, together: bool = False) -> DataFrame:
     """Typed, normalised listings that have a product id, name and URL.
 
     The required-field test is a cheap character-table check on the raw
     text, done before the rows are spread over the cluster for the parsing.
+
+    ``together`` normalises the text fields as one array.  That is faster when
+    every field is written; otherwise unused fields are better left out.
     """
     kept = spread_for_cpu(raw.where(missing_reason(raw).isNull()))
-    typed = _typed(kept)
+    typed = _typed(kept, together)
     order = _arrival(raw) + ["product_id", "name", "category", "company", "description", "price", "url"]
     return typed.select(*order, "reviews_count", "avg_rating")
 

@@ -139,7 +139,9 @@ def rejects_of(flagged: DataFrame) -> DataFrame:
         lambda x: x.isNotNull(),
     )
     keys = [c for c in ROW_KEY if c in flagged.columns]
-    return flagged.select(*keys, "product_id", F.explode(broken).alias("_b")).select(
+    # Few listings break a rule: only those are given a list of reasons.
+    refused = flagged.where(_any([pred for _, _, pred in rules]))
+    return refused.select(*keys, "product_id", F.explode(broken).alias("_b")).select(
         *keys, "product_id", "_b.target", "_b.reason"
     )
 

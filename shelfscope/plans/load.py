@@ -67,7 +67,7 @@ def default_load_ts(raw: DataFrame) -> Column:
 def stage_clean(spark: SparkSession, raw: DataFrame, folder: str) -> DataFrame:
     """Write the cleaned batch into the load folder and read it back."""
     path = f"{folder}/staging/clean_listings.parquet"
-    clean_listings(raw).write.mode("errorifexists").parquet(path)
+    clean_listings(raw, together=True).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 

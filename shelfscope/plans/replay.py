@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 from shelfscope import schemas
 from shelfscope.functions.keys import fold
 from shelfscope.operators.clean import clean_listings, featured
-from shelfscope.operators.dimensions import resolve_keys
+from shelfscope.operators.dimensions import name_mapping
 from shelfscope.operators.ids import assign_ids, max_id
 from shelfscope.operators.quarantine import (
     CATEGORY_NAME_MAX,
@@ -196,15 +196,25 @@ def _number_new_keys(winners: DataFrame, stored: DataFrame, keys: list[str], id_
 
 
 def _product_winners(clean: DataFrame, categories: DataFrame, companies: DataFrame) -> DataFrame:
-    """Each run's last valid arrival per product, with dimension ids."""
-    value = F.struct("product_id", "name", "category", "company", "description", "price", "url")
+    """Each run's last valid arrival per product, with dimension ids.
+
+    The long texts stay behind in ``clean``, in the row named by ``_row``.
+    """
+    value = F.struct("product_id", "category", "company", "price", "_row")
     winners = (
         clean.where(product_ok())
         .groupBy("_key", SEQ, "run_date")
         .agg(F.max_by(value, F.struct(*CARD_ORDER)).alias("_w"))
         .select("_key", SEQ, "run_date", "_w.*")
     )
-    return resolve_keys(winners, categories, companies).withColumn("price", F.col("price").cast(schemas.PRICE))
+    category_ids = name_mapping(clean, "category", categories, "category_id", "category_name", CATEGORY_NAME_MAX)
+    company_ids = name_mapping(clean, "company", companies, "company_id", "company_name", COMPANY_NAME_MAX)
+    return (
+        winners.join(category_ids.drop("category_name"), "category", "left")
+        .join(company_ids.drop("company_name"), "company", "left")
+        .drop("category", "company")
+        .withColumn("price", F.col("price").cast(schemas.PRICE))
+    )
 
 
 def _metric_winners(clean: DataFrame, known: DataFrame) -> DataFrame:
@@ -238,16 +248,16 @@ def _rejects(raw: DataFrame, clean: DataFrame, runs: DataFrame, known: DataFrame
 
 def _write_runs(spark: SparkSession, stored: Catalog, raw: DataFrame, runs: DataFrame, folder: str) -> None:
     """Write what the given runs change in each table, then their rejects."""
-    clean = clean_listings(raw).join(runs, ["batch_id", "run_date"]).withColumn("_key", fold("product_id"))
-    clean = _staged(clean, folder, "clean_listings")
+    clean = clean_listings(raw, together=True).join(runs, ["batch_id", "run_date"]).withColumn("_key", fold("product_id"))
+    clean = _staged(clean.withColumn("_row", F.monotonically_increasing_id()), folder, "clean_listings")
 
     new = _new_names(stored.categories, clean, "category", "category_id", "category_name", CATEGORY_NAME_MAX)
     categories = _with_names(stored.categories, _write_changes(new, folder, "categories"))
     new = _new_names(stored.companies, clean, "company", "company_id", "company_name", COMPANY_NAME_MAX)
     companies = _with_names(stored.companies, _write_changes(new, folder, "companies"))
 
-    winners = _product_winners(clean, categories, companies)
-    products = _write_changes(_number_new_keys(winners, stored.products, ["_key"], "id", folder), folder, "products")
+    winners = _number_new_keys(_product_winners(clean, categories, companies), stored.products, ["_key"], "id", folder)
+    products = _write_changes(winners.join(clean.select("_row", "name", "description", "url"), "_row"), folder, "products")
 
     # Each product key, the run since which it exists and its spelling.
     held = stored.products.groupBy(fold("product_id").alias("_key")).agg(F.min("product_id").alias("product_id"))
@@ -285,6 +295,8 @@ def replay_runs(
             [(batch_id, run_date, start + i) for i, (batch_id, run_date) in enumerate(waiting)],
             f"batch_id bigint, run_date date, {SEQ} int",
         )
+        # A row per run: the listings stay where they are instead of meeting by run.
+        runs = F.broadcast(runs)
         rows = raw.where(F.col("batch_id").isin([batch_id for batch_id, _ in waiting]))
         _write_runs(spark, catalog_after(spark, initial, state_dir), rows, runs, folder)
         records = [

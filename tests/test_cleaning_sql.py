@@ -34,6 +34,17 @@ def test_cleaning_matches_reference_sql(spark, name, folder):
     assert problem is None, f"{name}: {problem}"
 
 
+def test_texts_cleaned_together_are_the_same(spark):
+    # Listings made up for this test, with missing fields and odd white space.
+    rows = [(1, " B1\t", "a\u00a0 b", None, "x", "\n", "u", "$1"), (1, "B2", " ", "c", "y", "d", "u", None), (1, None, "n", "c", "y", "d", "u", "2")]
+    raw = spark.createDataFrame(rows, "batch_id long, product_id string, name string, category string, company string, description string, url string, price string")
+    raw = raw.selectExpr("*", "'7' AS reviews_count", "'4.5 out of 5' AS avg_rating")
+    apart, together = C.clean_listings(raw), C.clean_listings(raw, together=True)
+    assert together.dtypes == apart.dtypes
+    assert together.collect() == apart.collect()
+    assert together.first()[1:6] == ("B1", "a b", "", "x", "")
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_page_scan_matches_reference_sql(spark, folder):
     from shelfscope.sources.pages import SCAN_LISTING_PAGES_SQL

@@ -52,6 +52,21 @@ def test_listings_do_not_move_to_be_checked(spark, scratch, monkeypatch):
     assert "Exchange hashpartitioning" not in plans[0]
 
 
+def test_long_texts_move_once(spark, scratch, monkeypatch):
+    """Listings are cleaned where they lie, and ids are given without names and descriptions."""
+    path = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    staged, plans, columns = replay._staged, {}, {}
+
+    def planned(df, folder, name):
+        plans[name], columns[name] = df._jdf.queryExecution().executedPlan().toString(), df.columns
+        return staged(df, folder, name)
+
+    monkeypatch.setattr(replay, "_staged", planned)
+    replay.replay_runs(spark, read_catalog(spark, path), read_raw_listings(spark, path), f"{scratch}/moved", max_runs=2)
+    assert "Exchange hashpartitioning" not in plans["clean_listings"]
+    assert not {"name", "description", "url"} & set(columns["id_winners"])
+
+
 def test_all_runs_equal_one_whole_load(spark, scratch):
     """Only snapshots dated before their product's first valid run may be missing."""
     path = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
