@@ -135,8 +135,9 @@ def report_history(spark: SparkSession, initial: Catalog, state_dir: str, out_di
     }
     by_category = _running(rows.where("price > 0 and category_id is not null"), ["category_id"], of_category, end)
     by_category = _written(_each_run(_named(by_category, initial.categories, categories, "category_id", "category_name")), f"{out_dir}/staging/categories")
-    priced = goods.where("price > 0 and category_id is not null").groupBy("category_id", "price", "since", "until").agg(F.sum("copies").alias("copies"))
-    medians = exact_quantiles(_each_run(priced), [SEQ, "category_id"], "price", {"median": 0.5}, as_double=False, weight_col="copies")
+    # Counted per price before they are repeated for each run: there are fewer prices than products.
+    priced = _running(goods.where("price > 0 and category_id is not null"), ["category_id", "price"], {"copies": copies}, end)
+    medians = exact_quantiles(_each_run(priced.where("copies > 0")), [SEQ, "category_id"], "price", {"median": 0.5}, as_double=False, weight_col="copies")
     analysed = by_category.where(F.col("product_count") >= MIN_CATEGORY_ROWS).join(medians, [SEQ, "category_id"], "left").select(
         SEQ,
         "category_name",
@@ -167,7 +168,7 @@ def report_history(spark: SparkSession, initial: Catalog, state_dir: str, out_di
         return _each_run(held).groupBy(SEQ).agg(*[F.sum(name).alias(name) for name in counts])
 
     all_products = totals(goods, products=copies, priced=copies * F.coalesce(price > 0, F.lit(False)).cast("long"))
-    sizes = runs.join(all_products, SEQ, "left").join(totals(snapshots, rated=copies * rated), SEQ, "left")
+    sizes = runs.join(all_products, SEQ, "left").join(totals(seen, rated=F.col("rated")), SEQ, "left")
     rated_snapshots = F.coalesce("rated", F.lit(0))
     coverage = sizes.select(
         SEQ,
